@@ -40,3 +40,19 @@ def write_and_count(spark: SparkSession, report: DataFrame, path: str) -> DataFr
 def with_dataset(df: DataFrame, name: str) -> DataFrame:
     """Prefix a summary with a literal dataset column."""
     return df.select(F.lit(name).alias("dataset"), *df.columns)
+
+
+def combine_rows(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row frames side by side in one row.
+
+    The frames are stacked (each filling only its own columns) and folded with
+    one aggregation, so no join is needed.
+    """
+    names = [c for f in frames for c in f.columns]
+    types = {c: t for f in frames for c, t in f.dtypes}
+    stacked = None
+    for f in frames:
+        part = f.select(*[F.col(c) if c in f.columns else F.lit(None).cast(types[c]).alias(c)
+                          for c in names])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.agg(*[F.max(c).alias(c) for c in names])

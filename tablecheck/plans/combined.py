@@ -13,16 +13,19 @@ The five suites and their datasets:
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecheck.operators.register import record_run
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans import payroll, players, sport_events, trial_balance, vendor_payments
 from tablecheck.plans.common import combine_rows, load, report_path, with_dataset
 from tablecheck.rules import Rule, Suite
+from tablecheck.session import work_dir
 from tablecheck.sources.tables import read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -161,11 +164,7 @@ def failure_examples(spark: SparkSession, tables_dir: str, per_code: int = 5) ->
     a code failing on a large share of rows ships at most ``per_code`` rows
     per task.
     """
-    checks = row_checks(spark, tables_dir)
-    out = None
-    for name in FAILURE_DATASETS:
-        f = with_dataset(checks[name].failures(), name)
-        out = f if out is None else out.unionByName(f)
+    out = all_failures(spark, tables_dir)
     w = Window.partitionBy("dataset", "error").orderBy("row_id")
     return (out.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= per_code)
             .select("dataset", "error", "row_id"))
@@ -265,3 +264,23 @@ SELECT t.dataset, t.total_rows, t.failed_rows,
        coalesce(s.n, 0) AS distinct_errors
 FROM t LEFT JOIN s ON s.dataset = t.dataset
 """
+
+
+def all_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(dataset, row_id, error) for every row-level failure of the five tables."""
+    checks = row_checks(spark, tables_dir)
+    out = None
+    for name in FAILURE_DATASETS:
+        f = with_dataset(checks[name].failures(), name)
+        out = f if out is None else out.unionByName(f)
+    return out
+
+
+def failure_register_merge(spark: SparkSession, tables_dir: str,
+                           register_dir: str | None = None,
+                           run_id: str | None = None) -> DataFrame:
+    """Run the row checks of all five tables and merge their failures into the
+    failure register (a fresh one unless ``register_dir`` names one)."""
+    return record_run(spark, register_dir or work_dir(spark, "failure_register"),
+                      all_failures(spark, tables_dir),
+                      run_id or time.strftime("%Y-%m-%dT%H:%M:%S"))

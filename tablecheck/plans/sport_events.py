@@ -16,6 +16,7 @@ from tablecheck.functions import columns as fn
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, nonzero_total, not_all_missing, not_sentinel
+from tablecheck.sources.tables import read_report, write_report
 
 TEXT_FIELDS = ["event_name", "event_category", "event_type", "event_venue",
                "event_age_group", "emiratis_winner"]
@@ -118,6 +119,8 @@ WITH fl AS ({SPORT_EVENTS_FAILURES_SQL})
 SELECT s.*, fl.error FROM sport_events s LEFT JOIN fl ON s.row_id = fl.row_id
 """
 
+REPORT_ROUND_TRIP_SQL = SPORT_EVENTS_ANNOTATED_SQL
+
 SPORT_EVENTS_VERDICT_SQL = f"""
 WITH f AS ({SPORT_EVENTS_FLAGS_SQL})
 SELECT count(*) FILTER (WHERE {' OR '.join('f_' + c for c in SPORT_EVENT_CODES)}) = 0 AS passed,
@@ -143,3 +146,11 @@ SELECT row_id, {_MEDAL_TOTAL} AS medal_total,
            AND bronze_medals = 'DNP' AND no_medals = 'DNP', false) AS medals_missing
 FROM sport_events
 """
+
+
+def report_round_trip(spark: SparkSession, tables_dir: str,
+                      report_dir: str | None = None) -> DataFrame:
+    """Write the annotated report (always, replacing the previous one) and read it back."""
+    path = report_path(spark, report_dir, "sport_events_annotated")
+    write_report(checks(spark, tables_dir).annotated(), path)
+    return read_report(spark, path)

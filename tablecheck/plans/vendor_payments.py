@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.prepare import distinct_rows
@@ -21,6 +22,13 @@ from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, not_null, payment_terms
 
+SCHEMA = StructType([
+    StructField("row_id", LongType(), False), StructField("purchase_requisition", StringType()),
+    StructField("purchase_order", StringType()), StructField("name_1", StringType()),
+    StructField("invoice_date", TimestampNTZType()), StructField("payment_date", TimestampNTZType()),
+    StructField("payt", StringType()), StructField("payment_year", LongType()),
+    StructField("loaded_at", TimestampNTZType())])
+
 GROUP_KEY = ["purchase_requisition", "purchase_order", "name_1", "delay_micros", "payt",
              "payment_year"]
 PREPARED_COLUMNS = ["row_id", "purchase_requisition", "purchase_order", "name_1", "payt",
@@ -33,17 +41,21 @@ def with_delay(payments: DataFrame) -> DataFrame:
                                fn.micros_between("invoice_date", "payment_date"))
 
 
+def derive(groups: DataFrame, term_width: int = 2) -> DataFrame:
+    """Delay and term in days for de-duplicated groups."""
+    return groups.select(*PREPARED_COLUMNS[:-2],
+                         fn.floor_days("delay_micros").alias("delay_days"),
+                         fn.term_days("payt", term_width).alias("term_days"),
+                         *[c for c in ("group_rows",) if c in groups.columns])
+
+
 def prepare(payments: DataFrame, term_width: int = 2) -> DataFrame:
     """One row per group of identical payment lines, with delay and term in days.
 
     The grouping's partial aggregation runs in every map task, so a group of
     copies holding a large share of the table is reduced before the shuffle.
     """
-    groups = distinct_rows(with_delay(payments), GROUP_KEY)
-    return groups.select(*PREPARED_COLUMNS[:-2],
-                         fn.floor_days("delay_micros").alias("delay_days"),
-                         fn.term_days("payt", term_width).alias("term_days"),
-                         "group_rows")
+    return derive(distinct_rows(with_delay(payments), GROUP_KEY), term_width)
 
 
 def suite(flag_when: str = "equal") -> Suite:

@@ -1,0 +1,27 @@
+"""Append-only change logs folded per key on read."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def append_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch's changed rows
+    (tagged with the batch id) to ``path``."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(path)
+    return write
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The change log, or an empty frame of ``schema`` before the first write."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as e:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return spark.createDataFrame([], schema)
+        raise

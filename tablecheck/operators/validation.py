@@ -205,36 +205,45 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
         contract_rules.append(Rule(f"{name}_null", is_missing, "forbid"))
 
     # Rules read NaN as null; the report keeps the original values.
-    floats = [f.name for f in df.schema.fields
-              if nan_as_null and isinstance(f.dataType, (FloatType, DoubleType))]
+    schema = df.schema
+    types = {f.name: f.dataType for f in schema.fields}
+    floats = [n for n, t in types.items()
+              if nan_as_null and isinstance(t, (FloatType, DoubleType))]
     keep = {c: f"__orig_{i}" for i, c in enumerate(floats)}
-    view = df.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).cast(df.schema[c].dataType)
-                       .alias(c) if c in keep else F.col(c) for c in df.columns],
+    view = df.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).cast(types[c].simpleString())
+                       .alias(c) if c in keep else F.col(c) for c in schema.names],
                      *[F.col(c).alias(a) for c, a in keep.items()])
-    schema = df.schema
 
+    rules = list(suite.rules) + contract_rules
+    conds = [r.fails(schema) for r in rules]
     unresolved, row_rules, table_rules = [], [], []
-    for r in list(suite.rules) + contract_rules:
-        try:
-            view.select(r.fails(schema)).schema
-        except AnalysisException as e:
-            unresolved.append((r.code, f"rule {r.code} cannot be evaluated: "
-                               + str(e).splitlines()[0]))
-            continue
-        (table_rules if r.scope == "table" else row_rules).append(r)
-
-    codes = [c for c in suite.codes() if any(r.code == c for r in row_rules)]
+    good = list(range(len(rules)))
+    try:  # one analysis for the whole suite; rule by rule only when it fails
+        view.select(*conds).schema
+    except AnalysisException:
+        good = []
+        for i, r in enumerate(rules):
+            try:
+                view.select(conds[i]).schema
+                good.append(i)
+            except AnalysisException as e:
+                unresolved.append((r.code, f"rule {r.code} cannot be evaluated: "
+                                   + str(e).splitlines()[0]))
+    for i in good:
+        (table_rules if rules[i].scope == "table" else row_rules).append((rules[i], conds[i]))
+
+    codes = [c for c in suite.codes() if any(r.code == c for r, _ in row_rules)]
     flags = []
     for i, code in enumerate(codes):
-        parts = [r.fails(schema) for r in row_rules if r.code == code]
+        parts = [c for r, c in row_rules if r.code == code]
         f = parts[0]
         for p in parts[1:]:
             f = f | p
         flags.append(f.alias(_FLAG + str(i)))
-    table_flag_cols = [r.fails(schema).alias(f"__table_{i}") for i, r in enumerate(table_rules)]
-    flagged = view.select(*[F.col(keep.get(c, c)).alias(c) for c in df.columns], *flags,
+    table_flag_cols = [c.alias(f"__table_{i}") for i, (_, c) in enumerate(table_rules)]
+    flagged = view.select(*[F.col(keep.get(c, c)).alias(c) for c in schema.names], *flags,
                           *table_flag_cols)
     # Table rules are re-expressed over their precomputed flag columns.
     table_rules = [Rule(r.code, F.col(f"__table_{i}"), "forbid", "table", r.message)
-                   for i, r in enumerate(table_rules)]
+                   for i, (r, _) in enumerate(table_rules)]
     return ValidationResult(df, flagged, suite, codes, table_rules, findings, unresolved)

@@ -104,3 +104,20 @@ def with_row_id(df: DataFrame, key: str | None = None, name: str = "row_id") ->
         return df.withColumn(name, F.col(key))
     return df.select(F.col("_metadata.file_path").alias("source_file"),
                      F.col("_metadata.row_index").alias("source_row"), *df.columns)
+
+
+def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("row_id",),
+                     row_id: str = "row_id") -> DataFrame:
+    """Groups of rows equal in every column but ``ignore`` (nulls equal):
+    the kept (smallest) row id, the group's size and the other row ids.
+
+    Row ids are gathered per group with a partial aggregation; the list holds
+    only the group's own repeats.
+    """
+    cols = [c for c in df.columns if c not in ignore]
+    groups = df.groupBy(*cols).agg(F.min(row_id).alias(row_id),
+                                   F.count(F.lit(1)).alias("group_rows"),
+                                   F.collect_list(row_id).alias("__ids"))
+    return groups.where(F.col("group_rows") >= 2).select(
+        row_id, "group_rows",
+        F.array_sort(F.array_remove("__ids", F.col(row_id))).alias("dropped_row_ids"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.graph import connected_components
-from tablecheck.operators.prepare import distinct_per_key
+from tablecheck.operators.prepare import distinct_per_key, exact_duplicates
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import combine_rows, load, report_path, write_and_count
 from tablecheck.rules import Suite, matches, not_null, reconciles, value
@@ -321,3 +321,18 @@ SELECT iban, count(DISTINCT empl_id) AS employee_count, list_sort(list(DISTINCT
 FROM payroll WHERE iban IS NOT NULL AND empl_id IS NOT NULL
 GROUP BY iban HAVING count(DISTINCT empl_id) >= 2
 """
+
+
+def payroll_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payroll lines entered more than once: equal in every column but the row id."""
+    return exact_duplicates(load(spark, tables_dir, "payroll"))
+
+
+_LINE_COLUMNS = (["empl_id", "pay_period", "company_description", "gross_salary"] + COMPONENTS
+                 + [c for c, _ in REQUIRED] + [c for c, _ in DATES])
+
+PAYROLL_DUPLICATE_LINES_SQL = f"""
+SELECT min(row_id) AS row_id, count(*) AS group_rows, list_sort(list(row_id))[2:] AS dropped_row_ids
+FROM payroll GROUP BY {', '.join(_LINE_COLUMNS)}
+HAVING count(*) >= 2
+"""

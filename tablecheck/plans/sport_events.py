@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecheck.functions import columns as fn
+from tablecheck.operators.prepare import exact_duplicates
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, nonzero_total, not_all_missing, not_sentinel
@@ -154,3 +155,15 @@ def report_round_trip(spark: SparkSession, tables_dir: str,
     path = report_path(spark, report_dir, "sport_events_annotated")
     write_report(checks(spark, tables_dir).annotated(), path)
     return read_report(spark, path)
+
+
+def sport_events_duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events entered more than once: equal in every column but the row id."""
+    return exact_duplicates(load(spark, tables_dir, "sport_events", SCHEMA))
+
+
+SPORT_EVENTS_DUPLICATE_ENTRIES_SQL = f"""
+SELECT min(row_id) AS row_id, count(*) AS group_rows, list_sort(list(row_id))[2:] AS dropped_row_ids
+FROM sport_events GROUP BY {', '.join(c for c in SCHEMA.names if c != 'row_id')}
+HAVING count(*) >= 2
+"""

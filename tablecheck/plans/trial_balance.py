@@ -205,3 +205,31 @@ SELECT * FROM (VALUES
   ('ending_balance', 'double', true, true, (SELECT count(*) FILTER (WHERE {_NN.format(c='ending_balance')} IS NULL) FROM trial_balance))
 ) AS t(column_name, expected_type, present, type_ok, null_rows)
 """
+
+
+VALID_TYPES = [t for _, t, _, _ in SIGN_RULES] + [CONTROL]
+
+
+def trial_balance_account_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account types written differently from a valid type, which the exact
+    sign rules do not recognise: the text as stored, the valid type it
+    resembles (same letters after removing spaces and case) and its lines."""
+    df = load(spark, tables_dir, "trial_balance")
+    valid = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(t.lower().replace(" ", "")).alias("k"))
+                      for t in VALID_TYPES])
+    squashed = F.lower(F.regexp_replace(F.col("account_type"), r"\s+", ""))
+    match = F.filter(valid, lambda v: v["k"] == squashed)
+    out = (df.where(F.col("account_type").isNotNull() & ~F.col("account_type").isin(VALID_TYPES))
+           .select("account_type", F.try_element_at(match, F.lit(1))["t"].alias("resembles")))
+    return out.groupBy("account_type", "resembles").agg(F.count(F.lit(1)).alias("lines"))
+
+
+TRIAL_BALANCE_ACCOUNT_TYPE_VARIANTS_SQL = f"""
+WITH v(t) AS (VALUES {', '.join(f"('{t}')" for t in VALID_TYPES)})
+SELECT b.account_type, (SELECT min(t) FROM v WHERE lower(replace(v.t, ' ', '')) =
+         lower(regexp_replace(b.account_type, '\\s+', '', 'g'))) AS resembles,
+       count(*) AS lines
+FROM trial_balance b
+WHERE b.account_type IS NOT NULL AND b.account_type NOT IN (SELECT t FROM v)
+GROUP BY ALL
+"""

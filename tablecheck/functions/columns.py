@@ -112,3 +112,8 @@ def term_days(code: Column | str, width: int = 2) -> Column:
     tail = F.right(c, F.lit(width))
     return (F.when(c.isNull(), F.lit(0))
             .when(F.regexp_like(tail, F.lit("^[0-9]+$")), tail.cast("int")))
+
+
+def elapsed_days(start: Column | str, end: Column | str) -> Column:
+    """Whole days from start to end, rounded down (minus one hour is -1)."""
+    return floor_days(micros_between(start, end))

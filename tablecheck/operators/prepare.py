@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecheck.functions import columns as fn
+from tablecheck.rules import forbid
 
 
 def drop_sentinel(df: DataFrame, col: str, sentinel: str = fn.SENTINEL) -> DataFrame:
@@ -45,12 +46,21 @@ def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id"
 
 
 def lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-           how: str = "left") -> DataFrame:
+           how: str = "left", cardinality: str = "m:m") -> DataFrame:
     """Equi-join on one key where nulls match each other (as in pandas).
 
     Spark plans ``<=>`` as an ordinary hash key, so the join shuffles or
     broadcasts as any equi-join and adaptive execution splits skewed keys.
+    ``cardinality`` ('1:1', '1:m', 'm:1' or 'm:m') states which sides must
+    hold each key at most once; a side that breaks it raises ``ValueError``
+    before the join runs (one aggregation per checked side).
     """
+    if cardinality not in ("1:1", "1:m", "m:1", "m:m"):
+        raise ValueError(f"cardinality must be 1:1, 1:m, m:1 or m:m, not {cardinality!r}")
+    for side, df, key in (("left", left, left_on), ("right", right, right_on)):
+        unique = cardinality[0 if side == "left" else 2] == "1"
+        if unique and key_counts(df, key, "n").where(F.col("n") > 1).limit(1).count():
+            raise ValueError(f"{side} side repeats values of {key}, breaking {cardinality}")
     return left.join(right, left[left_on].eqNullSafe(right[right_on]), how)
 
 
@@ -121,3 +131,13 @@ def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("row_id",),
     return groups.where(F.col("group_rows") >= 2).select(
         row_id, "group_rows",
         F.array_sort(F.array_remove("__ids", F.col(row_id))).alias("dropped_row_ids"))
+
+
+def max_distinct(df: DataFrame, key: str, col: str, limit: int = 1,
+                 code: str | None = None):
+    """Per non-null key, distinct non-null values of ``col``, and the rule
+    failing keys with more than ``limit`` of them.  Returns (table, rule);
+    validate the table with a suite holding the rule."""
+    name = f"{col}_count"
+    table = distinct_per_key(df, key, col, name)
+    return table, forbid(F.col(name) > F.lit(limit), code or f"multiple_{col}")

@@ -88,11 +88,13 @@ class ValidationResult:
                    self.flag(self.codes[0]).cast("int"))
 
     # Row outputs ----------------------------------------------------------
-    def failures(self) -> DataFrame:
-        """One row per (row_id, error) failed; rows failing nothing are absent."""
-        return (self.flagged
-                .select(F.col(self.row_id), F.explode(self.error_codes()).alias("error"))
-                .where(F.col("error").isNotNull()))
+    def failures(self, ordered: bool = False) -> DataFrame:
+        """One row per (row_id, error) failed; rows failing nothing are absent.
+        ``ordered`` sorts by row (nulls last), which costs a range shuffle."""
+        out = (self.flagged
+               .select(F.col(self.row_id), F.explode(self.error_codes()).alias("error"))
+               .where(F.col("error").isNotNull()))
+        return out.orderBy(F.asc_nulls_last(self.row_id)) if ordered else out
 
     def annotated(self, first_only: bool = False, columns: list[str] | None = None) -> DataFrame:
         """The rows with their errors: one copy per error (null error if clean), or
@@ -104,7 +106,7 @@ class ValidationResult:
             *cols, F.explode_outer(F.array_compact(self.error_codes())).alias("error"))
 
     def summary(self, first_only: bool = False, by: list[str] | None = None,
-                group_rows: str | None = None) -> DataFrame:
+                group_rows: str | None = None, ordered: bool = False) -> DataFrame:
         """Failing rows per error (codes that never fail are absent).
 
         ``first_only`` counts each row under its first error only.  ``by``
@@ -132,7 +134,11 @@ class ValidationResult:
             for i, c in enumerate(self.codes)])).alias("s"))
         out = stacked.select(*by, "s.error", "s.error_count",
                              *([group_rows] if group_rows else []))
-        return out.where(F.col("error_count") > 0)
+        out = out.where(F.col("error_count") > 0)
+        if ordered:  # by code, or by falling count for first-error counts
+            keys = [F.desc("error_count"), F.asc("error")] if first_only else [F.asc("error")]
+            out = out.orderBy(*[F.asc_nulls_last(b) for b in by], *keys)
+        return out
 
     # Table outputs --------------------------------------------------------
     def _table_counts(self) -> DataFrame:
@@ -247,3 +253,25 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
     table_rules = [Rule(r.code, F.col(f"__table_{i}"), "forbid", "table", r.message)
                    for i, (r, _) in enumerate(table_rules)]
     return ValidationResult(df, flagged, suite, codes, table_rules, findings, unresolved)
+
+
+def combine(summaries: dict[str, DataFrame]) -> DataFrame:
+    """Stack summaries of several datasets under a literal ``dataset`` column."""
+    out = None
+    for name, df in summaries.items():
+        part = df.select(F.lit(name).alias("dataset"), *df.columns)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no summaries to combine")
+    return out
+
+
+def assess(tables: dict[str, tuple[DataFrame, Suite]],
+           first_only: bool | dict[str, bool] = False) -> DataFrame:
+    """Validate several tables with their suites and combine their summaries
+    (dataset, error, error_count); ``first_only`` may differ per dataset."""
+    parts = {}
+    for name, (df, suite) in tables.items():
+        fo = first_only.get(name, False) if isinstance(first_only, dict) else first_only
+        parts[name] = validate(df, suite).summary(first_only=fo)
+    return combine(parts)

@@ -15,11 +15,11 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecheck.operators.labels import labelled
 from tablecheck.operators.register import record_run
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans import payroll, players, sport_events, trial_balance, vendor_payments
@@ -83,10 +83,7 @@ def summary_labelled(spark: SparkSession, tables_dir: str,
     """The combined summary with each code's short chart label (the code
     itself when the catalogue has none).  Labels are matched by code."""
     summary = combined_summary(spark, tables_dir, report_dir)
-    catalog = load(spark, tables_dir, "rule_catalog").select("error_code", "short_label")
-    j = summary.join(catalog, summary["error"] == catalog["error_code"], "left")
-    return j.select("dataset", "error", F.coalesce("short_label", "error").alias("label"),
-                    "error_count")
+    return labelled(summary, load(spark, tables_dir, "rule_catalog"))
 
 
 def _scorecard_row(name: str, res: ValidationResult, first_only: bool,
@@ -124,22 +121,21 @@ FAILURE_DATASETS = ["sport_events", "trial_balance", "payroll", "vendor_payments
 
 def error_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of codes failing on the same row, per dataset, with the rows
-    failing both.  Each dataset is one aggregation over its flags (one count
-    per pair of codes), so no per-row pairs are materialised."""
+    failing both.  Only rows failing two or more codes emit pairs, at most one
+    per pair of the suite's codes; the count per pair is aggregated partially
+    in every task."""
     checks = row_checks(spark, tables_dir)
     out = None
     for name in FAILURE_DATASETS:
         res = checks[name]
-        pairs = list(combinations(sorted(res.codes), 2))
-        if not pairs:
-            continue
-        agg = res.flagged.agg(*[F.count_if(res.flag(a) & res.flag(b)).alias(f"p{i}")
-                                for i, (a, b) in enumerate(pairs)])
-        rows = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(a).alias("error_a"), F.lit(b).alias("error_b"),
-                     F.col(f"p{i}").alias("row_count")) for i, (a, b) in enumerate(pairs)]))
-            .alias("s")).select(F.lit(name).alias("dataset"), "s.*")
-        rows = rows.where(F.col("row_count") > 0)
+        codes = F.array_sort(F.array_compact(res.error_codes()))
+        pairs = F.flatten(F.transform(codes, lambda a, i: F.transform(
+            F.slice(codes, i + 2, F.lit(max(len(res.codes), 1))),
+            lambda b: F.struct(a.alias("error_a"), b.alias("error_b")))))
+        rows = (res.flagged.where(res.error_count() >= 2)
+                .select(F.explode(pairs).alias("p"))
+                .groupBy("p.error_a", "p.error_b").agg(F.count(F.lit(1)).alias("row_count")))
+        rows = with_dataset(rows, name)
         out = rows if out is None else out.unionByName(rows)
     return out
 

@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.plans.combined import combined_summary
+from tablecheck.operators.labels import labelled
+from tablecheck.plans.combined import COMBINED_SUMMARY_SQL, combined_summary
 from tablecheck.session import work_dir
 
 # Sampling settings of the request, as the assessments have always sent them.
@@ -32,14 +33,14 @@ USER_PROMPT = ("Dataset: {dataset}\n"
 INSIGHT_SCHEMA = "dataset string, insight string, call_error string"
 
 
-def requests_from(summary: DataFrame) -> DataFrame:
+def requests_from(summary: DataFrame, by: tuple[str, ...] = ("dataset",)) -> DataFrame:
     """One request per dataset: lines '<error>: <error_count>' sorted by error,
     joined with newlines, and the sampling settings."""
     line = F.struct(F.col("error"), F.concat_ws(": ", "error", F.col("error_count")
                                                .cast("string")).alias("line"))
-    per = summary.groupBy("dataset").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    per = summary.groupBy(*by).agg(F.array_sort(F.collect_list(line)).alias("lines"))
     return per.select(
-        "dataset",
+        *by,
         F.array_join(F.transform("lines", lambda x: x["line"]), "\n").alias("summary_text"),
         F.lit(TEMPERATURE).cast("double").alias("temperature"),
         F.lit(TOP_P).cast("double").alias("top_p"),
@@ -99,15 +100,10 @@ def insight_batch(spark: SparkSession, tables_dir: str, complete: Callable[[dict
 
 
 # Reference SQL (DuckDB) for the requests.
-def _requests_sql() -> str:
-    from tablecheck.plans.combined import COMBINED_SUMMARY_SQL
-    return f"""
+INSIGHT_REQUESTS_SQL = f"""
 SELECT dataset, string_agg(error || ': ' || CAST(error_count AS VARCHAR), chr(10) ORDER BY error)
          AS summary_text,
        CAST(0.2 AS DOUBLE) AS temperature, CAST(0.2 AS DOUBLE) AS top_p,
        CAST(2048 AS INTEGER) AS max_tokens
 FROM ({COMBINED_SUMMARY_SQL}) GROUP BY dataset
 """
-
-
-INSIGHT_REQUESTS_SQL = _requests_sql()

@@ -187,6 +187,12 @@ def payment_terms(delay: str, term: str, code: str, flag_when: str = "equal") ->
     return forbid(ops[flag_when](F.col(delay), F.col(term)), code)
 
 
+def column_contract(*fields: tuple[str, str]) -> StructType:
+    """A typed column contract from (name, type) pairs, e.g. ("company_code", "bigint").
+    Type names are parsed by the active Spark session."""
+    return StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields))
+
+
 def covers(outer_start: Column, outer_end: Column, inner_start: Column, inner_end: Column,
            code: str) -> Rule:
     """Fails unless the outer interval contains the inner one (bounds inclusive); nulls fail."""

@@ -275,3 +275,42 @@ def test_covers_is_inclusive(spark):
                                "row_id bigint, a int, b int, c int, d int")
     res = validate(df, Suite("s", (covers(F.col("a"), F.col("b"), F.col("c"), F.col("d"), "x"),)))
     assert failing_ids(res, "x") == [2, 3]
+
+
+def test_max_distinct_and_cardinality_guard(spark):
+    import pytest
+    from tablecheck.operators.prepare import max_distinct
+    df = spark.createDataFrame([(1, 1, "A"), (2, 1, "B"), (3, 2, "A")],
+                               "row_id bigint, empl_id bigint, iban string")
+    table, rule = max_distinct(df, "empl_id", "iban", code="multiple_accounts")
+    res = validate(table.withColumnRenamed("empl_id", "row_id"), Suite("s", (rule,)))
+    assert failing_ids(res, "multiple_accounts") == [1]
+    other = spark.createDataFrame([(1, "x")], "empl_id bigint, v string")
+    with pytest.raises(ValueError):
+        lookup(df, other, "empl_id", "empl_id", cardinality="1:1")
+    assert lookup(other, df, "empl_id", "empl_id", cardinality="1:m").count() == 2
+
+
+def test_assess_combine_label_and_order(spark):
+    from tablecheck.operators.labels import labelled
+    from tablecheck.operators.validation import assess
+    ev = _events(spark, [_event(1, None, None), _event(2, medals=("0",) * 4),
+                         _event(3, None, None, ("0",) * 4)])
+    summary = assess({"ev": (ev, sport_events.suite())})
+    assert sorted(tuple(r) for r in summary.collect()) == [
+        ("ev", "event_dates_missing", 2), ("ev", "medals_missing", 2)]
+    lab = labelled(summary, {"medals_missing": "Medals"})
+    assert sorted((r.error, r.label) for r in lab.collect()) == [
+        ("event_dates_missing", "event_dates_missing"), ("medals_missing", "Medals")]
+    res = validate(ev, sport_events.suite())
+    assert [r.error for r in res.summary(ordered=True).collect()] == ["event_dates_missing",
+                                                                      "medals_missing"]
+    assert [r.row_id for r in res.failures(ordered=True).collect()] == [1, 2, 3, 3]
+    assert [r.error_count for r in res.summary(first_only=True, ordered=True).collect()] == [2, 1]
+
+
+def test_column_contract_ddl():
+    from tablecheck.rules import column_contract
+    c = column_contract(("company_code", "bigint"), ("account_type", "string"))
+    assert [(f.name, f.dataType.simpleString()) for f in c.fields] == [
+        ("company_code", "bigint"), ("account_type", "string")]

@@ -165,6 +165,20 @@ class ValidationResult:
             for i, r in enumerate(self.table_rules)])).alias("s")).select("s.*")
         return rows.where(F.col("failing_rows") > 0).unionByName(static_df)
 
+    def scorecard(self, first_only: bool = False) -> DataFrame:
+        """One row from one aggregation: total_rows, failed_rows and
+        distinct_errors (codes failing at least one row, or being at least one
+        row's first code with ``first_only``)."""
+        aggs = [F.count(F.lit(1)).alias("total_rows"),
+                F.count_if(self.any_failure()).alias("failed_rows")]
+        for i, c in enumerate(self.codes):
+            cond = (self.first_error() == F.lit(c)) if first_only else self.flag(c)
+            aggs.append(F.max(cond.cast("int")).alias(f"c{i}"))
+        seen = sum((F.coalesce(F.col(f"c{i}"), F.lit(0)) for i in range(len(self.codes))),
+                   F.lit(0))
+        return self.flagged.agg(*aggs).select("total_rows", "failed_rows",
+                                              seen.cast("bigint").alias("distinct_errors"))
+
     def verdict(self) -> DataFrame:
         """One row: passed, total_rows, failed_rows.  ``passed`` also needs no
         table-level finding."""

@@ -86,33 +86,25 @@ def summary_labelled(spark: SparkSession, tables_dir: str,
     return labelled(summary, load(spark, tables_dir, "rule_catalog"))
 
 
-def _scorecard_row(name: str, res: ValidationResult, first_only: bool,
-                   extra_codes: DataFrame | None = None) -> DataFrame:
-    counts = res.summary(first_only=first_only).groupBy().agg(
-        F.count(F.lit(1)).alias("codes"))
-    line = res.verdict().select("total_rows", "failed_rows")
-    frames = [line, counts]
-    if extra_codes is not None:
-        frames.append(extra_codes)
-    row = combine_rows(*frames)
-    n = F.col("codes") + (F.col("extra") if extra_codes is not None else F.lit(0))
-    return row.select(
-        F.lit(name).alias("dataset"), "total_rows", "failed_rows",
-        F.when(F.col("total_rows") > 0, F.col("failed_rows") / F.col("total_rows"))
-        .alias("failed_share"), n.cast("bigint").alias("distinct_errors"))
-
-
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dataset: rows, failing rows, failing share and the number
-    of codes with at least one failure (as counted in the combined summary)."""
-    checks = row_checks(spark, tables_dir)
-    emps = (payroll.accounts_per_employee(load(spark, tables_dir, "payroll"))
-            .agg((F.count_if(F.col("iban_count") > 1) > 0).cast("int").alias("extra")))
-    rows = [_scorecard_row(n, r, FIRST_ONLY[n], emps if n == "payroll" else None)
-            for n, r in checks.items()]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    of codes with at least one failure (as counted in the combined summary).
+    Each dataset is one aggregation over its flags; payroll adds its
+    per-employee account rule."""
+    out = None
+    for name, res in row_checks(spark, tables_dir).items():
+        line = res.scorecard(first_only=FIRST_ONLY[name])
+        if name == "payroll":
+            emps = (payroll.accounts_per_employee(load(spark, tables_dir, "payroll"))
+                    .agg((F.count_if(F.col("iban_count") > 1) > 0).cast("bigint").alias("extra")))
+            line = combine_rows(line, emps).select(
+                "total_rows", "failed_rows",
+                (F.col("distinct_errors") + F.col("extra")).alias("distinct_errors"))
+        line = line.select(
+            F.lit(name).alias("dataset"), "total_rows", "failed_rows",
+            F.when(F.col("total_rows") > 0, F.col("failed_rows") / F.col("total_rows"))
+            .alias("failed_share"), "distinct_errors")
+        out = line if out is None else out.unionByName(line)
     return out
 
 

@@ -46,14 +46,22 @@ def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id"
 
 
 def lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-           how: str = "left", cardinality: str = "m:m") -> DataFrame:
+           how: str = "left", cardinality: str = "m:m", hot_rows: int | None = None,
+           salt_buckets: int = 32, max_hot_keys: int = 10_000) -> DataFrame:
     """Equi-join on one key where nulls match each other (as in pandas).
 
     Spark plans ``<=>`` as an ordinary hash key, so the join shuffles or
-    broadcasts as any equi-join and adaptive execution splits skewed keys.
-    ``cardinality`` ('1:1', '1:m', 'm:1' or 'm:m') states which sides must
-    hold each key at most once; a side that breaks it raises ``ValueError``
-    before the join runs (one aggregation per checked side).
+    broadcasts as any equi-join.  ``cardinality`` ('1:1', '1:m', 'm:1' or
+    'm:m') states which sides must hold each key at most once; a side that
+    breaks it raises ``ValueError`` before the join runs.
+
+    With ``hot_rows``, keys holding at least that many left rows (the null key
+    included) are split: their left rows are spread over ``salt_buckets``
+    buckets and their right rows copied into every bucket, so one key's work
+    is shared by many tasks and every left row still meets all its matches.
+    The hot keys are found with one partial aggregation; at most
+    ``max_hot_keys`` of them (the largest) are broadcast, and other keys join
+    unsalted, so the result is exact either way.
     """
     if cardinality not in ("1:1", "1:m", "m:1", "m:m"):
         raise ValueError(f"cardinality must be 1:1, 1:m, m:1 or m:m, not {cardinality!r}")
@@ -61,7 +69,26 @@ def lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
         unique = cardinality[0 if side == "left" else 2] == "1"
         if unique and key_counts(df, key, "n").where(F.col("n") > 1).limit(1).count():
             raise ValueError(f"{side} side repeats values of {key}, breaking {cardinality}")
-    return left.join(right, left[left_on].eqNullSafe(right[right_on]), how)
+    if hot_rows is None:
+        return left.join(right, left[left_on].eqNullSafe(right[right_on]), how)
+    if how not in ("left", "inner"):
+        raise ValueError("hot-key splitting supports left and inner joins")
+
+    hot = (key_counts(left, left_on, "n").where(F.col("n") >= hot_rows)
+           .orderBy(F.desc("n")).limit(max_hot_keys)
+           .select(F.col("key_value").alias("__hot_key"), F.lit(True).alias("__hot")))
+    lh = left.join(F.broadcast(hot), F.col(left_on).eqNullSafe(F.col("__hot_key")), "left")
+    rh = right.join(F.broadcast(hot), F.col(right_on).eqNullSafe(F.col("__hot_key")), "left")
+    lsalt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                           F.lit(salt_buckets))).otherwise(F.lit(0))
+    rsalt = F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                      .otherwise(F.array(F.lit(0))))
+    ls = lh.select(*left.columns, lsalt.cast("int").alias("__salt")).alias("__l")
+    rs = rh.select(*right.columns, rsalt.alias("__salt")).alias("__r")
+    cond = (F.col(f"__l.{left_on}").eqNullSafe(F.col(f"__r.{right_on}"))
+            & (F.col("__l.__salt") == F.col("__r.__salt")))
+    return ls.join(rs, cond, how).select(*[F.col(f"__l.{c}") for c in left.columns],
+                                         *[F.col(f"__r.{c}") for c in right.columns])
 
 
 def key_counts(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:

@@ -56,7 +56,13 @@ def coverage_suite() -> Suite:
         row_id="player_row_id")
 
 
-def pair(players: DataFrame, events: DataFrame, sentinel: str = fn.SENTINEL) -> DataFrame:
+# A category with at least this many players is split across tasks when
+# pairing (see ``lookup``).
+HOT_CATEGORY_PLAYERS = 200_000
+
+
+def pair(players: DataFrame, events: DataFrame, sentinel: str = fn.SENTINEL,
+         hot_rows: int | None = HOT_CATEGORY_PLAYERS) -> DataFrame:
     """Player-event pairs (see the module's description)."""
     p = drop_sentinel(players, "player_event_category_id", sentinel).select(
         F.col("row_id").alias("player_row_id"), "player_event_category_id",
@@ -64,7 +70,8 @@ def pair(players: DataFrame, events: DataFrame, sentinel: str = fn.SENTINEL) ->
     e = drop_sentinel(events, "event_category_id", sentinel).select(
         F.col("row_id").alias("event_row_id"), "event_category_id", "event_start_date",
         "event_end_date")
-    pairs = lookup(p, e, "player_event_category_id", "event_category_id", "left")
+    pairs = lookup(p, e, "player_event_category_id", "event_category_id", "left",
+                   hot_rows=hot_rows)
     return drop_sentinel(pairs, "player_contract_signing_date", sentinel).select(*PAIR_COLUMNS)
 
 

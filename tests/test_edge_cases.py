@@ -314,3 +314,25 @@ def test_column_contract_ddl():
     c = column_contract(("company_code", "bigint"), ("account_type", "string"))
     assert [(f.name, f.dataType.simpleString()) for f in c.fields] == [
         ("company_code", "bigint"), ("account_type", "string")]
+
+
+def test_hot_keys_are_split_without_changing_the_join(spark):
+    rows = [(i, None if i % 7 == 0 else ("HOT" if i % 3 else f"K{i % 5}")) for i in range(300)]
+    left = spark.createDataFrame(rows, "l bigint, k string")
+    right = spark.createDataFrame([(j, None if j % 11 == 0 else ("HOT" if j % 2 else f"K{j % 4}"))
+                                   for j in range(40)], "r bigint, k2 string")
+    plain = sorted(lookup(left, right, "k", "k2").collect())
+    split = lookup(left, right, "k", "k2", hot_rows=20, salt_buckets=5)
+    assert sorted(split.collect()) == plain
+    assert sorted(lookup(left, right, "k", "k2", "inner", hot_rows=20).collect()) == \
+        sorted(r for r in plain if r.r is not None)
+
+
+def test_player_pairs_same_with_hot_categories_split(spark):
+    from tests.helpers import data_dir
+    d = data_dir("odd")
+    pl = spark.read.schema(players.SCHEMA).parquet(f"{d}/players.parquet")
+    ev = spark.read.schema(sport_events.SCHEMA).parquet(f"{d}/sport_events.parquet")
+    a = sorted(players.pair(pl, ev, hot_rows=None).collect())
+    b = sorted(players.pair(pl, ev, hot_rows=3).collect())
+    assert a == b and len(a) > 0

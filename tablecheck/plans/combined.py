@@ -13,6 +13,7 @@ The five suites and their datasets:
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 import time
 from collections.abc import Callable
 
@@ -57,19 +58,29 @@ def row_checks(spark: SparkSession, tables_dir: str) -> dict[str, ValidationResu
 
 
 def combined_summary(spark: SparkSession, tables_dir: str,
-                     report_dir: str | None = None) -> DataFrame:
+                     report_dir: str | None = None, parallel: bool = True) -> DataFrame:
     """Run the five suites, write each suite's report and the combined summary
     (replacing the previous ones), and return failing rows per dataset and
-    code.  A suite that cannot run is logged and left out; the others still
-    report."""
-    parts = []
-    for name, job in ASSESSMENTS.items():
+    code.  The suites' jobs are submitted together from separate threads so
+    small suites share the cluster; a suite that cannot run is logged and left
+    out, and the others still report."""
+    def run(item):
+        name, job = item
         try:
             s = job(spark, tables_dir, report_dir)
         except Exception as e:  # one suite's failure must not hide the others
             log.error("suite %s could not run: %s", name, e)
-            continue
-        parts.append(s if "dataset" in s.columns else with_dataset(s, name))
+            return None
+        return s if "dataset" in s.columns else with_dataset(s, name)
+
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(ASSESSMENTS)) as pool:
+            parts = list(pool.map(run, ASSESSMENTS.items()))
+    else:
+        parts = [run(item) for item in ASSESSMENTS.items()]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        raise RuntimeError("no suite could run")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,16 +27,26 @@ def report_path(spark: SparkSession, report_dir: str | None, name: str) -> str:
     return f"{(report_dir or default_report_dir(spark)).rstrip('/')}/{name}"
 
 
-def write_and_count(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:
+def write_and_count(spark: SparkSession, report: DataFrame, path: str,
+                    codes: list[str] | None = None) -> DataFrame:
     """Write a report (one row per row and error, or one error per row) and
-    count its rows per non-null error from the written files.
+    return its rows per non-null error.
 
-    The input is scanned once, by the write; counting reads only the report's
-    ``error`` column.
+    With ``codes`` the counts are observed while the report is written, so
+    the input is scanned once and nothing is read back.  Without them the
+    written report's ``error`` column is counted.
     """
-    write_report(report, path)
-    return (read_report(spark, path).where(F.col("error").isNotNull())
-            .groupBy("error").agg(F.count(F.lit(1)).alias("error_count")))
+    if not codes:
+        write_report(report, path)
+        return (read_report(spark, path).where(F.col("error").isNotNull())
+                .groupBy("error").agg(F.count(F.lit(1)).alias("error_count")))
+    obs = Observation(f"report_counts_{uuid.uuid4().hex}")
+    observed = report.observe(obs, *[F.count_if(F.col("error") == F.lit(c)).alias(f"c{i}")
+                                     for i, c in enumerate(codes)])
+    write_report(observed, path)
+    metrics = obs.get
+    rows = [(c, int(metrics[f"c{i}"])) for i, c in enumerate(codes) if metrics[f"c{i}"]]
+    return spark.createDataFrame(rows, "error string, error_count bigint")
 
 
 def with_dataset(df: DataFrame, name: str) -> DataFrame:

@@ -211,7 +211,7 @@ def payroll_assessment(spark: SparkSession, tables_dir: str,
     return failing lines per code, or failing employees for the account rule."""
     res = checks(spark, tables_dir)
     counts = write_and_count(spark, res.annotated(columns=REPORT_COLUMNS),
-                             report_path(spark, report_dir, "payroll"))
+                             report_path(spark, report_dir, "payroll"), res.codes)
     emps = (accounts_per_employee(load(spark, tables_dir, "payroll"))
             .agg(F.count_if(F.col("iban_count") > 1).alias("error_count"))
             .select(F.lit(ACCOUNT_CODE).alias("error"), "error_count")

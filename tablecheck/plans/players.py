@@ -156,10 +156,11 @@ def players_assessment(spark: SparkSession, tables_dir: str,
     """Check coverage of pairs and completeness of players, write both
     annotated reports (replacing the previous ones) and return both summaries
     combined, datasets 'player_events' and 'players'."""
-    pair_counts = write_and_count(spark, coverage(spark, tables_dir).annotated(
-        columns=PAIR_COLUMNS), report_path(spark, report_dir, "player_events"))
-    player_counts = write_and_count(spark, player_checks(spark, tables_dir).annotated(),
-                                    report_path(spark, report_dir, "players"))
+    cov, pl = coverage(spark, tables_dir), player_checks(spark, tables_dir)
+    pair_counts = write_and_count(spark, cov.annotated(columns=PAIR_COLUMNS),
+                                  report_path(spark, report_dir, "player_events"), cov.codes)
+    player_counts = write_and_count(spark, pl.annotated(),
+                                    report_path(spark, report_dir, "players"), pl.codes)
     return with_dataset(pair_counts, "player_events").unionByName(
         with_dataset(player_counts, "players"))
 

@@ -79,8 +79,9 @@ def sport_events_assessment(spark: SparkSession, tables_dir: str,
                             report_dir: str | None = None) -> DataFrame:
     """Check every event, write the annotated report (replacing the previous
     one) and return failing rows per code."""
-    report = checks(spark, tables_dir).annotated()
-    return write_and_count(spark, report, report_path(spark, report_dir, "sport_events"))
+    res = checks(spark, tables_dir)
+    return write_and_count(spark, res.annotated(), report_path(spark, report_dir, "sport_events"),
+                           res.codes)
 
 
 # Reference SQL (DuckDB) for the queries above, over a view named sport_events.

@@ -119,8 +119,9 @@ def trial_balance_assessment(spark: SparkSession, tables_dir: str,
                              report_dir: str | None = None) -> DataFrame:
     """Check the contract and every rule, write the one-error report (replacing
     the previous one) and return rows per first error."""
-    report = checks(spark, tables_dir).annotated(first_only=True)
-    return write_and_count(spark, report, report_path(spark, report_dir, "trial_balance"))
+    res = checks(spark, tables_dir)
+    return write_and_count(spark, res.annotated(first_only=True),
+                           report_path(spark, report_dir, "trial_balance"), res.codes)
 
 
 # Reference SQL (DuckDB) over a view named trial_balance.

@@ -164,8 +164,9 @@ def vendor_payments_assessment(spark: SparkSession, tables_dir: str,
                                report_dir: str | None = None) -> DataFrame:
     """De-duplicate, check every prepared payment, write the one-error report
     (replacing the previous one) and return rows per first error."""
-    report = checks(spark, tables_dir).annotated(first_only=True, columns=PREPARED_COLUMNS)
-    return write_and_count(spark, report, report_path(spark, report_dir, "vendor_payments"))
+    res = checks(spark, tables_dir)
+    return write_and_count(spark, res.annotated(first_only=True, columns=PREPARED_COLUMNS),
+                           report_path(spark, report_dir, "vendor_payments"), res.codes)
 
 
 # Reference SQL (DuckDB) over a view named vendor_payments.

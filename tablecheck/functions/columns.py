@@ -56,7 +56,10 @@ def trim_ws(c: Column | str) -> Column:
 def is_near_sentinel(c: Column | str, sentinel: str = SENTINEL) -> Column:
     """Text equal to the sentinel after trimming and ignoring case, but not exactly it."""
     t = as_text(c)
-    return (F.lower(trim_ws(t)) == F.lit(sentinel.lower())) & (t != F.lit(sentinel))
+    # The substring test is cheap and false for almost every text, so the
+    # trimming regex only runs on the few candidates.
+    return (F.lower(t).contains(F.lit(sentinel.lower()))
+            & (F.lower(trim_ws(t)) == F.lit(sentinel.lower())) & (t != F.lit(sentinel)))
 
 
 def is_blank(c: Column | str) -> Column:

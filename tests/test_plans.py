@@ -34,3 +34,12 @@ def test_examples_limit_before_the_shuffle(spark):
 def test_dedup_aggregates_partially_before_shuffle(spark):
     p = plan(vendor_payments.vendor_payments_prepared(spark, data_dir()))
     assert "partial_min" in p
+
+
+def test_no_job_plans_a_cartesian_product_or_row_udf(spark):
+    from tests.test_queries_sql import CASES
+    d = data_dir("sf0.001")
+    for job, _ in CASES:
+        p = plan(job(spark, d))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in p, (job.__name__, bad)

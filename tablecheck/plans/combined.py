@@ -45,16 +45,20 @@ FIRST_ONLY = {"sport_events": False, "trial_balance": True, "payroll": False,
               "vendor_payments": True, "players": False, "player_events": False}
 
 
-def row_checks(spark: SparkSession, tables_dir: str) -> dict[str, ValidationResult]:
-    """The row-level checks of every dataset, keyed by dataset name."""
-    return {
-        "sport_events": sport_events.checks(spark, tables_dir),
-        "trial_balance": trial_balance.checks(spark, tables_dir),
-        "payroll": payroll.checks(spark, tables_dir),
-        "vendor_payments": vendor_payments.checks(spark, tables_dir),
-        "players": players.player_checks(spark, tables_dir),
-        "player_events": players.coverage(spark, tables_dir),
-    }
+CHECKS: dict[str, Callable[[SparkSession, str], ValidationResult]] = {
+    "sport_events": sport_events.checks,
+    "trial_balance": trial_balance.checks,
+    "payroll": payroll.checks,
+    "vendor_payments": vendor_payments.checks,
+    "players": players.player_checks,
+    "player_events": players.coverage,
+}
+
+
+def row_checks(spark: SparkSession, tables_dir: str,
+               names: list[str] | None = None) -> dict[str, ValidationResult]:
+    """The row-level checks of the named datasets (all six by default)."""
+    return {n: CHECKS[n](spark, tables_dir) for n in (names or list(CHECKS))}
 
 
 def combined_summary(spark: SparkSession, tables_dir: str,
@@ -127,7 +131,7 @@ def error_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     failing both.  Only rows failing two or more codes emit pairs, at most one
     per pair of the suite's codes; the count per pair is aggregated partially
     in every task."""
-    checks = row_checks(spark, tables_dir)
+    checks = row_checks(spark, tables_dir, FAILURE_DATASETS)
     out = None
     for name in FAILURE_DATASETS:
         res = checks[name]
@@ -145,7 +149,7 @@ def error_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def errors_per_row_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows break exactly n codes, per dataset (clean rows give 0)."""
-    checks = row_checks(spark, tables_dir)
+    checks = row_checks(spark, tables_dir, FAILURE_DATASETS)
     out = None
     for name in FAILURE_DATASETS:
         res = checks[name]
@@ -185,7 +189,7 @@ def custom_rule_result(spark: SparkSession, tables_dir: str, table: str, predica
     return validate(load(spark, tables_dir, table), Suite(f"custom_{table}", (rule,)))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 COMBINED_SUMMARY_SQL = f"""
 SELECT 'sport_events' AS dataset, error, error_count FROM ({sport_events.SPORT_EVENTS_SUMMARY_SQL})
 UNION ALL SELECT 'trial_balance', error, error_count FROM ({trial_balance.TRIAL_BALANCE_SUMMARY_SQL})
@@ -267,7 +271,7 @@ FROM t LEFT JOIN s ON s.dataset = t.dataset
 
 def all_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(dataset, row_id, error) for every row-level failure of the five tables."""
-    checks = row_checks(spark, tables_dir)
+    checks = row_checks(spark, tables_dir, FAILURE_DATASETS)
     out = None
     for name in FAILURE_DATASETS:
         f = with_dataset(checks[name].failures(), name)

@@ -99,7 +99,7 @@ def insight_batch(spark: SparkSession, tables_dir: str, complete: Callable[[dict
                      output_path or work_dir(spark, "insights"))
 
 
-# Reference SQL (DuckDB) for the requests.
+# Expected-result SQL (DuckDB) for the requests.
 INSIGHT_REQUESTS_SQL = f"""
 SELECT dataset, string_agg(error || ': ' || CAST(error_count AS VARCHAR), chr(10) ORDER BY error)
          AS summary_text,

@@ -219,7 +219,7 @@ def payroll_assessment(spark: SparkSession, tables_dir: str,
     return counts.unionByName(emps)
 
 
-# Reference SQL (DuckDB) over a view named payroll.
+# Expected-result SQL (DuckDB) over a view named payroll.
 _NN = "(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
 _CALC = " + ".join(_NN.format(c=c) for c in COMPONENTS)
 _ISO = "regexp_matches({c}, '^\\p{{Nd}}{{4}}-\\p{{Nd}}{{2}}-\\p{{Nd}}{{2}}\\n?$')"

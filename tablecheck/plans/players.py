@@ -165,7 +165,7 @@ def players_assessment(spark: SparkSession, tables_dir: str,
         with_dataset(player_counts, "players"))
 
 
-# Reference SQL (DuckDB) over views named players and sport_events.
+# Expected-result SQL (DuckDB) over views named players and sport_events.
 _TS = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}"
        "([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,6}})?)?)?') "
        "THEN TRY_CAST(trim({c}) AS TIMESTAMP) END")

@@ -34,7 +34,7 @@ def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([profile.approx_distinct(load(spark, tables_dir, t), t) for t in TABLES])
 
 
-# Reference SQL (DuckDB).  Columns of each table with their kind: text,
+# Expected-result SQL (DuckDB).  Columns of each table with their kind: text,
 # floating point, or other.
 def _kinds(table: str) -> list[tuple[str, str]]:
     if table == "sport_events":

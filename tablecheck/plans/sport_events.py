@@ -84,7 +84,7 @@ def sport_events_assessment(spark: SparkSession, tables_dir: str,
                            res.codes)
 
 
-# Reference SQL (DuckDB) for the queries above, over a view named sport_events.
+# Expected-result SQL (DuckDB) for the queries above, over a view named sport_events.
 _NUM = ("CASE WHEN regexp_full_match(regexp_replace({c}, '^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '', 'g'), "
         "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(regexp_replace({c}, "
         "'^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$', '', 'g') AS DOUBLE) END")

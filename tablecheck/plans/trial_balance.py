@@ -124,7 +124,7 @@ def trial_balance_assessment(spark: SparkSession, tables_dir: str,
                            report_path(spark, report_dir, "trial_balance"), res.codes)
 
 
-# Reference SQL (DuckDB) over a view named trial_balance.
+# Expected-result SQL (DuckDB) over a view named trial_balance.
 _NN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 TRIAL_BALANCE_CODES = ["company_code_too_low", "opening_balance_not_zero"] + \
     [r[0] for r in SIGN_RULES] + ["control_account_not_zero"] + \

@@ -169,7 +169,7 @@ def vendor_payments_assessment(spark: SparkSession, tables_dir: str,
                            report_path(spark, report_dir, "vendor_payments"), res.codes)
 
 
-# Reference SQL (DuckDB) over a view named vendor_payments.
+# Expected-result SQL (DuckDB) over a view named vendor_payments.
 VENDOR_PAYMENTS_PREPARED_SQL = """
 WITH d AS (
   SELECT *, date_diff('microsecond', invoice_date, payment_date) AS delay_micros

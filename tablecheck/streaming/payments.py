@@ -163,7 +163,7 @@ def incremental_payment_checks(spark: SparkSession, tables_dir: str,
     return standing_table(spark, base)
 
 
-# Reference SQL (DuckDB): the streamed and batched results equal the one-shot report.
+# Expected-result SQL (DuckDB): the streamed and batched results equal the one-shot report.
 STREAMING_PAYMENT_CHECKS_SQL = vp.VENDOR_PAYMENTS_FIRST_ERROR_SQL
 INCREMENTAL_PAYMENT_CHECKS_SQL = vp.VENDOR_PAYMENTS_FIRST_ERROR_SQL
 

@@ -75,5 +75,5 @@ def streaming_failure_counts(spark: SparkSession, tables_dir: str,
     return current_counts(spark, base)
 
 
-# Reference SQL (DuckDB): the final counts equal the one-shot assessment.
+# Expected-result SQL (DuckDB): the final counts equal the one-shot assessment.
 STREAMING_FAILURE_COUNTS_SQL = payroll.PAYROLL_SUMMARY_SQL

@@ -40,5 +40,5 @@ def streaming_sport_event_checks(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{base}/failures")
 
 
-# Reference SQL (DuckDB): the sink ends up holding exactly the one-shot failures.
+# Expected-result SQL (DuckDB): the sink ends up holding exactly the one-shot failures.
 STREAMING_SPORT_EVENT_CHECKS_SQL = sport_events.SPORT_EVENTS_FAILURES_SQL

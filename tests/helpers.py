@@ -1,4 +1,4 @@
-"""Comparison helpers: run a query in Spark and its reference SQL in DuckDB."""
+"""Comparison helpers: run a query in Spark and its expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 

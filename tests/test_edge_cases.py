@@ -336,3 +336,20 @@ def test_player_pairs_same_with_hot_categories_split(spark):
     a = sorted(players.pair(pl, ev, hot_rows=None).collect())
     b = sorted(players.pair(pl, ev, hot_rows=3).collect())
     assert a == b and len(a) > 0
+
+
+def test_duplicate_long_and_grouped_forms(spark):
+    from tablecheck.operators.prepare import duplicate_members, exact_duplicates
+    df = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", None), (4, "b", 1),
+                                (5, "b", 2), (6, "b", 1)], "row_id bigint, x string, y int")
+    assert sorted(tuple(r) for r in exact_duplicates(df).collect()) == [(1, 3, [2, 3]),
+                                                                        (4, 2, [6])]
+    assert sorted(tuple(r) for r in duplicate_members(df, ["x", "y"]).collect()) == [
+        (1, 2), (1, 3), (4, 6)]
+
+
+def test_command_line_lists_every_job():
+    from tablecheck.__main__ import jobs
+    names = set(jobs())
+    assert {"combined_summary", "payroll_failures", "players_event_pairs",
+            "approx_distinct_profile", "trial_balance_contract"} <= names

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the regular
+"""Every job with expected-result SQL returns what the SQL states, on the regular
 tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 import pytest

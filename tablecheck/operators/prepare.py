@@ -33,29 +33,48 @@ def distinct_rows(df: DataFrame, cols: Sequence[str], row_id: str = "row_id",
     return df.groupBy(*cols).agg(*aggs)
 
 
-def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id") -> DataFrame:
-    """For every row that is not the kept one of its group: (kept row id, dropped row id).
-
-    The long form of the de-duplication, with no per-group collection.
-    """
-    kept = distinct_rows(df, cols, row_id, None).withColumnRenamed(row_id, "__kept")
-    cond = [df[c].eqNullSafe(kept[c]) for c in cols]
-    joined = df.join(kept, cond, "inner")
+def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id",
+                      hot_rows: int | None = 100_000) -> DataFrame:
+    """One row per row that is not the kept one of its group of identical
+    ``cols``: the kept (smallest) row id, the group's size and the dropped
+    row id.  Groups are reduced by a partial aggregation and joined back to
+    the rows; groups of at least ``hot_rows`` copies are split across tasks
+    (see ``lookup``), so no group is gathered in one place."""
+    kept = (df.groupBy(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)])
+            .agg(F.min(row_id).alias("__kept"), F.count(F.lit(1)).alias("group_rows"))
+            .where(F.col("group_rows") >= 2))
+    rows = df.select(*cols, row_id)
+    joined = lookup(rows, kept, list(cols), [f"__k{i}" for i in range(len(cols))], "inner",
+                    hot_rows=hot_rows)
     return (joined.where(F.col(row_id) != F.col("__kept"))
-            .select(F.col("__kept").alias(row_id), F.col(row_id).alias("dropped_row_id")))
+            .select(F.col("__kept").alias(row_id), "group_rows",
+                    F.col(row_id).alias("dropped_row_id")))
+
+
+def _keys(k: str | Sequence[str]) -> list[str]:
+    return [k] if isinstance(k, str) else list(k)
 
 
-def lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-           how: str = "left", cardinality: str = "m:m", hot_rows: int | None = None,
-           salt_buckets: int = 32, max_hot_keys: int = 10_000) -> DataFrame:
-    """Equi-join on one key where nulls match each other (as in pandas).
+def _null_safe(left_cols: list, right_cols: list):
+    cond = left_cols[0].eqNullSafe(right_cols[0])
+    for a, b in zip(left_cols[1:], right_cols[1:]):
+        cond = cond & a.eqNullSafe(b)
+    return cond
+
+
+def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
+           right_on: str | Sequence[str], how: str = "left", cardinality: str = "m:m",
+           hot_rows: int | None = None, salt_buckets: int = 32,
+           max_hot_keys: int = 10_000) -> DataFrame:
+    """Equi-join on one or more key columns where nulls match each other (as
+    in pandas).
 
     Spark plans ``<=>`` as an ordinary hash key, so the join shuffles or
     broadcasts as any equi-join.  ``cardinality`` ('1:1', '1:m', 'm:1' or
     'm:m') states which sides must hold each key at most once; a side that
     breaks it raises ``ValueError`` before the join runs.
 
-    With ``hot_rows``, keys holding at least that many left rows (the null key
+    With ``hot_rows``, keys holding at least that many left rows (null keys
     included) are split: their left rows are spread over ``salt_buckets``
     buckets and their right rows copied into every bucket, so one key's work
     is shared by many tasks and every left row still meets all its matches.
@@ -63,29 +82,34 @@ def lookup(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     ``max_hot_keys`` of them (the largest) are broadcast, and other keys join
     unsalted, so the result is exact either way.
     """
+    lk, rk = _keys(left_on), _keys(right_on)
     if cardinality not in ("1:1", "1:m", "m:1", "m:m"):
         raise ValueError(f"cardinality must be 1:1, 1:m, m:1 or m:m, not {cardinality!r}")
-    for side, df, key in (("left", left, left_on), ("right", right, right_on)):
+    for side, df, key in (("left", left, lk), ("right", right, rk)):
         unique = cardinality[0 if side == "left" else 2] == "1"
-        if unique and key_counts(df, key, "n").where(F.col("n") > 1).limit(1).count():
+        if unique and df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
             raise ValueError(f"{side} side repeats values of {key}, breaking {cardinality}")
     if hot_rows is None:
-        return left.join(right, left[left_on].eqNullSafe(right[right_on]), how)
+        return left.join(right, _null_safe([left[c] for c in lk], [right[c] for c in rk]), how)
     if how not in ("left", "inner"):
         raise ValueError("hot-key splitting supports left and inner joins")
 
-    hot = (key_counts(left, left_on, "n").where(F.col("n") >= hot_rows)
-           .orderBy(F.desc("n")).limit(max_hot_keys)
-           .select(F.col("key_value").alias("__hot_key"), F.lit(True).alias("__hot")))
-    lh = left.join(F.broadcast(hot), F.col(left_on).eqNullSafe(F.col("__hot_key")), "left")
-    rh = right.join(F.broadcast(hot), F.col(right_on).eqNullSafe(F.col("__hot_key")), "left")
+    hk = [f"__hot_key{i}" for i in range(len(lk))]
+    hot = (left.groupBy(*[F.col(c).alias(h) for c, h in zip(lk, hk)])
+           .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_rows)
+           .orderBy(F.desc("__n")).limit(max_hot_keys)
+           .select(*hk, F.lit(True).alias("__hot")))
+    lh = left.join(F.broadcast(hot), _null_safe([F.col(c) for c in lk], [F.col(h) for h in hk]),
+                   "left")
+    rh = right.join(F.broadcast(hot), _null_safe([F.col(c) for c in rk], [F.col(h) for h in hk]),
+                    "left")
     lsalt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
                                            F.lit(salt_buckets))).otherwise(F.lit(0))
     rsalt = F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                       .otherwise(F.array(F.lit(0))))
     ls = lh.select(*left.columns, lsalt.cast("int").alias("__salt")).alias("__l")
     rs = rh.select(*right.columns, rsalt.alias("__salt")).alias("__r")
-    cond = (F.col(f"__l.{left_on}").eqNullSafe(F.col(f"__r.{right_on}"))
+    cond = (_null_safe([F.col(f"__l.{c}") for c in lk], [F.col(f"__r.{c}") for c in rk])
             & (F.col("__l.__salt") == F.col("__r.__salt")))
     return ls.join(rs, cond, how).select(*[F.col(f"__l.{c}") for c in left.columns],
                                          *[F.col(f"__r.{c}") for c in right.columns])
@@ -144,20 +168,11 @@ def with_row_id(df: DataFrame, key: str | None = None, name: str = "row_id") ->
 
 
 def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("row_id",),
-                     row_id: str = "row_id") -> DataFrame:
-    """Groups of rows equal in every column but ``ignore`` (nulls equal):
-    the kept (smallest) row id, the group's size and the other row ids.
-
-    Row ids are gathered per group with a partial aggregation; the list holds
-    only the group's own repeats.
-    """
-    cols = [c for c in df.columns if c not in ignore]
-    groups = df.groupBy(*cols).agg(F.min(row_id).alias(row_id),
-                                   F.count(F.lit(1)).alias("group_rows"),
-                                   F.collect_list(row_id).alias("__ids"))
-    return groups.where(F.col("group_rows") >= 2).select(
-        row_id, "group_rows",
-        F.array_sort(F.array_remove("__ids", F.col(row_id))).alias("dropped_row_ids"))
+                     row_id: str = "row_id", hot_rows: int | None = 100_000) -> DataFrame:
+    """Rows equal to an earlier row in every column but ``ignore`` (nulls
+    equal): one row per repeat with the kept (smallest) row id, the group's
+    size and the repeat's row id."""
+    return duplicate_members(df, [c for c in df.columns if c not in ignore], row_id, hot_rows)
 
 
 def max_distinct(df: DataFrame, key: str, col: str, limit: int = 1,

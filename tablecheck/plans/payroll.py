@@ -324,7 +324,8 @@ GROUP BY iban HAVING count(DISTINCT empl_id) >= 2
 
 
 def payroll_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payroll lines entered more than once: equal in every column but the row id."""
+    """Payroll lines entered more than once (equal in every column but the row
+    id): one row per repeat, under the kept row id."""
     return exact_duplicates(load(spark, tables_dir, "payroll"))
 
 
@@ -332,7 +333,9 @@ _LINE_COLUMNS = (["empl_id", "pay_period", "company_description", "gross_salary"
                  + [c for c, _ in REQUIRED] + [c for c, _ in DATES])
 
 PAYROLL_DUPLICATE_LINES_SQL = f"""
-SELECT min(row_id) AS row_id, count(*) AS group_rows, list_sort(list(row_id))[2:] AS dropped_row_ids
-FROM payroll GROUP BY {', '.join(_LINE_COLUMNS)}
-HAVING count(*) >= 2
+SELECT kept AS row_id, group_rows, row_id AS dropped_row_id FROM (
+  SELECT row_id, min(row_id) OVER (PARTITION BY {', '.join(_LINE_COLUMNS)}) AS kept,
+         count(*) OVER (PARTITION BY {', '.join(_LINE_COLUMNS)}) AS group_rows
+  FROM payroll)
+WHERE row_id <> kept
 """

@@ -159,12 +159,16 @@ def report_round_trip(spark: SparkSession, tables_dir: str,
 
 
 def sport_events_duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events entered more than once: equal in every column but the row id."""
+    """Events entered more than once (equal in every column but the row id):
+    one row per repeat, under the kept row id."""
     return exact_duplicates(load(spark, tables_dir, "sport_events", SCHEMA))
 
 
 SPORT_EVENTS_DUPLICATE_ENTRIES_SQL = f"""
-SELECT min(row_id) AS row_id, count(*) AS group_rows, list_sort(list(row_id))[2:] AS dropped_row_ids
-FROM sport_events GROUP BY {', '.join(c for c in SCHEMA.names if c != 'row_id')}
-HAVING count(*) >= 2
+SELECT kept AS row_id, group_rows, row_id AS dropped_row_id FROM (
+  SELECT row_id,
+         min(row_id) OVER (PARTITION BY {', '.join(c for c in SCHEMA.names if c != 'row_id')}) AS kept,
+         count(*) OVER (PARTITION BY {', '.join(c for c in SCHEMA.names if c != 'row_id')}) AS group_rows
+  FROM sport_events)
+WHERE row_id <> kept
 """

@@ -342,10 +342,11 @@ def test_duplicate_long_and_grouped_forms(spark):
     from tablecheck.operators.prepare import duplicate_members, exact_duplicates
     df = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", None), (4, "b", 1),
                                 (5, "b", 2), (6, "b", 1)], "row_id bigint, x string, y int")
-    assert sorted(tuple(r) for r in exact_duplicates(df).collect()) == [(1, 3, [2, 3]),
-                                                                        (4, 2, [6])]
-    assert sorted(tuple(r) for r in duplicate_members(df, ["x", "y"]).collect()) == [
-        (1, 2), (1, 3), (4, 6)]
+    want = [(1, 3, 2), (1, 3, 3), (4, 2, 6)]
+    assert sorted(tuple(r) for r in exact_duplicates(df).collect()) == want
+    assert sorted(tuple(r) for r in duplicate_members(df, ["x", "y"]).collect()) == want
+    # Hot groups split across tasks give the same rows.
+    assert sorted(tuple(r) for r in exact_duplicates(df, hot_rows=2).collect()) == want
 
 
 def test_command_line_lists_every_job():

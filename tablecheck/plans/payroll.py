@@ -169,12 +169,16 @@ def payroll_failures_by_employee(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def shared_accounts(payroll: DataFrame) -> DataFrame:
-    """Accounts that receive pay for two or more employees, with those employees."""
+    """Accounts that receive pay for two or more employees, with those
+    employees.  Employees per account are counted first (partially, per
+    task); lists are built only for the shared accounts."""
     pairs = (payroll.where(F.col("iban").isNotNull() & F.col("empl_id").isNotNull())
              .select("iban", "empl_id").distinct())
-    per = pairs.groupBy("iban").agg(F.count(F.lit(1)).alias("employee_count"),
-                                    F.array_sort(F.collect_list("empl_id")).alias("empl_ids"))
-    return per.where(F.col("employee_count") >= 2)
+    shared = (pairs.groupBy("iban").agg(F.count(F.lit(1)).alias("employee_count"))
+              .where(F.col("employee_count") >= 2))
+    per = pairs.join(shared, "iban").groupBy("iban", "employee_count").agg(
+        F.array_sort(F.collect_list("empl_id")).alias("empl_ids"))
+    return per
 
 
 def shared_iban_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

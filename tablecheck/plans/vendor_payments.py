@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecheck.functions import columns as fn
-from tablecheck.operators.prepare import distinct_rows
+from tablecheck.operators.prepare import distinct_rows, duplicate_members
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, not_null, payment_terms
@@ -118,13 +118,12 @@ def vendor_payments_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_payments_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of two or more identical lines: the kept row id, the group's size
-    and the dropped row ids."""
+    and the dropped row ids.  Repeats are found in long form first (see
+    ``duplicate_members``), so lists are only built for groups that repeat."""
     lines = with_delay(load(spark, tables_dir, "vendor_payments"))
-    groups = lines.groupBy(*GROUP_KEY).agg(
-        F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("group_rows"),
-        F.collect_list("row_id").alias("ids")).where(F.col("group_rows") >= 2)
-    return groups.select("row_id", "group_rows", F.array_sort(F.array_remove(
-        F.col("ids"), F.col("row_id"))).alias("dropped_row_ids"))
+    members = duplicate_members(lines, GROUP_KEY)
+    return members.groupBy("row_id", "group_rows").agg(
+        F.array_sort(F.collect_list("dropped_row_id")).alias("dropped_row_ids"))
 
 
 def vendor_term_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:

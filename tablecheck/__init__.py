@@ -7,7 +7,8 @@ table rather than to a row.  Ready-made suites cover sport events, players, a
 trial balance, payroll and vendor payments.
 """
 
+from tablecheck.operators.validation import ValidationResult, assess, combine, validate
 from tablecheck.rules import Rule, Suite, forbid, require
-from tablecheck.operators.validation import ValidationResult, validate
 
-__all__ = ["Rule", "Suite", "ValidationResult", "forbid", "require", "validate"]
+__all__ = ["Rule", "Suite", "ValidationResult", "assess", "combine", "forbid", "require",
+           "validate"]

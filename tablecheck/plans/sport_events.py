@@ -16,7 +16,7 @@ from tablecheck.functions import columns as fn
 from tablecheck.operators.prepare import exact_duplicates
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
-from tablecheck.rules import Suite, nonzero_total, not_all_missing, not_sentinel
+from tablecheck.rules import Suite, forbid, nonzero_total, not_all_missing, not_sentinel
 from tablecheck.sources.tables import read_report, write_report
 
 TEXT_FIELDS = ["event_name", "event_category", "event_type", "event_venue",
@@ -172,3 +172,17 @@ SELECT kept AS row_id, group_rows, row_id AS dropped_row_id FROM (
   FROM sport_events)
 WHERE row_id <> kept
 """
+
+
+def sport_events_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose end date is before their start date (both present)."""
+    res = validate(load(spark, tables_dir, "sport_events", SCHEMA), Suite("event_dates", (
+        forbid(F.col("event_end_date") < F.col("event_start_date"), "event_ends_before_start"),)))
+    return (res.flagged.where(res.any_failure())
+            .select("row_id", "event_category", "event_start_date", "event_end_date"))
+
+
+SPORT_EVENTS_DATE_ORDER_SQL = """
+SELECT row_id, event_category, event_start_date, event_end_date FROM sport_events
+WHERE event_end_date < event_start_date
+"""

@@ -115,16 +115,14 @@ class ValidationResult:
         runs before any shuffle, so a hot group costs no more than others.
         """
         by = by or []
-        aggs = []
-        for i, c in enumerate(self.codes):
-            cond = (self.first_error() == F.lit(c)) if first_only else self.flag(c)
-            aggs.append(F.count_if(cond).alias(f"c{i}"))
+        base, conds = self._code_conditions(first_only)
+        aggs = [F.count_if(cond).alias(f"c{i}") for i, cond in enumerate(conds)]
         if group_rows:
             aggs.append(F.count(F.lit(1)).alias(group_rows))
         if not aggs:
             return self.flagged.sparkSession.createDataFrame(
                 [], "error string, error_count bigint")
-        grouped = self.flagged.groupBy(*by).agg(*aggs) if by else self.flagged.agg(*aggs)
+        grouped = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
         ids = list(by) + ([group_rows] if group_rows else [])
         if not self.codes:
             return grouped.select(*ids, F.lit(None).cast("string").alias("error"),
@@ -140,6 +138,14 @@ class ValidationResult:
             out = out.orderBy(*[F.asc_nulls_last(b) for b in by], *keys)
         return out
 
+    def _code_conditions(self, first_only: bool) -> tuple[DataFrame, list[Column]]:
+        """The frame to aggregate and, per code, the condition counting a row
+        under it (its flag, or being its first error, computed once per row)."""
+        if not first_only:
+            return self.flagged, [self.flag(c) for c in self.codes]
+        base = self.flagged.withColumn("__first_error", self.first_error())
+        return base, [F.col("__first_error") == F.lit(c) for c in self.codes]
+
     # Table outputs --------------------------------------------------------
     def _table_counts(self) -> DataFrame:
         """One row: total rows, failing rows and the failing rows of each table rule."""
@@ -169,14 +175,13 @@ class ValidationResult:
         """One row from one aggregation: total_rows, failed_rows and
         distinct_errors (codes failing at least one row, or being at least one
         row's first code with ``first_only``)."""
+        base, conds = self._code_conditions(first_only)
         aggs = [F.count(F.lit(1)).alias("total_rows"),
                 F.count_if(self.any_failure()).alias("failed_rows")]
-        for i, c in enumerate(self.codes):
-            cond = (self.first_error() == F.lit(c)) if first_only else self.flag(c)
-            aggs.append(F.max(cond.cast("int")).alias(f"c{i}"))
+        aggs += [F.max(cond.cast("int")).alias(f"c{i}") for i, cond in enumerate(conds)]
         seen = sum((F.coalesce(F.col(f"c{i}"), F.lit(0)) for i in range(len(self.codes))),
                    F.lit(0))
-        return self.flagged.agg(*aggs).select("total_rows", "failed_rows",
+        return base.agg(*aggs).select("total_rows", "failed_rows",
                                               seen.cast("bigint").alias("distinct_errors"))
 
     def verdict(self) -> DataFrame:

@@ -117,10 +117,11 @@ def merge_batch(payments: DataFrame, standing_dir: str, batch_id: int,
     batch twice changes nothing.
     """
     cond = F.lit(True)
+    # Bounds are written as text so no time zone is applied to them.
     if after is not None:
-        cond = cond & (F.col("loaded_at") > F.lit(after).cast("timestamp_ntz"))
+        cond = cond & (F.col("loaded_at") > F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))
     if until is not None:
-        cond = cond & (F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz"))
+        cond = cond & (F.col("loaded_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
     (kept_groups(payments.where(cond)).withColumn("batch", F.lit(batch_id))
      .write.mode("append").partitionBy("batch").parquet(standing_dir))
 

@@ -88,3 +88,30 @@ def test_late_lines_count_in_their_payment_day(spark, scratch):
     got = spark_rows(ps.failures_per_payment_day(spark, d, f"{scratch}/days"))
     raw = vendor_payments.load(spark, d, "vendor_payments")
     assert sum(r[1] for r in got) == raw.where("payment_date IS NOT NULL").count()
+
+
+def test_payment_day_counts_survive_restart(spark, scratch):
+    d = data_dir()
+    src, staged = f"{scratch}/src", f"{scratch}/staged"
+    raw = vendor_payments.load(spark, d, "vendor_payments", vendor_payments.SCHEMA)
+    files = split(raw, staged, 4)
+    os.makedirs(src)
+    for f in files[:2]:
+        os.link(f"{staged}/{f}", f"{src}/{f}")
+    state = f"{scratch}/days"
+
+    def run():
+        lines = (spark.readStream.schema(vendor_payments.SCHEMA).option("maxFilesPerTrigger", 1)
+                 .parquet(src))
+        (ps.day_counts(lines).writeStream.outputMode("update")
+         .foreachBatch(ps.append_changes(f"{state}/days"))
+         .option("checkpointLocation", f"{state}/checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+    run()
+    for f in files[2:]:
+        os.link(f"{staged}/{f}", f"{src}/{f}")
+    run()
+    changes = spark.read.parquet(f"{state}/days")
+    got = spark_rows(changes.groupBy("payment_day").agg(*[F.max(c).alias(c)
+                                                          for c in ps.DAY_COLUMNS]))
+    assert got == spark_rows(ps.day_counts(raw))

@@ -235,3 +235,45 @@ UNION ALL
 SELECT 'sport_events', e.k, e.n, coalesce(p.n, 0)
 FROM e LEFT JOIN p ON p.k IS NOT DISTINCT FROM e.k WHERE e.n >= 2
 """
+
+
+# Player fields holding dates and numbers as text.
+DATE_FIELDS = ["player_dob", "player_contract_signing_date", "player_contract_end_date"]
+NUMBER_FIELDS = ["player_age", "player_height_cm", "player_weight_kg", "player_bmi",
+                 "player_contract_duration_in_years"]
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def players_field_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player row, whether each date field is a real year-month-day date
+    and each number field a plain decimal number.  Null when the field is
+    missing or recorded as not provided; false for other spellings ('/'
+    forms, Arabic-Indic digits, impossible dates, words)."""
+    df = _players(spark, tables_dir)
+
+    def provided(c):
+        return F.col(c).isNotNull() & ~fn.is_sentinel(c)
+
+    def date_ok(c):
+        t = fn.trim_ws(c)
+        return F.when(provided(c), F.coalesce(
+            F.when(F.regexp_like(t, F.lit(ISO_DAY)), t.try_cast("date").isNotNull()),
+            F.lit(False)))
+
+    def number_ok(c):
+        return F.when(provided(c), fn.decimal_text(c).isNotNull())
+
+    return df.select("row_id", *[date_ok(c).alias(f"{c}_ok") for c in DATE_FIELDS],
+                     *[number_ok(c).alias(f"{c}_ok") for c in NUMBER_FIELDS])
+
+
+_W = "'^[\\t\\n\\x0B\\f\\r ]+|[\\t\\n\\x0B\\f\\r ]+$'"
+PLAYERS_FIELD_FORMATS_SQL = "SELECT row_id, " + ", ".join(
+    [f"CASE WHEN {c} IS NULL OR {c} = 'DNP' THEN NULL ELSE coalesce("
+     f"regexp_full_match(regexp_replace({c}, {_W}, '', 'g'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+     f"AND TRY_CAST(regexp_replace({c}, {_W}, '', 'g') AS DATE) IS NOT NULL, false) END AS {c}_ok"
+     for c in DATE_FIELDS]
+    + [f"CASE WHEN {c} IS NULL OR {c} = 'DNP' THEN NULL ELSE "
+       f"regexp_full_match(regexp_replace({c}, {_W}, '', 'g'), "
+       f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') END AS {c}_ok"
+       for c in NUMBER_FIELDS]) + " FROM players"

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, at_least, column_complete, equals, forbid_when, value
+from tablecheck.sources.tables import write_report
 
 # Declared column contract of a trial balance.
 CONTRACT = StructType([
@@ -117,9 +118,12 @@ def trial_balance_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trial_balance_assessment(spark: SparkSession, tables_dir: str,
                              report_dir: str | None = None) -> DataFrame:
-    """Check the contract and every rule, write the one-error report (replacing
-    the previous one) and return rows per first error."""
+    """Check the contract and every rule, write the one-error report and, in
+    a report of their own, the table-level findings (both replacing the
+    previous ones), and return rows per first error."""
     res = checks(spark, tables_dir)
+    write_report(res.table_failures(),
+                 report_path(spark, report_dir, "trial_balance_table_failures"))
     return write_and_count(spark, res.annotated(first_only=True),
                            report_path(spark, report_dir, "trial_balance"), res.codes)
 

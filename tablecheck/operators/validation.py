@@ -241,10 +241,26 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
 
     rules = list(suite.rules) + contract_rules
     conds = [r.fails(schema) for r in rules]
-    unresolved, row_rules, table_rules = [], [], []
-    good = list(range(len(rules)))
+
+    def build(good: list[int]) -> tuple[DataFrame, list, list, list[str]]:
+        row_rules = [(rules[i], conds[i]) for i in good if rules[i].scope == "row"]
+        table_rules = [(rules[i], conds[i]) for i in good if rules[i].scope == "table"]
+        codes = [c for c in suite.codes() if any(r.code == c for r, _ in row_rules)]
+        flags = []
+        for i, code in enumerate(codes):
+            parts = [c for r, c in row_rules if r.code == code]
+            f = parts[0]
+            for p in parts[1:]:
+                f = f | p
+            flags.append(f.alias(_FLAG + str(i)))
+        table_cols = [c.alias(f"__table_{i}") for i, (_, c) in enumerate(table_rules)]
+        out = view.select(*[F.col(keep.get(c, c)).alias(c) for c in schema.names], *flags,
+                          *table_cols)
+        return out, row_rules, table_rules, codes
+
+    unresolved = []
     try:  # one analysis for the whole suite; rule by rule only when it fails
-        view.select(*conds).schema
+        flagged, row_rules, table_rules, codes = build(list(range(len(rules))))
     except AnalysisException:
         good = []
         for i, r in enumerate(rules):
@@ -254,20 +270,7 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
             except AnalysisException as e:
                 unresolved.append((r.code, f"rule {r.code} cannot be evaluated: "
                                    + str(e).splitlines()[0]))
-    for i in good:
-        (table_rules if rules[i].scope == "table" else row_rules).append((rules[i], conds[i]))
-
-    codes = [c for c in suite.codes() if any(r.code == c for r, _ in row_rules)]
-    flags = []
-    for i, code in enumerate(codes):
-        parts = [c for r, c in row_rules if r.code == code]
-        f = parts[0]
-        for p in parts[1:]:
-            f = f | p
-        flags.append(f.alias(_FLAG + str(i)))
-    table_flag_cols = [c.alias(f"__table_{i}") for i, (_, c) in enumerate(table_rules)]
-    flagged = view.select(*[F.col(keep.get(c, c)).alias(c) for c in schema.names], *flags,
-                          *table_flag_cols)
+        flagged, row_rules, table_rules, codes = build(good)
     # Table rules are re-expressed over their precomputed flag columns.
     table_rules = [Rule(r.code, F.col(f"__table_{i}"), "forbid", "table", r.message)
                    for i, (r, _) in enumerate(table_rules)]

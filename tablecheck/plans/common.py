@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecheck.operators.validation import FINDINGS_SCHEMA, ValidationResult
 from tablecheck.session import report_dir as default_report_dir
 from tablecheck.session import table_path
-from tablecheck.sources.tables import read_report, write_report
+from tablecheck.sources.tables import write_report
 
 
 def load(spark: SparkSession, tables_dir: str, name: str,
@@ -27,25 +29,38 @@ def report_path(spark: SparkSession, report_dir: str | None, name: str) -> str:
     return f"{(report_dir or default_report_dir(spark)).rstrip('/')}/{name}"
 
 
-def write_and_count(spark: SparkSession, report: DataFrame, path: str,
-                    codes: list[str] | None = None) -> DataFrame:
-    """Write a report (one row per row and error, or one error per row) and
-    return its rows per non-null error.
+def write_and_count(spark: SparkSession, res: ValidationResult, path: str,
+                    first_only: bool = False, columns: list[str] | None = None,
+                    findings_path: str | None = None) -> DataFrame:
+    """Write a validation's annotated report (every error, or the first error
+    per row) and return its rows per error.
 
-    With ``codes`` the counts are observed while the report is written, so
-    the input is scanned once and nothing is read back.  Without them the
-    written report's ``error`` column is counted.
+    The counts are observed on the flags while the report is written: one
+    job, one scan of the input, and nothing is read back.  A row counts under
+    a code when it fails it (or, with ``first_only``, when it is the row's
+    first code).  With ``findings_path`` the table-level findings, whose
+    counts are observed in the same pass, are written there too.
     """
-    if not codes:
-        write_report(report, path)
-        return (read_report(spark, path).where(F.col("error").isNotNull())
-                .groupBy("error").agg(F.count(F.lit(1)).alias("error_count")))
-    obs = Observation(f"report_counts_{uuid.uuid4().hex}")
-    observed = report.observe(obs, *[F.count_if(F.col("error") == F.lit(c)).alias(f"c{i}")
-                                     for i, c in enumerate(codes)])
-    write_report(observed, path)
-    metrics = obs.get
-    rows = [(c, int(metrics[f"c{i}"])) for i, c in enumerate(codes) if metrics[f"c{i}"]]
+    flags = [res.flag(c) for c in res.codes]
+    metrics = []
+    for i, f in enumerate(flags):
+        cond = f
+        for g in (flags[:i] if first_only else []):
+            cond = cond & ~g
+        metrics.append(F.count_if(cond).alias(f"c{i}"))
+    schema = res.flagged.schema
+    metrics += [F.count_if(r.fails(schema)).alias(f"t{i}") for i, r in enumerate(res.table_rules)]
+    if metrics:
+        obs = Observation(f"report_counts_{uuid.uuid4().hex}")
+        res = replace(res, flagged=res.flagged.observe(obs, *metrics))
+    write_report(res.annotated(first_only, columns), path)
+    seen = obs.get if metrics else {}
+    if findings_path is not None:
+        found = [(r.code, int(seen[f"t{i}"]), None) for i, r in enumerate(res.table_rules)
+                 if seen[f"t{i}"]]
+        found += [(e, None, d) for e, d in res.schema_findings + res.unresolved]
+        write_report(spark.createDataFrame(found, FINDINGS_SCHEMA), findings_path)
+    rows = [(c, int(seen[f"c{i}"])) for i, c in enumerate(res.codes) if seen[f"c{i}"]]
     return spark.createDataFrame(rows, "error string, error_count bigint")
 
 

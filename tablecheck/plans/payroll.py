@@ -214,8 +214,8 @@ def payroll_assessment(spark: SparkSession, tables_dir: str,
     employee, write the annotated report (replacing the previous one) and
     return failing lines per code, or failing employees for the account rule."""
     res = checks(spark, tables_dir)
-    counts = write_and_count(spark, res.annotated(columns=REPORT_COLUMNS),
-                             report_path(spark, report_dir, "payroll"), res.codes)
+    counts = write_and_count(spark, res, report_path(spark, report_dir, "payroll"),
+                             columns=REPORT_COLUMNS)
     emps = (accounts_per_employee(load(spark, tables_dir, "payroll"))
             .agg(F.count_if(F.col("iban_count") > 1).alias("error_count"))
             .select(F.lit(ACCOUNT_CODE).alias("error"), "error_count")

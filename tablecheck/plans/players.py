@@ -157,10 +157,9 @@ def players_assessment(spark: SparkSession, tables_dir: str,
     annotated reports (replacing the previous ones) and return both summaries
     combined, datasets 'player_events' and 'players'."""
     cov, pl = coverage(spark, tables_dir), player_checks(spark, tables_dir)
-    pair_counts = write_and_count(spark, cov.annotated(columns=PAIR_COLUMNS),
-                                  report_path(spark, report_dir, "player_events"), cov.codes)
-    player_counts = write_and_count(spark, pl.annotated(),
-                                    report_path(spark, report_dir, "players"), pl.codes)
+    pair_counts = write_and_count(spark, cov, report_path(spark, report_dir, "player_events"),
+                                  columns=PAIR_COLUMNS)
+    player_counts = write_and_count(spark, pl, report_path(spark, report_dir, "players"))
     return with_dataset(pair_counts, "player_events").unionByName(
         with_dataset(player_counts, "players"))
 

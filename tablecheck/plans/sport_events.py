@@ -80,8 +80,7 @@ def sport_events_assessment(spark: SparkSession, tables_dir: str,
     """Check every event, write the annotated report (replacing the previous
     one) and return failing rows per code."""
     res = checks(spark, tables_dir)
-    return write_and_count(spark, res.annotated(), report_path(spark, report_dir, "sport_events"),
-                           res.codes)
+    return write_and_count(spark, res, report_path(spark, report_dir, "sport_events"))
 
 
 # Expected-result SQL (DuckDB) for the queries above, over a view named sport_events.

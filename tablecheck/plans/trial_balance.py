@@ -18,7 +18,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, at_least, column_complete, equals, forbid_when, value
-from tablecheck.sources.tables import write_report
 
 # Declared column contract of a trial balance.
 CONTRACT = StructType([
@@ -122,10 +121,9 @@ def trial_balance_assessment(spark: SparkSession, tables_dir: str,
     a report of their own, the table-level findings (both replacing the
     previous ones), and return rows per first error."""
     res = checks(spark, tables_dir)
-    write_report(res.table_failures(),
-                 report_path(spark, report_dir, "trial_balance_table_failures"))
-    return write_and_count(spark, res.annotated(first_only=True),
-                           report_path(spark, report_dir, "trial_balance"), res.codes)
+    return write_and_count(
+        spark, res, report_path(spark, report_dir, "trial_balance"), first_only=True,
+        findings_path=report_path(spark, report_dir, "trial_balance_table_failures"))
 
 
 # Expected-result SQL (DuckDB) over a view named trial_balance.

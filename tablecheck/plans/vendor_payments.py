@@ -164,8 +164,8 @@ def vendor_payments_assessment(spark: SparkSession, tables_dir: str,
     """De-duplicate, check every prepared payment, write the one-error report
     (replacing the previous one) and return rows per first error."""
     res = checks(spark, tables_dir)
-    return write_and_count(spark, res.annotated(first_only=True, columns=PREPARED_COLUMNS),
-                           report_path(spark, report_dir, "vendor_payments"), res.codes)
+    return write_and_count(spark, res, report_path(spark, report_dir, "vendor_payments"),
+                           first_only=True, columns=PREPARED_COLUMNS)
 
 
 # Expected-result SQL (DuckDB) over a view named vendor_payments.

@@ -354,3 +354,18 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"combined_summary", "payroll_failures", "players_event_pairs",
             "approx_distinct_profile", "trial_balance_contract"} <= names
+
+
+def test_assessment_writes_findings_observed_in_the_same_pass(spark, scratch):
+    from tablecheck.plans.common import write_and_count
+    from tablecheck.sources.tables import read_report
+    df = _balance(spark, [(1, 1009, "Asset", None, 0.0, -1.0, 0.0),
+                          (2, None, "Asset", 0, 0.0, 0.0, 0.0),
+                          (3, 1010, "Asset", 0, 0.0, 0.0, 0.0)])
+    res = validate(df, trial_balance.suite())
+    counts = write_and_count(spark, res, scratch + "/r", first_only=True,
+                             findings_path=scratch + "/f")
+    assert sorted(tuple(r) for r in counts.collect()) == [("company_code_too_low", 2)]
+    assert sorted((r.error, r.failing_rows) for r in read_report(spark, scratch + "/f").collect()) \
+        == [("company_code_has_nulls", 1), ("opening_balance_has_nulls", 1)]
+    assert read_report(spark, scratch + "/r").count() == 3

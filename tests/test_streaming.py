@@ -115,3 +115,4 @@ def test_payment_day_counts_survive_restart(spark, scratch):
     got = spark_rows(changes.groupBy("payment_day").agg(*[F.max(c).alias(c)
                                                           for c in ps.DAY_COLUMNS]))
     assert got == spark_rows(ps.day_counts(raw))
+

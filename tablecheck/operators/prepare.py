@@ -64,7 +64,7 @@ def _null_safe(left_cols: list, right_cols: list):
 
 def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
            right_on: str | Sequence[str], how: str = "left", cardinality: str = "m:m",
-           hot_rows: int | None = None, salt_buckets: int = 32,
+           hot_rows: int | None = None, max_buckets: int = 4096,
            max_hot_keys: int = 10_000) -> DataFrame:
     """Equi-join on one or more key columns where nulls match each other (as
     in pandas).
@@ -75,9 +75,10 @@ def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
     breaks it raises ``ValueError`` before the join runs.
 
     With ``hot_rows``, keys holding at least that many left rows (null keys
-    included) are split: their left rows are spread over ``salt_buckets``
-    buckets and their right rows copied into every bucket, so one key's work
-    is shared by many tasks and every left row still meets all its matches.
+    included) are split: a key's left rows are spread over about one bucket
+    per ``hot_rows`` rows (at most ``max_buckets``) and its right rows copied
+    into every bucket, so one key's work is shared by many tasks in
+    proportion to its size and every left row still meets all its matches.
     The hot keys are found with one partial aggregation; at most
     ``max_hot_keys`` of them (the largest) are broadcast, and other keys join
     unsalted, so the result is exact either way.
@@ -95,17 +96,19 @@ def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
         raise ValueError("hot-key splitting supports left and inner joins")
 
     hk = [f"__hot_key{i}" for i in range(len(lk))]
+    buckets = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(hot_rows)) + 1)
     hot = (left.groupBy(*[F.col(c).alias(h) for c, h in zip(lk, hk)])
            .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_rows)
            .orderBy(F.desc("__n")).limit(max_hot_keys)
-           .select(*hk, F.lit(True).alias("__hot")))
+           .select(*hk, buckets.cast("int").alias("__buckets")))
     lh = left.join(F.broadcast(hot), _null_safe([F.col(c) for c in lk], [F.col(h) for h in hk]),
                    "left")
     rh = right.join(F.broadcast(hot), _null_safe([F.col(c) for c in rk], [F.col(h) for h in hk]),
                     "left")
-    lsalt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                           F.lit(salt_buckets))).otherwise(F.lit(0))
-    rsalt = F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    is_hot = F.col("__buckets").isNotNull()
+    lsalt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                  F.col("__buckets"))).otherwise(F.lit(0))
+    rsalt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.col("__buckets") - 1))
                       .otherwise(F.array(F.lit(0))))
     ls = lh.select(*left.columns, lsalt.cast("int").alias("__salt")).alias("__l")
     rs = rh.select(*right.columns, rsalt.alias("__salt")).alias("__r")

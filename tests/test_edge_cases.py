@@ -322,7 +322,7 @@ def test_hot_keys_are_split_without_changing_the_join(spark):
     right = spark.createDataFrame([(j, None if j % 11 == 0 else ("HOT" if j % 2 else f"K{j % 4}"))
                                    for j in range(40)], "r bigint, k2 string")
     plain = sorted(lookup(left, right, "k", "k2").collect())
-    split = lookup(left, right, "k", "k2", hot_rows=20, salt_buckets=5)
+    split = lookup(left, right, "k", "k2", hot_rows=20, max_buckets=5)
     assert sorted(split.collect()) == plain
     assert sorted(lookup(left, right, "k", "k2", "inner", hot_rows=20).collect()) == \
         sorted(r for r in plain if r.r is not None)

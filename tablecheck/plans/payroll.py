@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.graph import connected_components
-from tablecheck.operators.prepare import distinct_per_key, exact_duplicates
+from tablecheck.operators.prepare import distinct_per_key, exact_duplicates, lookup
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import combine_rows, load, report_path, write_and_count
 from tablecheck.rules import Suite, matches, not_null, reconciles, value
@@ -46,6 +46,10 @@ REPORT_COLUMNS = ["row_id", "empl_id", "company_description", "gross_salary",
 
 ACCOUNT_CODE = "multiple_accounts"
 
+# An account paid to at least this many employees is split across tasks when
+# its employees are gathered (see ``lookup``).
+HOT_ACCOUNT_ROWS = 200_000
+
 
 def calculated_gross():
     """The 22 components added left to right; NaN counts as missing."""
@@ -176,9 +180,10 @@ def shared_accounts(payroll: DataFrame) -> DataFrame:
              .select("iban", "empl_id").distinct())
     shared = (pairs.groupBy("iban").agg(F.count(F.lit(1)).alias("employee_count"))
               .where(F.col("employee_count") >= 2))
-    per = pairs.join(shared, "iban").groupBy("iban", "employee_count").agg(
+    shared = shared.withColumnRenamed("iban", "shared_iban")
+    members = lookup(pairs, shared, "iban", "shared_iban", "inner", hot_rows=HOT_ACCOUNT_ROWS)
+    return members.groupBy("iban", "employee_count").agg(
         F.array_sort(F.collect_list("empl_id")).alias("empl_ids"))
-    return per
 
 
 def shared_iban_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

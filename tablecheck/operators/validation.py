@@ -102,8 +102,16 @@ class ValidationResult:
         cols = [F.col(c) for c in (columns or self.columns)]
         if first_only:
             return self.flagged.select(*cols, self.first_error().alias("error"))
-        return self.flagged.select(
-            *cols, F.explode_outer(F.array_compact(self.error_codes())).alias("error"))
+        # A clean row explodes a single null; passes inside a failing row's
+        # array are nulls and are filtered out.  Plain explode and a filter
+        # stay inside whole-stage code generation.
+        fails = self.any_failure()
+        codes = F.when(fails, self.error_codes()).otherwise(
+            F.array(F.lit(None).cast("string")))
+        return (self.flagged.select(*cols, fails.alias("__fails"),
+                                    F.explode(codes).alias("error"))
+                .where(F.col("error").isNotNull() | ~F.col("__fails"))
+                .drop("__fails"))
 
     def summary(self, first_only: bool = False, by: list[str] | None = None,
                 group_rows: str | None = None, ordered: bool = False) -> DataFrame:

@@ -43,3 +43,9 @@ def test_no_job_plans_a_cartesian_product_or_row_udf(spark):
         p = plan(job(spark, d))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert bad not in p, (job.__name__, bad)
+
+
+def test_annotated_report_stays_in_code_generation(spark):
+    p = plan(sport_events.checks(spark, data_dir()).annotated())
+    generate = [line for line in p.splitlines() if "Generate" in line]
+    assert generate and all("*(" in line for line in generate)

@@ -18,7 +18,8 @@ from tablecheck.functions.columns import (
 )
 
 __all__ = [
-    "SENTINEL", "as_text", "decimal_text", "elapsed_days", "floor_days", "iso_date_shape", "is_blank",
+    "SENTINEL", "as_text", "decimal_text", "elapsed_days", "floor_days", "iso_date_shape",
+    "is_blank",
     "is_near_sentinel", "is_sentinel", "micros_between", "nan_to_null", "row_total",
     "term_days", "timestamp_text",
 ]

@@ -234,7 +234,8 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
         def is_missing(schema, name=name):
             c = F.col(name)
             t = schema[name].dataType
-            return (c.isNull() | F.isnan(c)) if isinstance(t, (FloatType, DoubleType)) else c.isNull()
+            floating = isinstance(t, (FloatType, DoubleType))
+            return (c.isNull() | F.isnan(c)) if floating else c.isNull()
         contract_rules.append(Rule(f"{name}_null", is_missing, "forbid"))
 
     # Rules read NaN as null; the report keeps the original values.

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.operators.labels import labelled
 from tablecheck.plans.combined import COMBINED_SUMMARY_SQL, combined_summary
 from tablecheck.session import work_dir
 

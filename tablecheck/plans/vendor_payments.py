@@ -25,7 +25,8 @@ from tablecheck.rules import Suite, not_null, payment_terms
 SCHEMA = StructType([
     StructField("row_id", LongType(), False), StructField("purchase_requisition", StringType()),
     StructField("purchase_order", StringType()), StructField("name_1", StringType()),
-    StructField("invoice_date", TimestampNTZType()), StructField("payment_date", TimestampNTZType()),
+    StructField("invoice_date", TimestampNTZType()),
+    StructField("payment_date", TimestampNTZType()),
     StructField("payt", StringType()), StructField("payment_year", LongType()),
     StructField("loaded_at", TimestampNTZType())])
 

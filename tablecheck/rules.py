@@ -140,9 +140,7 @@ def equals(col: str, expected, code: str) -> Rule:
 def forbid_when(condition: Predicate, bad: Predicate, code: str) -> Rule:
     """Fails rows that meet the condition and have the forbidden property."""
     def build(schema: StructType) -> Column:
-        c = condition(schema) if callable(condition) and not isinstance(condition, Column) else condition
-        b = bad(schema) if callable(bad) and not isinstance(bad, Column) else bad
-        return c & b
+        return _resolve(condition, schema) & _resolve(bad, schema)
     return forbid(build, code)
 
 
@@ -198,6 +196,10 @@ def covers(outer_start: Column, outer_end: Column, inner_start: Column, inner_en
     return require((outer_start <= inner_start) & (outer_end >= inner_end), code)
 
 
+def _resolve(p: Predicate, schema: StructType) -> Column:
+    return p(schema) if callable(p) and not isinstance(p, Column) else p
+
+
 def _all(cs: list[Column]) -> Column:
     out = cs[0]
     for c in cs[1:]:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tablecheck.session import path_exists
+
 KEY = ["dataset", "row_id", "error"]
 
 SCHEMA = StructType([
@@ -49,6 +51,8 @@ def merge(register: DataFrame, failures: DataFrame, run_id: str) -> DataFrame:
 
 def latest(spark: SparkSession, register_dir: str) -> tuple[DataFrame, int]:
     """The latest snapshot and its sequence number (an empty register is -1)."""
+    if path_exists(register_dir) is False:
+        return spark.createDataFrame([], SCHEMA), -1
     try:
         all_ = spark.read.parquet(register_dir)
     except Exception as e:

@@ -70,3 +70,16 @@ def report_dir(spark: SparkSession) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def path_exists(path: str) -> bool | None:
+    """Whether a folder or file exists (a metadata call on the driver), or
+    None when the path's filesystem cannot be opened from Python."""
+    try:
+        import pyarrow.fs as pafs
+        uri = "file://" + path[len("file:"):] if path.startswith("file:/") and \
+            not path.startswith("file://") else path
+        fs, p = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+        return fs.get_file_info(p).type != pafs.FileType.NotFound
+    except Exception:  # unknown scheme or missing filesystem support
+        return None

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecheck.session import path_exists
+
 
 def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch's changed rows
@@ -19,6 +21,8 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The change log, or an empty frame of ``schema`` before the first write."""
+    if path_exists(path) is False:
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.parquet(path)
     except Exception as e:  # nothing written yet

@@ -79,13 +79,15 @@ def test_decode_workbook_cells():
             '</row>'
             '<row r="4"><c r="A4"><v>9</v></c><c r="B4" t="inlineStr"><is><t xml:space="preserve"> DNP</t>'
             '</is></c><c r="C4" t="inlineStr"><is><t>NULL</t></is></c></row>'
-            '<row r="5"><c r="A5"><v>10</v></c><c r="B5" t="s"><v>3</v></c></row>')
+            '<row r="5"><c r="A5"><v>10</v></c><c r="B5" t="s"><v>3</v></c>'
+            '<c r="C5" t="d"><v>2024-02-03T04:05:06</v></c></row>')
     content = _workbook(rows, ["Row ID", "Name", "a_x000D_b", "NA"])
     pdf = decode_workbook("f.xlsx", content, SCHEMA)
     assert list(pdf["row_id"]) == [7, 8, 9, 10]
     assert list(pdf["name"]) == ["a\rb", None, " DNP", None]
     assert pdf["when"][0] == dt.datetime(2024, 1, 1, 12)
-    assert pdf["when"][1:].isna().all()
+    assert pdf["when"][1:3].isna().all()
+    assert pdf["when"][3] == dt.datetime(2024, 2, 3, 4, 5, 6)
     assert list(pdf["source_row"]) == [1, 2, 3, 4]
 
 

@@ -114,7 +114,8 @@ def merge_batch(payments: DataFrame, standing_dir: str, batch_id: int,
 
     The batch's kept groups are appended under ``batch=<id>``; the standing
     table folds all batches to the smallest row id per group, so running a
-    batch twice changes nothing.
+    batch twice changes nothing.  Pass only the batch's own files as
+    ``payments`` when they are stored apart, so a batch reads what it holds.
     """
     cond = F.lit(True)
     # Bounds are written as text so no time zone is applied to them.

@@ -58,34 +58,48 @@ class ValidationResult:
     def columns(self) -> list[str]:
         return list(self.source.columns)
 
+    def _memo(self, key: str, build) -> Column:
+        """Expressions are names and functions of the flags, so each is built
+        once per result and reused (fewer calls into the JVM)."""
+        cache = self.__dict__.setdefault("_columns", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     def flag(self, code: str) -> Column:
-        return F.col(_FLAG + str(self.codes.index(code)))
+        return self._memo("flag:" + code, lambda: F.col(_FLAG + str(self.codes.index(code))))
+
+    def _when(self, code: str) -> Column:
+        return self._memo("when:" + code, lambda: F.when(self.flag(code), F.lit(code)))
 
     def any_failure(self) -> Column:
-        if not self.codes:
-            return F.lit(False)
-        out = self.flag(self.codes[0])
-        for c in self.codes[1:]:
-            out = out | self.flag(c)
-        return out
+        def build():
+            if not self.codes:
+                return F.lit(False)
+            out = self.flag(self.codes[0])
+            for c in self.codes[1:]:
+                out = out | self.flag(c)
+            return out
+        return self._memo("any", build)
 
     def error_codes(self) -> Column:
         """Array of the row's failing codes in declared order, with nulls for passes."""
-        return F.array(*[F.when(self.flag(c), F.lit(c)) for c in self.codes]) \
-            if self.codes else F.array().cast("array<string>")
+        return self._memo("codes", lambda: F.array(*[self._when(c) for c in self.codes])
+                          if self.codes else F.array().cast("array<string>"))
 
     def first_error(self) -> Column:
         """The row's first failing code in declared order, or null."""
-        if not self.codes:
-            return F.lit(None).cast("string")
-        return F.coalesce(*[F.when(self.flag(c), F.lit(c)) for c in self.codes])
+        return self._memo("first", lambda: F.coalesce(*[self._when(c) for c in self.codes])
+                          if self.codes else F.lit(None).cast("string"))
 
     def error_count(self) -> Column:
         """How many distinct codes the row fails."""
-        if not self.codes:
-            return F.lit(0)
-        return sum((self.flag(c).cast("int") for c in self.codes[1:]),
-                   self.flag(self.codes[0]).cast("int"))
+        def build():
+            if not self.codes:
+                return F.lit(0)
+            return sum((self.flag(c).cast("int") for c in self.codes[1:]),
+                       self.flag(self.codes[0]).cast("int"))
+        return self._memo("count", build)
 
     # Row outputs ----------------------------------------------------------
     def failures(self, ordered: bool = False) -> DataFrame:

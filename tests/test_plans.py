@@ -49,3 +49,18 @@ def test_annotated_report_stays_in_code_generation(spark):
     p = plan(sport_events.checks(spark, data_dir()).annotated())
     generate = [line for line in p.splitlines() if "Generate" in line]
     assert generate and all("*(" in line for line in generate)
+
+
+def test_dedup_is_one_shuffle(spark):
+    p = plan(vendor_payments.vendor_payments_prepared(spark, data_dir()))
+    assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_pairing_broadcasts_only_a_capped_hot_key_list(spark):
+    from tablecheck.plans import players
+    p = plan(players.players_event_pairs(spark, data_dir()))
+    lines = p.splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line and "ReusedExchange" not in line:
+            below = "\n".join(lines[i + 1:i + 3])
+            assert "TakeOrderedAndProject" in below, below

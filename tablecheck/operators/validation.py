@@ -18,6 +18,7 @@ Rows are identified by the suite's ``row_id`` column, which must be unique.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,7 @@ FINDINGS_SCHEMA = StructType([
 ])
 
 _FLAG = "__flag_"
+_PLAIN = re.compile(r"^[A-Za-z0-9_]+$")
 
 
 @dataclass
@@ -69,6 +71,14 @@ class ValidationResult:
     def flag(self, code: str) -> Column:
         return self._memo("flag:" + code, lambda: F.col(_FLAG + str(self.codes.index(code))))
 
+    def _sql(self) -> bool:
+        """Whether the expressions below can be written as SQL text: one call
+        into the JVM each instead of one per code (codes must be plain)."""
+        return bool(self.codes) and all(_PLAIN.match(c) for c in self.codes)
+
+    def _whens(self) -> list[str]:
+        return [f"CASE WHEN `{_FLAG}{i}` THEN '{c}' END" for i, c in enumerate(self.codes)]
+
     def _when(self, code: str) -> Column:
         return self._memo("when:" + code, lambda: F.when(self.flag(code), F.lit(code)))
 
@@ -76,6 +86,8 @@ class ValidationResult:
         def build():
             if not self.codes:
                 return F.lit(False)
+            if self._sql():
+                return F.expr(" OR ".join(f"`{_FLAG}{i}`" for i in range(len(self.codes))))
             out = self.flag(self.codes[0])
             for c in self.codes[1:]:
                 out = out | self.flag(c)
@@ -84,19 +96,32 @@ class ValidationResult:
 
     def error_codes(self) -> Column:
         """Array of the row's failing codes in declared order, with nulls for passes."""
-        return self._memo("codes", lambda: F.array(*[self._when(c) for c in self.codes])
-                          if self.codes else F.array().cast("array<string>"))
+        def build():
+            if not self.codes:
+                return F.array().cast("array<string>")
+            if self._sql():
+                return F.expr("array(" + ", ".join(self._whens()) + ")")
+            return F.array(*[self._when(c) for c in self.codes])
+        return self._memo("codes", build)
 
     def first_error(self) -> Column:
         """The row's first failing code in declared order, or null."""
-        return self._memo("first", lambda: F.coalesce(*[self._when(c) for c in self.codes])
-                          if self.codes else F.lit(None).cast("string"))
+        def build():
+            if not self.codes:
+                return F.lit(None).cast("string")
+            if self._sql():
+                return F.expr("coalesce(" + ", ".join(self._whens()) + ")")
+            return F.coalesce(*[self._when(c) for c in self.codes])
+        return self._memo("first", build)
 
     def error_count(self) -> Column:
         """How many distinct codes the row fails."""
         def build():
             if not self.codes:
                 return F.lit(0)
+            if self._sql():
+                return F.expr(" + ".join(f"CAST(`{_FLAG}{i}` AS INT)"
+                                         for i in range(len(self.codes))))
             return sum((self.flag(c).cast("int") for c in self.codes[1:]),
                        self.flag(self.codes[0]).cast("int"))
         return self._memo("count", build)

@@ -369,3 +369,14 @@ def test_assessment_writes_findings_observed_in_the_same_pass(spark, scratch):
     assert sorted((r.error, r.failing_rows) for r in read_report(spark, scratch + "/f").collect()) \
         == [("company_code_has_nulls", 1), ("opening_balance_has_nulls", 1)]
     assert read_report(spark, scratch + "/r").count() == 3
+
+
+def test_codes_with_any_characters(spark):
+    from tablecheck.rules import Rule
+    df = spark.createDataFrame([(1, 5), (2, -1)], "row_id bigint, a bigint")
+    odd_code = "it's < 0"  # not a plain name: expressions are built column by column
+    res = validate(df, Suite("s", (Rule(odd_code, F.col("a") < 0, "forbid"),
+                                   Rule("big", F.col("a") > 1, "forbid"))))
+    assert sorted(tuple(r) for r in res.failures().collect()) == [(1, "big"), (2, odd_code)]
+    assert sorted(tuple(r) for r in res.annotated(first_only=True).collect()) == [
+        (1, 5, "big"), (2, -1, odd_code)]

@@ -348,3 +348,30 @@ SELECT kept AS row_id, group_rows, row_id AS dropped_row_id FROM (
   FROM payroll)
 WHERE row_id <> kept
 """
+
+
+def payroll_gross_drift_by_employee(spark: SparkSession, tables_dir: str,
+                                    tolerance: float = 0.005) -> DataFrame:
+    """Per employee (null employee ids form one group): lines, lines whose
+    gross differs from the component sum at all, lines differing by more than
+    ``tolerance`` (or with either side missing), and the largest absolute
+    difference, to tell rounding from real errors."""
+    df = with_calculated(load(spark, tables_dir, "payroll"))
+    g, c = fn.nan_to_null("gross_salary"), fn.nan_to_null("calculated_gross_salary")
+    diff = F.abs(g - c)
+    return df.groupBy("empl_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~F.coalesce(g == c, F.lit(False))).alias("mismatched_lines"),
+        F.count_if(~F.coalesce(diff <= F.lit(tolerance), F.lit(False))).alias("beyond_tolerance"),
+        F.max(diff).alias("max_abs_difference"))
+
+
+PAYROLL_GROSS_DRIFT_BY_EMPLOYEE_SQL = f"""
+SELECT empl_id, count(*) AS lines,
+  count(*) FILTER (WHERE NOT coalesce({_NN.format(c='gross_salary')} = ({_CALC}), false))
+    AS mismatched_lines,
+  count(*) FILTER (WHERE NOT coalesce(abs({_NN.format(c='gross_salary')} - ({_CALC})) <= 0.005, false))
+    AS beyond_tolerance,
+  max(abs({_NN.format(c='gross_salary')} - ({_CALC}))) AS max_abs_difference
+FROM payroll GROUP BY empl_id
+"""

@@ -257,3 +257,26 @@ SELECT payt, count(*) AS raw_rows,
        END AS term_days
 FROM vendor_payments GROUP BY payt
 """
+
+
+def vendor_payments_late_extractions(spark: SparkSession, tables_dir: str,
+                                     lag_days: int = 7) -> DataFrame:
+    """Per vendor: paid lines, lines extracted more than ``lag_days`` whole
+    days after payment, and the longest lag in whole days, to watch the
+    extraction pipeline.  Lines without a payment date are not counted."""
+    raw = load(spark, tables_dir, "vendor_payments").where(F.col("payment_date").isNotNull())
+    lag = fn.elapsed_days("payment_date", "loaded_at")
+    return raw.groupBy("name_1").agg(
+        F.count(F.lit(1)).alias("paid_lines"),
+        F.count_if(lag > F.lit(lag_days)).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"))
+
+
+VENDOR_PAYMENTS_LATE_EXTRACTIONS_SQL = """
+SELECT name_1, count(*) AS paid_lines,
+       count(*) FILTER (WHERE floor(date_diff('microsecond', payment_date, loaded_at) / 86400000000) > 7)
+         AS late_lines,
+       CAST(max(floor(date_diff('microsecond', payment_date, loaded_at) / 86400000000)) AS BIGINT)
+         AS max_lag_days
+FROM vendor_payments WHERE payment_date IS NOT NULL GROUP BY name_1
+"""

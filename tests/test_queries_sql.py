@@ -84,6 +84,9 @@ CASES = [
     (payroll.payroll_duplicate_lines, payroll.PAYROLL_DUPLICATE_LINES_SQL),
     (sport_events.sport_events_date_order, sport_events.SPORT_EVENTS_DATE_ORDER_SQL),
     (players.players_field_formats, players.PLAYERS_FIELD_FORMATS_SQL),
+    (vendor_payments.vendor_payments_late_extractions,
+     vendor_payments.VENDOR_PAYMENTS_LATE_EXTRACTIONS_SQL),
+    (payroll.payroll_gross_drift_by_employee, payroll.PAYROLL_GROSS_DRIFT_BY_EMPLOYEE_SQL),
     (trial_balance.trial_balance_account_type_variants,
      trial_balance.TRIAL_BALANCE_ACCOUNT_TYPE_VARIANTS_SQL),
 ]

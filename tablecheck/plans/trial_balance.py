@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tablecheck.functions import columns as fn
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, at_least, column_complete, equals, forbid_when, value
@@ -236,3 +237,33 @@ FROM trial_balance b
 WHERE b.account_type IS NOT NULL AND b.account_type NOT IN (SELECT t FROM v)
 GROUP BY ALL
 """
+
+
+def trial_balance_balance_roll(spark: SparkSession, tables_dir: str,
+                               tolerance: float = 0.005) -> DataFrame:
+    """Per line: the ending balance recomputed as opening + debits + credits
+    (credits are stored negative), the recorded ending balance, their
+    difference, and whether the line rolls forward within ``tolerance``
+    (false when any amount is missing or NaN)."""
+    df = load(spark, tables_dir, "trial_balance")
+    amounts = [F.col("starting_balance").cast("double"), fn.nan_to_null("debit_balance"),
+               fn.nan_to_null("credit_balance")]
+    computed = fn.row_total(amounts)
+    diff = fn.nan_to_null("ending_balance") - computed
+    return df.select("row_id", computed.alias("computed_ending_balance"), "ending_balance",
+                     diff.alias("difference"),
+                     F.coalesce(F.abs(diff) <= F.lit(tolerance), F.lit(False))
+                     .alias("rolls_forward"))
+
+
+TRIAL_BALANCE_BALANCE_ROLL_SQL = f"""
+SELECT row_id,
+  CAST(starting_balance AS DOUBLE) + {_NN.format(c='debit_balance')} + {_NN.format(c='credit_balance')}
+    AS computed_ending_balance,
+  ending_balance,
+  {_NN.format(c='ending_balance')} - (CAST(starting_balance AS DOUBLE) + {_NN.format(c='debit_balance')}
+    + {_NN.format(c='credit_balance')}) AS difference,
+  coalesce(abs({_NN.format(c='ending_balance')} - (CAST(starting_balance AS DOUBLE)
+    + {_NN.format(c='debit_balance')} + {_NN.format(c='credit_balance')})) <= 0.005, false) AS rolls_forward
+FROM trial_balance
+"""

@@ -87,6 +87,7 @@ CASES = [
     (vendor_payments.vendor_payments_late_extractions,
      vendor_payments.VENDOR_PAYMENTS_LATE_EXTRACTIONS_SQL),
     (payroll.payroll_gross_drift_by_employee, payroll.PAYROLL_GROSS_DRIFT_BY_EMPLOYEE_SQL),
+    (trial_balance.trial_balance_balance_roll, trial_balance.TRIAL_BALANCE_BALANCE_ROLL_SQL),
     (trial_balance.trial_balance_account_type_variants,
      trial_balance.TRIAL_BALANCE_ACCOUNT_TYPE_VARIANTS_SQL),
 ]

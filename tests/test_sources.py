@@ -60,7 +60,8 @@ def _workbook(rows_xml: str, shared: list[str]) -> bytes:
                    'relationships"><Relationship Id="rId1" Type="worksheet" '
                    'Target="worksheets/sheet1.xml"/></Relationships>')
         z.writestr("xl/sharedStrings.xml", f"<sst {ns}>" + "".join(
-            f"<si><t xml:space=\"preserve\">{s}</t></si>" for s in shared) + "</sst>")
+            s if s.startswith("<si>") else f"<si><t xml:space=\"preserve\">{s}</t></si>"
+            for s in shared) + "</sst>")
         z.writestr("xl/worksheets/sheet1.xml",
                    f"<worksheet {ns}><sheetData>{rows_xml}</sheetData></worksheet>")
     return buf.getvalue()
@@ -80,15 +81,18 @@ def test_decode_workbook_cells():
             '<row r="4"><c r="A4"><v>9</v></c><c r="B4" t="inlineStr"><is><t xml:space="preserve"> DNP</t>'
             '</is></c><c r="C4" t="inlineStr"><is><t>NULL</t></is></c></row>'
             '<row r="5"><c r="A5"><v>10</v></c><c r="B5" t="s"><v>3</v></c>'
-            '<c r="C5" t="d"><v>2024-02-03T04:05:06</v></c></row>')
-    content = _workbook(rows, ["Row ID", "Name", "a_x000D_b", "NA"])
+            '<c r="C5" t="d"><v>2024-02-03T04:05:06</v></c></row>'
+            '<row r="6"><c r="A6"><v>11</v></c><c r="B6" t="s"><v>4</v></c></row>')
+    rich = ("<si><r><t>Ri</t></r><r><t xml:space=\"preserve\">ch </t></r>"
+            "<rPh sb=\"0\" eb=\"1\"><t>hint</t></rPh></si>")
+    content = _workbook(rows, ["Row ID", "Name", "a_x000D_b", "NA", rich])
     pdf = decode_workbook("f.xlsx", content, SCHEMA)
-    assert list(pdf["row_id"]) == [7, 8, 9, 10]
-    assert list(pdf["name"]) == ["a\rb", None, " DNP", None]
+    assert list(pdf["row_id"]) == [7, 8, 9, 10, 11]
+    assert list(pdf["name"]) == ["a\rb", None, " DNP", None, "Rich "]
     assert pdf["when"][0] == dt.datetime(2024, 1, 1, 12)
     assert pdf["when"][1:3].isna().all()
     assert pdf["when"][3] == dt.datetime(2024, 2, 3, 4, 5, 6)
-    assert list(pdf["source_row"]) == [1, 2, 3, 4]
+    assert list(pdf["source_row"]) == [1, 2, 3, 4, 5]
 
 
 def test_read_workbooks_in_parallel(spark, scratch):

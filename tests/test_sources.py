@@ -105,3 +105,17 @@ def test_read_workbooks_in_parallel(spark, scratch):
     got = sorted((r.row_id, r.source_row) for r in df.collect())
     assert got == [(0, 1), (1, 1), (2, 1)]
     assert df.select("source_file").distinct().count() == 3
+
+
+def test_read_csv_export_with_raw_headers(spark, scratch):
+    from tablecheck.sources.tables import read_table
+    with open(f"{scratch}/export.csv", "w") as f:
+        f.write("EMPL_ID,Gross Salary,bank (bankName),Date of Birith\n"
+                "1,100.5,BANK,1990-01-02\n2,,,\n")
+    df = read_table(spark, f"{scratch}/export.csv", "csv",
+                    schema="a bigint, b double, c string, d string", normalise=False)
+    assert df.columns == ["a", "b", "c", "d"]
+    raw = read_table(spark, f"{scratch}/export.csv", "csv", normalise=True)
+    assert raw.columns == ["empl_id", "gross_salary", "bank_bankname", "date_of_birith"]
+    assert sorted(tuple(r) for r in raw.collect()) == [("1", "100.5", "BANK", "1990-01-02"),
+                                                      ("2", None, None, None)]

@@ -14,3 +14,11 @@ def test_one_failing_suite_leaves_the_others(spark, scratch):
            .collect()}
     assert got == {"sport_events", "trial_balance", "vendor_payments", "players",
                    "player_events"}
+
+
+def test_command_line_writes_a_job_result(spark, scratch):
+    from tablecheck.__main__ import main
+    out = scratch + "/out"
+    main([data_dir("sf0.001"), "--job", "payroll_accounts_per_employee", "--output", out])
+    got = spark.read.parquet(out)
+    assert got.columns == ["empl_id", "iban_count"] and got.count() > 0

@@ -1,13 +1,12 @@
-"""Connected components of a two-sided graph, as iterated DataFrame joins.
-
-Nodes on the left (e.g. employees) are linked to nodes on the right (e.g.
-bank accounts) by edges.  Every left node starts labelled with its own id;
-each round passes the smallest label across the edges both ways and then
-follows labels to their own labels (pointer jumping), which shortens long
-chains geometrically.  The loop ends when a round changes no label.  Each
-round's labels are checkpointed to the shared checkpoint folder, so the plan
-does not grow with the number of rounds and a lost executor recomputes at
-most one round.
+"""Connected components, as iterated DataFrame joins.
+
+Large-star and small-star steps alternate: each links the neighbours of a node
+to the smallest of them, first the larger ones, then the smaller ones, until
+every component is a star around its smallest node.  The number of rounds
+grows with the logarithm of the longest path, not with its length, and no
+round holds more links than the one before.  Links are checkpointed to the
+shared folder after each round, so the plan stays small and a lost executor
+repeats at most one round.
 """
 
 from __future__ import annotations
@@ -18,26 +17,42 @@ from pyspark.sql import functions as F
 from tablecheck.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """(left, cluster_id) for every left node that has an edge; cluster_id is
-    the smallest left id of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    labels = e.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        passed = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
-        parent = passed.select(F.col("l").alias("p"), F.col("label").alias("plabel"))
-        jumped = (passed.join(parent, passed["label"] == parent["p"], "left")
-                  .select("l", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "l")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+def _star(links: DataFrame) -> DataFrame:
+    """Links (u, v) replaced by links from each v to the smallest node around u."""
+    least = links.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
+    return links.join(least, "u")
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the edges; component is the
+    smallest node connected with it.  Edges may repeat, run either way or link
+    a node to itself; those with a null end are left out."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    given = given.distinct().checkpoint()
+    links, state = given.where("u <> v"), None
+    while True:
+        both = links.union(links.select("v", "u"))
+        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        down = large.where("u <> v").distinct()
+        small = _star(down)
+        links = (small.select("u", F.col("least").alias("v"))
+                 .union(small.select("v", "least")).where("u <> v").distinct().checkpoint())
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if new == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("l").alias(left), F.col("label").alias("cluster_id"))
+        state = new
+    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
+    return (nodes.join(links.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(left, cluster_id) for every left node of a two-sided graph, such as
+    employees linked by bank accounts; cluster_id is the smallest left id of
+    its component.  Each right node links its left nodes to the smallest."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    first = pairs.groupBy("r").agg(F.min("l").alias("first"))
+    return components(pairs.join(first, "r"), "l", "first").select(
+        F.col("node").alias(left), F.col("component").alias("cluster_id"))

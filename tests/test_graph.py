@@ -2,7 +2,7 @@
 
 import random
 
-from tablecheck.operators.graph import connected_components
+from tablecheck.operators.graph import components, connected_components
 
 
 def brute(edges):
@@ -34,3 +34,17 @@ def test_components_match_union_find(spark):
     got = {r.empl_id: r.cluster_id for r in
            connected_components(df, "empl_id", "iban").collect()}
     assert got == brute(edges)
+
+
+def test_long_chain_in_random_order_settles(spark):
+    ids = random.Random(5).sample(range(10_000), 500)
+    edges = [(x, f"A{i}") for i, x in enumerate(ids)] + [(x, f"A{i + 1}") for i, x in enumerate(ids)]
+    df = spark.createDataFrame(edges, "empl_id bigint, iban string")
+    got = connected_components(df, "empl_id", "iban").collect()
+    assert len(got) == 500 and {r.cluster_id for r in got} == {min(ids)}
+
+
+def test_loops_and_repeated_edges(spark):
+    df = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (2, 3), (4, None)], "a int, b int")
+    assert {tuple(r) for r in components(df, "a", "b").collect()} == {(1, 1), (2, 2), (3, 2)}
+    assert components(df.where("false"), "a", "b").count() == 0

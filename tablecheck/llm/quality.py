@@ -149,6 +149,12 @@ def judge(docs: DataFrame, rules: Sequence[QualityRule] = RULES,
             .withColumn("kept", F.col("rejected_by").isNull()))
 
 
+def keep_good(docs: DataFrame, rules: Sequence[QualityRule] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with all their columns."""
+    rows = docs.select(F.struct("*").alias("__row"), "text")
+    return judge(rows, rules).where("kept").select("__row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

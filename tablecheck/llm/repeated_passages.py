@@ -23,8 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablecheck.llm.tasks import list_column, require, ship_package, sliced, text_column
 from tablecheck.llm.word_hashes import Words, words_of
@@ -110,7 +111,7 @@ def _full_windows(length: int):
     return run
 
 
-def _removal(length: int, digest: bool):
+def _removal(length: int, form: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words, starts, text, hashes = _candidates(batch, length)
@@ -124,41 +125,33 @@ def _removal(length: int, digest: bool):
             np.add.at(cover, starts[repeat], 1)
             np.add.at(cover, starts[repeat] + length, -1)
             gone = np.cumsum(cover)[:-1] > 0
-            yield _kept(batch, words, gone, digest)
+            yield _kept(batch, words, gone, form)
     return run
 
 
-def _kept(batch: pa.RecordBatch, words: Words, gone: np.ndarray, digest: bool) -> pa.RecordBatch:
+def _kept(batch: pa.RecordBatch, words: Words, gone: np.ndarray, form: str) -> pa.RecordBatch:
+    """What stays of each text, as ``form`` asks: its words, their ``digest``,
+    or the whole ``text``, which is left as it is where nothing is removed."""
     counts = np.diff(words.bounds)
     total = np.concatenate([[0], np.cumsum(gone)])
     removed = total[words.bounds[1:]] - total[words.bounds[:-1]]
     raw = words.data.tobytes()
     kept = []
     for i, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
-        if not digest and not removed[i]:
-            kept.append(None)
+        if form != "digest" and not removed[i]:
+            kept.append(batch.column("text")[i].as_py() if form == "text" else None)
             continue
         stay = np.flatnonzero(~gone[a:b]) + a
         joined = b" ".join([raw[s:e] for s, e in zip(words.starts[stay].tolist(),
                                                      words.ends[stay].tolist())])
-        kept.append(hashlib.sha256(joined).hexdigest() if digest else joined.decode())
-    rest = [c for c in batch.schema.names if c not in ("id", "text", "unique_places", "first_hashes")]
+        kept.append(hashlib.sha256(joined).hexdigest() if form == "digest" else joined.decode())
     return pa.RecordBatch.from_arrays(
-        [*(batch.column(c) for c in rest), pa.array(counts, pa.int64()),
-         pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-        [*rest, "n_words", "n_removed", "kept"])
+        [batch.column("rest"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+         pa.array(kept, pa.string())], ["rest", "n_words", "n_removed", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 20, digest: bool = False) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept``, the words that stay joined by one space.
-
-    ``kept`` is null where nothing is removed, as the text then stays as it
-    is; with ``digest`` it is the SHA-256 of the kept words of every row
-    instead.  A null or empty text has no words.  Rows with equal ids are
-    judged alike: none of them is earlier than the other.  A null id comes
-    before all others.  Other columns are ignored.
-    """
+def _judged(docs: DataFrame, rest: list[Column], length: int, form: str) -> DataFrame:
+    """``rest`` as a struct, ``n_words``, ``n_removed`` and ``kept`` per row."""
     if length < 2:
         raise ValueError("length must be at least 2 words")
     require(docs, "doc_id", "text")
@@ -166,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, digest: bool = F
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
-                        "doc_id", text_column(docs).alias("text"))
+                        F.struct(*rest).alias("rest"), text_column(docs).alias("text"))
     unique = (texts.select("id", "text")
               .mapInArrow(_half_windows(length), "hash long, id long, place long")
               .groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"),
@@ -178,10 +171,34 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, digest: bool = F
              .mapInArrow(_full_windows(length), "hash long, id long")
              .groupBy("hash").agg(F.min("id").alias("id"))
              .groupBy("id").agg(F.collect_list("hash").alias("first_hashes")))
-    kind = dict(docs.dtypes)["doc_id"]
-    return (marked.join(first, "id", "left")
-            .mapInArrow(_removal(length, digest),
-                        f"doc_id {kind}, n_words long, n_removed long, kept string"))
+    schema = StructType([texts.schema["rest"], *(StructField(n, LongType()) for n in ("n_words", "n_removed")),
+                         StructField("kept", StringType())])
+    return marked.join(first, "id", "left").mapInArrow(_removal(length, form), schema)
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 20, digest: bool = False) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and
+    ``kept``, the words that stay joined by one space.
+
+    ``kept`` is null where nothing is removed, as the text then stays as it
+    is; with ``digest`` it is the SHA-256 of the kept words of every row
+    instead.  A null or empty text has no words.  Rows with equal ids are
+    judged alike: none of them is earlier than the other.  A null id comes
+    before all others.  Other columns are ignored.
+    """
+    found = _judged(docs, [F.col("doc_id")], length, "digest" if digest else "words")
+    return found.select("rest.doc_id", "n_words", "n_removed", "kept")
+
+
+def strip_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``, judged as in
+    ``remove_repeated_passages``.  Texts without any stay as they are, a text
+    that repeats others in full becomes empty, and no row is dropped."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    missing = F.col("text").isNull().alias("__missing")
+    found = _judged(docs, [missing, *others], length, "text")
+    return found.select(*[F.when(~F.col("rest.__missing"), F.col("kept")).alias(c) if c == "text"
+                          else F.col(f"rest.`{c}`") for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tablecheck.llm.repeated_passages import remove_repeated_passages
+from tablecheck.llm.repeated_passages import remove_repeated_passages, strip_repeated_passages
 
 
 def brute_force(rows, length):
@@ -53,3 +53,11 @@ def test_text_form_empty_table_and_other_columns(spark):
     assert remove_repeated_passages(docs.where("false"), 4).count() == 0
     with pytest.raises(ValueError, match="lacks"):
         remove_repeated_passages(docs.drop("text"))
+
+
+def test_stripped_texts_keep_rows_and_columns(spark):
+    rows = [("p", 1, "a b  c d", 9), ("q", 2, "x a b c d y", None), ("r", 3, None, 7), ("s", 4, "a b c d", 7)]
+    docs = spark.createDataFrame(rows, "id string, doc_id long, text string, kept int")
+    got = strip_repeated_passages(docs, 4)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect())) == [rows[0], ("q", 2, "x y", None), rows[2], ("s", 4, "", 7)]

@@ -10,8 +10,9 @@ full, and links of enough similarity join documents into groups.
 Documents with the same shingles count as one from the start.  In a band, the
 documents of a large group are not all compared with each other: each round
 compares every document with one other, and only with such as are not in its
-group yet.  When a round joins nothing any more, what is left between
-different groups of one band is compared in full, so that no link is lost.
+group yet.  After a few rounds, or when one joins nothing, the pairs that are
+left between different groups of a band are compared in full, without those
+that have too little in common with any other document, so no link is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ COUNTERS = 1 << 16
 RARITY = 0.5
 #: Weights are whole steps on a logarithmic scale.
 STEP, LEVELS = 0.2, 64
+#: Rounds that compare every document with one other before the rest of the
+#: pairs in a band are compared.
+ROUNDS = 3
 # Shingles draw their random numbers from so many sets per sample.
 _SETS = 1 << 11
 
@@ -210,41 +214,76 @@ def _linked(pairs: DataFrame, described: DataFrame, threshold: float) -> DataFra
             .where(F.col("similarity") >= threshold).select("a", "b")).checkpoint()
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content, found in zip(*(batch.column(c).to_pylist() for c in ("content", "shingles"))):
+            found = np.frombuffer(found, np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(found), content)), pa.array((found | np.uint64(255)).view(np.int64)),
+                 pa.array(_WEIGHTS[(found & np.uint64(255)).astype(np.int64)])], ["content", "shingle", "weight"])
+
+
+def _linkable(members: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
+    """The members that can have a link in their band at all.
+
+    What two documents share is at most what either shares with any other
+    member, so a document with too many shingles of its own has no link.
+    """
+    each = (described.join(members.select("content").distinct(), "content")
+            .mapInArrow(_spread, "content long, shingle long, weight double")).checkpoint()
+    known = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    sizes = (each.groupBy("content").agg(F.sum("weight").alias("size"))
+             .join(each.join(known, "shingle").groupBy("content").agg(F.sum("weight").alias("common")), "content"))
+    sized = members.join(sizes, "content")
+    least = sized.groupBy("key").agg(F.min("size").alias("least"))
+    most = F.col("common") / (F.col("size") + F.greatest("least", "common") - F.col("common"))
+    return (sized.join(least, "key").where(most >= threshold - 1e-6)
+            .select("key", "content", "rank", "size", "common"))
+
+
 def _groups(members: DataFrame, described: DataFrame, threshold: float) -> DataFrame | None:
     """(node, component) of linked contents, from the members of each band key."""
-    links, labels, number = None, None, 0
+    rank = members.groupBy("content").agg(F.count(F.lit(1)).alias("rank"))
+    members = (members.join(rank, "content")
+               .select("key", "content", "rank", F.lit(1.0).alias("size"), F.lit(1.0).alias("common")))
+    links = labels = None
+    number, more = 0, True
     while True:
         if labels is None:
             known = members.withColumn("group", F.col("content"))
         else:
             known = (members.join(labels.withColumnRenamed("node", "content"), "content", "left")
-                     .select("key", "content", F.coalesce("component", "content").alias("group")))
+                     .select(*members.columns, F.coalesce("component", "content").alias("group")))
         parts = known.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-        keys = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.count("n").alias("groups"),
+        keys = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.count("n").alias("groups"),
                                          F.sum(F.col("n") * F.col("n")).alias("squares"), F.max_by("group", "n").alias("main"))
                 .where("groups > 1"))
-        open_ = known.join(keys.select("key", "main"), "key").checkpoint()
-        rows = open_.count()
+        open_ = known.join(keys, "key").checkpoint()
+        rows, between = open_.agg(F.count(F.lit(1)), F.sum((F.col("all") - F.col("squares") / F.col("all")) / 2)).first()
         if not rows:
             return labels
-        between = keys.agg(F.sum((F.col("all") * F.col("all") - F.col("squares")) / 2)).first()[0]
-        last = number < 0 or between <= 4 * rows
+        last = not more or number == ROUNDS or between <= 2 * rows
         if last:  # every pair of different groups in a band, once
-            left = open_.where(F.col("group") != F.col("main")).select("key", F.col("content").alias("a"), F.col("group").alias("g"))
-            right = open_.select("key", F.col("content").alias("b"), F.col("group").alias("h"), "main")
-            pairs = left.join(right, "key").where("g <> h and (h = main or a < b)")
-        else:  # every member with one that a hash of this round picks
-            one = open_.groupBy("key").agg(F.min_by("content", F.xxhash64("content", F.lit(number))).alias("b"),
-                                           F.min_by("group", F.xxhash64("content", F.lit(number))).alias("h"))
-            pairs = open_.join(one, "key").where(F.col("group") != F.col("h")).withColumnRenamed("content", "a")
+            left = open_.where(F.col("group") != F.col("main")).select(
+                "key", F.col("content").alias("a"), F.col("group").alias("g"), F.col("size").alias("sa"), F.col("common").alias("ca"))
+            right = open_.select("key", "main", F.col("content").alias("b"), F.col("group").alias("h"), "size", "common")
+            shared = F.least("ca", "common")
+            pairs = (left.join(right, "key").where("g <> h and (h = main or a < b)")
+                     .where(shared >= (threshold - 1e-6) * (F.col("sa") + F.col("size") - shared)))
+        else:  # every member with one: first the one in most bands, then by hash
+            order = F.col("rank") if number == 0 else F.xxhash64("content", F.lit(number))
+            one = open_.groupBy("key").agg(F.max_by("content", order).alias("b"), F.max_by("group", order).alias("h"))
+            pairs = (open_.join(one, "key").where(F.col("group") != F.col("h"))
+                     .groupBy(F.col("content").alias("a")).agg(F.max_by("b", F.xxhash64("b", F.lit(number))).alias("b")))
         new = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), described, threshold)
-        found = new.limit(1).count()
-        if found:
+        more = new.limit(1).count() > 0
+        if more:
             links = new if links is None else links.union(new)
             labels = components(links, "a", "b").checkpoint()
         if last:
             return labels
-        number = number + 1 if found else -1
+        members = _linkable(open_.select("key", "content", "rank"), described, threshold).checkpoint()
+        number += 1
 
 
 def _components(docs: DataFrame, size: int, threshold: float, banding: Banding) -> DataFrame:

@@ -11,22 +11,23 @@ length of their shared chunks in proportion to the smaller text (containment).
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.tasks import require, ship_package, text_column
 from tablecheck.llm.word_hashes import mix
-from tablecheck.session import ensure_checkpoint_dir
 
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 #: Chunk sizes in bytes: none below the least, easy cuts from the even size on,
 #: and a cut after each stretch of the greatest size without any.
 LEAST, EVEN, GREATEST = 4, 12, 256
+#: Text bytes in one range of ids, about, and ranges at most.
+RANGE_BYTES, MOST_RANGES = 16 << 20, 1_000_000
 # The gear hash shifts by one bit a byte, so these bits depend on 16 bytes.
 _EASY, _HARD = np.uint32(0b111 << 12), np.uint32(0b11111 << 11)
 
@@ -134,42 +135,23 @@ def _compare(text: str, chunks: np.ndarray, following: str, next_chunks: np.ndar
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare every text with the one after it in the partition.  The last
-    one waits: it leaves as text, and so does the first, which the last of the
-    partition before needs."""
-    part = TaskContext.get().partitionId()
-    kind, held = None, None
-    first = None
+    """Compare every text with the one after it.  The last row of a range is a
+    copy of the first one of the next range."""
+    held, ended = None, False
     for batch in batches:
-        kind = batch.schema.field("doc_id").type
         rows = []
-        for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+        for i, t, copy in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "copy"))):
+            if ended:  # more copies, where rows are equal in full
+                break
+            ended = copy
             chunks = chunk_set(t.encode())
-            if held is None:
-                first = t
-            else:
-                rows.append((held[0], *_compare(held[1], held[2], t, chunks), None, None, None))
+            if held is not None:
+                rows.append((held[0], *_compare(held[1], held[2], t, chunks)))
             held = (i, t, chunks)
+        types = [batch.schema.field("doc_id").type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
         if rows:
-            yield _batch(rows, kind)
-    if held is not None:
-        yield _batch([(held[0], *[None] * 6, part, first, held[1])], kind)
-
-
-def _batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-    types = [kind, pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int32(),
-             *[pa.string()] * 2]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                      [str(i) for i in range(len(types))])
-
-
-def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kind = batch.schema.field("doc_id").type
-        rows = [(i, *_compare(t, chunk_set(t.encode()), n, chunk_set(n.encode())), None, None, None)
-                for i, t, n in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "last", "next")))]
-        if rows:
-            yield _batch(rows, kind).select(range(7))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                             [str(k) for k in range(len(types))])
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
@@ -182,27 +164,39 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.  Null texts are
     empty; rows with equal ids follow each other by text; null ids come last.
 
-    The texts are shuffled once, into ranges of ids.  Only the first and last
-    text of each range take part in a second, small step.
+    The texts are shuffled once, into ranges of ids.  The first text of each
+    range is copied to the end of the range before.
     """
     require(docs, "doc_id", "text")
-    spark = docs.sparkSession
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
-    kind = dict(docs.dtypes)["doc_id"]
-    rows = docs.select("doc_id", text_column(docs).alias("text"))
-    tie = F.xxhash64("text")  # splits a range of equal ids
-    order = [F.col("doc_id").desc_nulls_last(), tie]
-    found = (rows.repartitionByRange(*order).sortWithinPartitions(*order, "text")
-             .mapInArrow(_neighbours, f"doc_id {kind}, {_OUT}, part int, first string, last string")
-             ).checkpoint()
-    ends = found.where("part is not null")
-    parts = [r.part for r in ends.select("part").orderBy("part").collect()]
-    after = spark.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, after int")
-    joined = (ends.select("doc_id", "part", "last").join(after, "part")
-              .join(ends.select(F.col("part").alias("after"), F.col("first").alias("next")), "after")
-              .select("doc_id", "last", "next").mapInArrow(_join_parts, f"doc_id {kind}, {_OUT}"))
-    return found.where("part is null").drop("part", "first", "last").unionByName(joined)
+    ship_package(docs.sparkSession)
+    text = text_column(docs)
+    # In the order of these two numbers; the second splits a range of equal ids.
+    rows = docs.select("doc_id", text.alias("text"), F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("a"),
+                       F.xxhash64(text).alias("b"))
+    size, count = rows.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    ranges = max(1, min(-(-(size or 0) // RANGE_BYTES), MOST_RANGES))
+    sample = sorted(map(tuple, rows.select("a", "b").sample(min(1.0, 20 * ranges / max(count, 1)), seed=1).collect()))
+    cuts = sorted({sample[k * len(sample) // ranges] for k in range(1, ranges)}) if sample else []
+
+    @F.udf("int", useArrow=True)
+    def place(a: int, b: int) -> int:
+        return bisect_right(cuts, (a, b))
+
+    firsts = (rows.select("a", "b", place("a", "b").alias("range")).groupBy("range")
+              .agg(F.min(F.struct("a", "b")).alias("k")).orderBy("range").collect())  # one row per range
+    before = {(r.k.a, r.k.b): firsts[n - 1].range for n, r in enumerate(firsts)}
+
+    @F.udf("array<int>", useArrow=True)
+    def places(a: int, b: int) -> list[int]:
+        own = bisect_right(cuts, (a, b))
+        return [own, -1 - before[a, b]] if (a, b) in before else [own]
+
+    spread = rows.select("doc_id", "text", "a", "b", F.explode(places("a", "b")).alias("range"))
+    copy = F.col("range") < 0
+    placed = spread.select("doc_id", "text", "a", "b", copy.alias("copy"),
+                           F.when(copy, -1 - F.col("range")).otherwise(F.col("range")).alias("range"))
+    return (placed.repartitionById(len(cuts) + 1, F.col("range")).sortWithinPartitions("copy", "a", "b", "text")
+            .select("doc_id", "text", "copy").mapInArrow(_neighbours, f"doc_id {dict(docs.dtypes)['doc_id']}, {_OUT}"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -167,8 +167,8 @@ def _judged(docs: DataFrame, rest: list[Column], length: int, form: str) -> Data
               .where("n = 1")
               .groupBy("id").agg(F.collect_list("place").alias("unique_places"))).checkpoint()
     marked = texts.join(unique, "id", "left")
-    first = (marked.select("id", "text", "unique_places")
-             .mapInArrow(_full_windows(length), "hash long, id long")
+    # Both uses of ``marked`` read the same columns, so the texts are shuffled once.
+    first = (marked.mapInArrow(_full_windows(length), "hash long, id long")
              .groupBy("hash").agg(F.min("id").alias("id"))
              .groupBy("id").agg(F.collect_list("hash").alias("first_hashes")))
     schema = StructType([texts.schema["rest"], *(StructField(n, LongType()) for n in ("n_words", "n_removed")),

@@ -22,7 +22,8 @@ def test_chunks_cover_the_text_and_resist_shifts():
     assert fp.likeness(fp.chunk_set(b""), fp.chunk_set(b"x")) == 0
 
 
-def test_every_document_meets_the_next_one(spark):
+def test_every_document_meets_the_next_one(spark, monkeypatch):
+    monkeypatch.setattr(fp, "RANGE_BYTES", 1500)
     rnd = random.Random(5)
     rows = [(i, "".join(rnd.choices("aé b\n", k=rnd.randrange(200)))) for i in rnd.sample(range(999), 150)]
     rows += [(2000, None), (2001, ""), (None, "last one"), (-5, "x" * 3000)]

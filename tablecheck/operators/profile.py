@@ -6,6 +6,7 @@ scanned once and every task returns a single partial row.
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -56,19 +57,17 @@ def sentinel_variants(df: DataFrame, table: str, sentinel: str = fn.SENTINEL) ->
 
 def approx_distinct(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
     """Per column: exact rows and an estimate of distinct non-null values
-    (HyperLogLog++, relative standard deviation ``rsd``).
+    (HyperLogLog sketches, relative standard deviation about ``rsd``).
 
-    Cells are turned into (column, 64-bit hash of the value) pairs and
-    sketched per column, so every task keeps one small sketch per column
-    instead of one very wide row.
+    One aggregation with a sketch per column: every task ships one row, and an
+    empty table still has a row per column.
     """
-    cols = df.columns
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
-        for i, c in enumerate(cols)])).alias("cell")
-    per = (df.select(cells).groupBy("cell.i")
-           .agg(F.count(F.lit(1)).alias("row_count"),
-                F.approx_count_distinct("cell.h", rsd).alias("approx_distinct")))
-    names = F.array(*[F.lit(c) for c in cols])
-    return per.select(F.lit(table).alias("table_name"), names[F.col("i")].alias("column_name"),
-                      "row_count", "approx_distinct")
+    bits = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    hashed = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(f"`{c}`")) for c in df.columns]
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(h, bits)), F.lit(0)).alias(f"c{i}")
+        for i, h in enumerate(hashed)])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col("rows").alias("row_count"), F.col(f"c{i}").cast("bigint").alias("approx_distinct"))
+        for i, c in enumerate(df.columns)])).alias("c")).select("c.*")

@@ -268,27 +268,33 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
     missing, for rules and the contract alike.
     """
     findings, present = _schema_findings(df, suite.contract)
+    schema = df.schema
+    # Rules read text in a column declared otherwise as the declared type, where it can be.
+    declared = {f.name: f.dataType for f in (suite.contract or StructType()).fields
+                if f.name in present and isinstance(schema[f.name].dataType, StringType)
+                and not isinstance(f.dataType, StringType)}
     contract_rules = []
     for name in present:
         def is_missing(schema, name=name):
-            c = F.col(name)
-            t = schema[name].dataType
+            c = F.col(keep[name] if name in declared else name)
+            t = df.schema[name].dataType
             floating = isinstance(t, (FloatType, DoubleType))
             return (c.isNull() | F.isnan(c)) if floating else c.isNull()
         contract_rules.append(Rule(f"{name}_null", is_missing, "forbid"))
 
     # Rules read NaN as null; the report keeps the original values.
-    schema = df.schema
     types = {f.name: f.dataType for f in schema.fields}
     floats = [n for n, t in types.items()
               if nan_as_null and isinstance(t, (FloatType, DoubleType))]
-    keep = {c: f"__orig_{i}" for i, c in enumerate(floats)}
+    keep = {c: f"__orig_{i}" for i, c in enumerate([*floats, *declared])}
     view = df.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).cast(types[c].simpleString())
-                       .alias(c) if c in keep else F.col(c) for c in schema.names],
+                       .alias(c) if c in floats else F.col(c).try_cast(declared[c]).alias(c) if c in declared
+                       else F.col(c) for c in schema.names],
                      *[F.col(c).alias(a) for c, a in keep.items()])
 
     rules = list(suite.rules) + contract_rules
-    conds = [r.fails(schema) for r in rules]
+    seen = StructType([StructField(f.name, declared.get(f.name, f.dataType)) for f in schema.fields])
+    conds = [r.fails(seen) for r in rules]
 
     def build(good: list[int]) -> tuple[DataFrame, list, list, list[str]]:
         row_rules = [(rules[i], conds[i]) for i in good if rules[i].scope == "row"]
@@ -317,7 +323,7 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
                 good.append(i)
             except AnalysisException as e:
                 unresolved.append((r.code, f"rule {r.code} cannot be evaluated: "
-                                   + str(e).splitlines()[0]))
+                                   + next(filter(str.strip, str(e).splitlines()), repr(e)).strip()))
         flagged, row_rules, table_rules, codes = build(good)
     # Table rules are re-expressed over their precomputed flag columns.
     table_rules = [Rule(r.code, F.col(f"__table_{i}"), "forbid", "table", r.message)

@@ -12,7 +12,6 @@ The five suites and their datasets:
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -27,9 +26,8 @@ from tablecheck.plans import payroll, players, sport_events, trial_balance, vend
 from tablecheck.plans.common import combine_rows, load, report_path, with_dataset
 from tablecheck.rules import Rule, Suite
 from tablecheck.session import work_dir
-from tablecheck.sources.tables import read_report, write_report
+from tablecheck.sources.tables import write_report
 
-log = logging.getLogger(__name__)
 
 ASSESSMENTS: dict[str, Callable[..., DataFrame]] = {
     "sport_events": sport_events.sport_events_assessment,
@@ -66,14 +64,17 @@ def combined_summary(spark: SparkSession, tables_dir: str,
     """Run the five suites, write each suite's report and the combined summary
     (replacing the previous ones), and return failing rows per dataset and
     code.  The suites' jobs are submitted together from separate threads so
-    small suites share the cluster; a suite that cannot run is logged and left
-    out, and the others still report."""
+    small suites share the cluster.  When a suite cannot run, the others still
+    write their reports, the previous combined summary stays, and an error
+    names the suites that failed: a summary is complete or absent."""
+    failed: dict[str, Exception] = {}
+
     def run(item):
         name, job = item
         try:
             s = job(spark, tables_dir, report_dir)
-        except Exception as e:  # one suite's failure must not hide the others
-            log.error("suite %s could not run: %s", name, e)
+        except Exception as e:  # the other suites still write their reports
+            failed[name] = e
             return None
         return s if "dataset" in s.columns else with_dataset(s, name)
 
@@ -82,15 +83,18 @@ def combined_summary(spark: SparkSession, tables_dir: str,
             parts = list(pool.map(run, ASSESSMENTS.items()))
     else:
         parts = [run(item) for item in ASSESSMENTS.items()]
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        raise RuntimeError("no suite could run")
+    if failed:
+        reasons = "; ".join(f"{n}: {(str(e).strip() or repr(e)).splitlines()[0]}" for n, e in failed.items())
+        raise RuntimeError(f"suites that could not run: {reasons}") from next(iter(failed.values()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     path = report_path(spark, report_dir, "combined_summary")
-    write_report(out.select("dataset", "error", F.col("error_count").cast("bigint")), path)
-    return read_report(spark, path)
+    out = out.select("dataset", "error", F.col("error_count").cast("bigint"))
+    # A few rows per suite: the result does not depend on files that a later run replaces.
+    rows = spark.createDataFrame(out.collect(), "dataset string, error string, error_count bigint")
+    write_report(rows, path)
+    return rows
 
 
 def summary_labelled(spark: SparkSession, tables_dir: str,
@@ -178,15 +182,18 @@ def custom_rule_check(spark: SparkSession, tables_dir: str, table: str = "trial_
                       mode: str = "forbid", code: str = "asset_with_credit") -> DataFrame:
     """Failing rows of one user-written rule: a Boolean SQL expression over the
     table's columns, with mode 'require' (false or null fails) or 'forbid'
-    (true fails).  An expression that does not resolve is not run: the
-    result is empty and ``custom_rule_result`` reports why."""
-    return custom_rule_result(spark, tables_dir, table, predicate, mode, code).failures()
+    (true fails).  The expression sees NaN as it is.  One that does
+    not resolve raises ``ValueError`` with the reason."""
+    res = custom_rule_result(spark, tables_dir, table, predicate, mode, code)
+    if res.unresolved:
+        raise ValueError(res.unresolved[0][1])
+    return res.failures()
 
 
 def custom_rule_result(spark: SparkSession, tables_dir: str, table: str, predicate: str,
                        mode: str, code: str) -> ValidationResult:
     rule = Rule(code, lambda s: F.expr(predicate), mode)
-    return validate(load(spark, tables_dir, table), Suite(f"custom_{table}", (rule,)))
+    return validate(load(spark, tables_dir, table), Suite(f"custom_{table}", (rule,)), nan_as_null=False)
 
 
 # Expected-result SQL (DuckDB) for the jobs above.

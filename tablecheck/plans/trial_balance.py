@@ -11,6 +11,8 @@ reported once for the whole table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -79,8 +81,11 @@ def trial_balance_first_error(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def trial_balance_table_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Findings that belong to no row: missing values per column, contract breaches."""
-    return checks(spark, tables_dir).table_failures().select("error", "failing_rows")
+    """Findings that belong to no row: missing values per column, contract
+    breaches.  Rules that an absent column leaves without a result are not
+    findings of their own."""
+    res = replace(checks(spark, tables_dir), unresolved=[])
+    return res.table_failures().select("error", "failing_rows")
 
 
 def trial_balance_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,6 +73,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of one table as a stream source: a pattern that only this table
+    matches, since a stream takes a single file by pattern, not by name.  It
+    holds for a table stored as one file and for a folder of parts."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
 def path_exists(path: str) -> bool | None:
     """Whether a folder or file exists (a metadata call on the driver), or
     None when the path's filesystem cannot be opened from Python."""

@@ -11,7 +11,7 @@ per calendar day, and lines that arrive late still count in their day.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tablecheck.functions import columns as fn
 from tablecheck.operators.validation import validate
 from tablecheck.plans import vendor_payments as vp
 from tablecheck.plans.common import load
-from tablecheck.session import work_dir
+from tablecheck.session import stream_path, work_dir
 from tablecheck.streaming.changelog import append_changes, read_changes
 
 GROUPS_SCHEMA = StructType([f for f in vp.SCHEMA.fields if f.name in vp.GROUP_KEY]
@@ -68,8 +68,7 @@ def streaming_payment_checks(spark: SparkSession, tables_dir: str,
                              state_dir: str | None = None) -> DataFrame:
     """Stream the payments table through de-duplication and checks."""
     base = state_dir or work_dir(spark, "payment_stream")
-    start_payment_checks(spark, tables_dir, base, glob="vendor_payments.parquet") \
-        .awaitTermination()
+    start_payment_checks(spark, stream_path(tables_dir, "vendor_payments"), base).awaitTermination()
     return standing_first_errors(spark, base)
 
 
@@ -96,7 +95,8 @@ def failures_per_payment_day(spark: SparkSession, tables_dir: str,
                              state_dir: str | None = None) -> DataFrame:
     """Stream every payment line and count lines and failures per payment day."""
     base = state_dir or work_dir(spark, "payment_day_stream")
-    lines = _reader(spark, tables_dir, "vendor_payments.parquet", None).parquet(tables_dir)
+    source = stream_path(tables_dir, "vendor_payments")
+    lines = _reader(spark, source, "*.parquet", None).parquet(source)
     (day_counts(lines).writeStream.outputMode("update")
      .foreachBatch(append_changes(f"{base}/days"))
      .option("checkpointLocation", f"{base}/checkpoint")
@@ -127,10 +127,12 @@ def merge_batch(payments: DataFrame, standing_dir: str, batch_id: int,
      .write.mode("append").partitionBy("batch").parquet(standing_dir))
 
 
+BATCH_SCHEMA = StructType(list(GROUPS_SCHEMA.fields[:-1]) + [StructField("batch", LongType())])
+
+
 def completed_batches(spark: SparkSession, standing_dir: str) -> set[int]:
     """Batches already merged (for resuming after a stop)."""
-    schema = StructType(list(GROUPS_SCHEMA.fields[:-1]) + [StructField("batch", LongType())])
-    done = read_changes(spark, standing_dir, schema).select("batch").distinct()
+    done = read_changes(spark, standing_dir, BATCH_SCHEMA).select("batch").distinct()
     return {r.batch for r in done.collect()}
 
 
@@ -150,18 +152,27 @@ def run_batches(payments: DataFrame, standing_dir: str, cuts: list[datetime]) ->
 
 def standing_table(spark: SparkSession, standing_dir: str) -> DataFrame:
     """The one-error report over every batch merged so far."""
-    return first_errors_from_groups(spark.read.parquet(standing_dir))
+    return first_errors_from_groups(read_changes(spark, standing_dir, BATCH_SCHEMA))
 
 
 def incremental_payment_checks(spark: SparkSession, tables_dir: str,
                                standing_dir: str | None = None, batches: int = 4) -> DataFrame:
-    """Cut the payments into extraction batches at approximate quantiles of
-    ``loaded_at``, merge them in order and return the standing table."""
+    """Cut the payments extracted since the last run into batches at
+    approximate quantiles of ``loaded_at``, merge them in order and return the
+    standing table.  A batch is named after the extraction time it reaches, in
+    microseconds, so the next run continues there whatever its cuts are."""
     payments = load(spark, tables_dir, "vendor_payments", vp.SCHEMA)
-    qs = [i / batches for i in range(1, batches)]
-    cuts = payments.agg(F.percentile_approx("loaded_at", qs).alias("q")).first()["q"]
     base = standing_dir or work_dir(spark, "payment_batches")
-    run_batches(payments, base, sorted(set(cuts or [])))
+    epoch, tick = datetime(1970, 1, 1), timedelta(microseconds=1)
+    done = completed_batches(spark, base)
+    after = epoch + max(done) * tick if done else None
+    new = payments if after is None else payments.where(
+        F.col("loaded_at") > F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))
+    qs = [i / batches for i in range(1, batches)]
+    found = new.agg(F.percentile_approx("loaded_at", qs).alias("q"), F.max("loaded_at").alias("top")).first()
+    for until in sorted({*(found.q or []), found.top} - {None}):
+        merge_batch(payments, base, (until - epoch) // tick, after, until)
+        after = until
     return standing_table(spark, base)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablecheck.operators.validation import validate
 from tablecheck.plans import payroll
 from tablecheck.plans.common import load
-from tablecheck.session import work_dir
+from tablecheck.session import stream_path, work_dir
 
 
 def facts(lines: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def streaming_failure_counts(spark: SparkSession, tables_dir: str,
     """Stream the payroll table and return the counts per code."""
     base = state_dir or work_dir(spark, "payroll_stream")
     schema = load(spark, tables_dir, "payroll").schema
-    start(spark, tables_dir, base, glob="payroll.parquet", schema=schema).awaitTermination()
+    start(spark, stream_path(tables_dir, "payroll"), base, schema=schema).awaitTermination()
     return current_counts(spark, base)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecheck.operators.validation import validate
 from tablecheck.plans import sport_events
-from tablecheck.session import work_dir
+from tablecheck.session import stream_path, work_dir
 
 
 def start(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -34,8 +34,8 @@ def streaming_sport_event_checks(spark: SparkSession, tables_dir: str,
                                  state_dir: str | None = None) -> DataFrame:
     """Stream the sport-events table through the checks and return the sink's rows."""
     base = state_dir or work_dir(spark, "sport_event_stream")
-    q = start(spark, tables_dir, f"{base}/failures", f"{base}/checkpoint",
-              glob="sport_events.parquet")
+    q = start(spark, stream_path(tables_dir, "sport_events"), f"{base}/failures",
+              f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/failures")
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
@@ -13,6 +14,7 @@ from tablecheck.operators.validation import validate
 from tablecheck.plans import payroll, players, sport_events, trial_balance, vendor_payments
 from tablecheck.rules import (Suite, covers, matches, not_null, not_sentinel, payment_terms,
                               reconciles)
+from tests.helpers import data_dir
 
 
 def failing_ids(res, code):
@@ -380,3 +382,15 @@ def test_codes_with_any_characters(spark):
     assert sorted(tuple(r) for r in res.failures().collect()) == [(1, "big"), (2, odd_code)]
     assert sorted(tuple(r) for r in res.annotated(first_only=True).collect()) == [
         (1, 5, "big"), (2, -1, odd_code)]
+
+
+def test_text_in_a_contract_column_fails_the_verdict(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "trial_balance.parquet"))
+    text = F.when(F.col("row_id") % 2 == 0, F.concat(F.lit("C"), "company_code")).otherwise(F.col("company_code").cast("string"))
+    src.withColumn("company_code", text).write.parquet(f"{scratch}/a/trial_balance.parquet")
+    assert trial_balance.trial_balance_verdict(spark, f"{scratch}/a").first().passed is False
+    assert trial_balance.trial_balance_failures(spark, f"{scratch}/a").count() > 0
+    src.drop("account_type").write.parquet(f"{scratch}/b/trial_balance.parquet")
+    found = [r.error for r in trial_balance.trial_balance_table_failures(spark, f"{scratch}/b").collect()]
+    assert found.count("account_type_missing") == 1 and len(found) == len(set(found))
+    assert "asset_with_credit" not in found

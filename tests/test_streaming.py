@@ -116,3 +116,29 @@ def test_payment_day_counts_survive_restart(spark, scratch):
                                                           for c in ps.DAY_COLUMNS]))
     assert got == spark_rows(ps.day_counts(raw))
 
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    for t in ("sport_events", "vendor_payments", "payroll"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").repartition(3).write.parquet(f"{scratch}/{t}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(sstream.streaming_sport_event_checks(spark, scratch)) == \
+        rows(sport_events.sport_events_failures(spark, scratch))
+    assert rows(ps.streaming_payment_checks(spark, scratch)) == rows(vendor_payments.vendor_payments_first_error(spark, scratch))
+    assert rows(pstream.streaming_failure_counts(spark, scratch)) == \
+        rows(payroll.payroll_assessment(spark, scratch, scratch + "/reports"))
+    assert ps.failures_per_payment_day(spark, scratch).count() > 0
+
+
+def test_incremental_runs_keep_lines_extracted_later(spark, scratch):
+    pay = spark.read.parquet(f"{data_dir()}/vendor_payments.parquet")
+    middle = pay.selectExpr("percentile_approx(loaded_at, 0.5) m").first().m
+    pay.where(pay.loaded_at <= middle).write.parquet(f"{scratch}/a/vendor_payments.parquet")
+    pay.write.parquet(f"{scratch}/b/vendor_payments.parquet")
+    pay.where("false").write.parquet(f"{scratch}/c/vendor_payments.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    ps.incremental_payment_checks(spark, f"{scratch}/a", f"{scratch}/standing")
+    for batches in (3, 5):
+        got = ps.incremental_payment_checks(spark, f"{scratch}/b", f"{scratch}/standing", batches)
+        assert rows(got) == rows(vendor_payments.vendor_payments_first_error(spark, f"{scratch}/b"))
+    assert ps.incremental_payment_checks(spark, f"{scratch}/c").count() == 0

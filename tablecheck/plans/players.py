@@ -276,3 +276,26 @@ PLAYERS_FIELD_FORMATS_SQL = "SELECT row_id, " + ", ".join(
        f"regexp_full_match(regexp_replace({c}, {_W}, '', 'g'), "
        f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') END AS {c}_ok"
        for c in NUMBER_FIELDS]) + " FROM players"
+
+
+def sport_events_orphan_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event categories that no player refers to and player categories without
+    an event, with their rows: what stays unmatched between the two tables.
+    Null matches null; keys recorded as not provided are left out."""
+    sides = {"sport_events": "event_category_id", "players": "player_event_category_id"}
+    events, players = (drop_sentinel(load(spark, tables_dir, t).select(F.col(k).alias("category_id")), "category_id")
+                       .withColumn("side", F.lit(t)) for t, k in sides.items())
+    return (events.union(players).groupBy("category_id")
+            .agg(F.min("side").alias("side"), F.max("side").alias("other"), F.count(F.lit(1)).alias("row_count"))
+            .where("side = other").select("side", "category_id", "row_count"))
+
+
+SPORT_EVENTS_ORPHAN_CATEGORIES_SQL = """
+WITH e AS (SELECT event_category_id AS k FROM sport_events WHERE event_category_id IS DISTINCT FROM 'DNP'),
+     p AS (SELECT player_event_category_id AS k FROM players WHERE player_event_category_id IS DISTINCT FROM 'DNP')
+SELECT 'sport_events' AS side, k AS category_id, count(*) AS row_count FROM e
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.k IS NOT DISTINCT FROM e.k) GROUP BY k
+UNION ALL
+SELECT 'players', k, count(*) FROM p
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.k IS NOT DISTINCT FROM p.k) GROUP BY k
+"""

@@ -83,6 +83,7 @@ CASES = [
     (sport_events.sport_events_duplicate_entries, sport_events.SPORT_EVENTS_DUPLICATE_ENTRIES_SQL),
     (payroll.payroll_duplicate_lines, payroll.PAYROLL_DUPLICATE_LINES_SQL),
     (sport_events.sport_events_date_order, sport_events.SPORT_EVENTS_DATE_ORDER_SQL),
+    (players.sport_events_orphan_categories, players.SPORT_EVENTS_ORPHAN_CATEGORIES_SQL),
     (players.players_field_formats, players.PLAYERS_FIELD_FORMATS_SQL),
     (vendor_payments.vendor_payments_late_extractions,
      vendor_payments.VENDOR_PAYMENTS_LATE_EXTRACTIONS_SQL),

@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents.
 
 A document is the weighted set of its shingles (runs of consecutive words),
-weighted by how often they occur in it and, mildly, by how rare they are in the
-corpus.  Improved consistent weighted sampling draws samples so that two
+weighted by how often they occur in it (on a logarithmic scale, so that one
+phrase repeated hundreds of times does not outweigh the rest of a text) and,
+mildly, by how rare they are in the corpus.  Improved consistent weighted sampling draws samples so that two
 documents agree on each with a probability equal to their weighted Jaccard
 similarity.  Documents that agree on all samples of a band are compared in
 full, and links of enough similarity join documents into groups.
@@ -118,8 +119,9 @@ def rarity(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def weight_levels(shingles: Shingles, rare: np.ndarray) -> np.ndarray:
-    """The weight of each shingle, count times rarity, in logarithmic steps."""
-    weight = np.log(shingles.counts * (1 + RARITY * rare[_counter(shingles.hashes)]))
+    """The weight of each shingle, one plus the logarithm of its count, times
+    rarity, in logarithmic steps."""
+    weight = np.log((1 + np.log(shingles.counts)) * (1 + RARITY * rare[_counter(shingles.hashes)]))
     return np.minimum(np.rint(weight / STEP), LEVELS - 1).astype(np.int64)
 
 

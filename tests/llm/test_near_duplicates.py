@@ -59,6 +59,13 @@ def test_no_link_is_lost_in_a_chain(spark):
     assert {r.class_id for r in nd.group_near_duplicates(docs).collect()} == {0}
 
 
+def test_a_phrase_repeated_many_times_does_not_link_different_texts(spark):
+    rnd = random.Random(4)
+    rows = [(i, " ".join(f"w{rnd.randrange(10**6)}" for _ in range(60)) + " all rights" * 300) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in nd.group_near_duplicates(docs).collect()} == {(i, i) for i in range(20)}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(f"a{i}" for i in range(50))
     rows = [(3, text, "x"), (2, text, "y"), (2, text, "y"), (4, None, "z"), (4, None, "z"), (2, "other text", "q")]

@@ -272,11 +272,13 @@ def _groups(members: DataFrame, described: DataFrame, threshold: float) -> DataF
             shared = F.least("ca", "common")
             pairs = (left.join(right, "key").where("g <> h and (h = main or a < b)")
                      .where(shared >= (threshold - 1e-6) * (F.col("sa") + F.col("size") - shared)))
-        else:  # every member with one: first the one in most bands, then by hash
-            order = F.col("rank") if number == 0 else F.xxhash64("content", F.lit(number))
-            one = open_.groupBy("key").agg(F.max_by("content", order).alias("b"), F.max_by("group", order).alias("h"))
-            pairs = (open_.join(one, "key").where(F.col("group") != F.col("h"))
-                     .groupBy(F.col("content").alias("a")).agg(F.max_by("b", F.xxhash64("b", F.lit(number))).alias("b")))
+        else:  # every member with one: that in most bands, that with the least of its own, then any
+            order = F.struct([F.col("rank"), F.col("common") / F.col("size")][number] if number < 2
+                             else F.xxhash64("content", F.lit(number)), "content")
+            one = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "content", "group")).alias("one"))
+            pairs = (open_.join(one, "key").where(F.col("group") != F.col("one.group"))
+                     .groupBy(F.col("content").alias("a")).agg(F.max("one").alias("one"))
+                     .select("a", F.col("one.content").alias("b")))
         new = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), described, threshold)
         more = new.limit(1).count() > 0
         if more:

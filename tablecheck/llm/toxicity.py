@@ -4,9 +4,10 @@ Terms that mark toxic documents are learned from a bounded sample of labelled
 documents: whole words, and word beginnings for languages that inflect.  The
 terms form a trie.  Each word of a text runs through the Levenshtein automaton
 of the trie's paths, which finds misspelled terms too.  A hit weighs as much as
-its term was reliable in the sample, less for a misspelling, and less inside
-quotation marks.  The score is that of the worst stretch of text, so that long
-documents do not add up stray hits.
+its term was reliable in the sample, a misspelling also by how often words that
+resemble the term were abuse there, and less inside quotation marks.  The score
+is that of the worst stretch of text, so that long documents do not add up stray
+hits.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from tablecheck.llm.tasks import require, ship_package, sliced, text_column
 CONTEXT = 50
 #: A quotation mark must stand this near, on both sides, for a hit to be quoted.
 QUOTED = 12
-MISSPELLED, IN_QUOTES = 0.5, 0.25
+#: Share of a term's weight that a misspelling has when no sample tells it.
+MISSPELLED = 0.5
+IN_QUOTES = 0.25
 #: Score from which a document counts as toxic.
 LIMIT = 0.7
 #: Terms that a lexicon holds at most, the strongest ones first.
@@ -73,56 +76,70 @@ def look_up(trie: Node, word: str) -> float:
     return max(best, node.word)
 
 
-def look_up_misspelled(trie: Node, word: str) -> float:
-    """Weight of the best whole term at one edit from the word.
+def misspelled_terms(trie: Node, word: str) -> Iterator[str]:
+    """The whole terms at one edit from the word, and the beginnings (marked
+    ``*``) at one edit from some beginning of it.
 
     The automaton's state is the row of edit distances between the path so far
     and each beginning of the word; a path ends where all exceed one edit.
     """
-    best, waiting = 0.0, [(trie, range(len(word) + 1))]
+    waiting = [(trie, "", range(len(word) + 1))]
     while waiting:
-        node, row = waiting.pop()
+        node, path, row = waiting.pop()
         for c, child in node.after.items():
             new = [row[0] + 1]
             for i, d in enumerate(word):
                 new.append(min(row[i] + (c != d), row[i + 1] + 1, new[i] + 1))
-            if min(new) <= 1:
-                if new[-1] == 1:
-                    best = max(best, child.word)
-                waiting.append((child, new))
-    return best
+            if (least := min(new)) <= 1:
+                if child.word and new[-1] == 1:
+                    yield path + c
+                if child.beginning and least == 1:
+                    yield path + c + "*"
+                waiting.append((child, path + c, new))
 
 
 class Matcher:
-    """Weights of words by a lexicon.  Whole terms of five letters or more also
-    match with one edit, unless the word is known to be ``harmless``."""
+    """Weights of words by a lexicon.  Terms of five letters or more also match
+    with one edit, unless the word is known to be ``harmless``; ``misspelled``
+    has the share of a term's weight that counts then."""
 
-    def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset()):
+    def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset(),
+                 misspelled: dict[str, float] | None = None):
         self.trie, self.harmless = build_trie(terms), harmless
-        whole = {t: w for t, w in terms.items() if len(t) >= 5 and not t.endswith("*")}
-        self.long = build_trie(whole)
+        shares = misspelled or {}
+        self.long = {t: w * shares.get(t, MISSPELLED) for t, w in terms.items() if len(t.removesuffix("*")) >= 5}
+        self.long_trie = build_trie(self.long)
         # One edit leaves the first or the second half of a term as it is.
+        whole = [t for t in self.long if not t.endswith("*")]
         self.heads = {(len(t), t[:len(t) // 2]) for t in whole}
         self.tails = {(len(t), t[len(t) // 2:]) for t in whole}
+        starts = [t[:-1] for t in self.long if t.endswith("*")]
+        self.start_heads = tuple({t[:len(t) // 2] for t in starts})
+        self.start_tails = {(len(t) // 2 + k, t[len(t) // 2:]) for t in starts for k in (-1, 0, 1)}
+        self.tail_places = {(at, len(t)) for at, t in self.start_tails}
 
     def __call__(self, word: str) -> float:
         if exact := look_up(self.trie, word):
             return exact
-        return 0.0 if word in self.harmless else self.misspelled(word)
+        return 0.0 if word in self.harmless else max(map(self.long.__getitem__, self.resembled(word)), default=0.0)
 
-    def misspelled(self, word: str) -> float:
-        for n in range(max(5, len(word) - 1), len(word) + 2):
-            if (n, word[:n // 2]) in self.heads or (n, word[n // 2 - n:]) in self.tails:
-                return MISSPELLED * look_up_misspelled(self.long, word)
-        return 0.0
+    def resembled(self, word: str) -> list[str]:
+        """The terms that the word may be a misspelling of."""
+        if (any((n, word[:n // 2]) in self.heads or (n, word[n // 2 - n:]) in self.tails
+                for n in range(max(5, len(word) - 1), len(word) + 2))
+                or word.startswith(self.start_heads)
+                or any((at, word[at:at + n]) in self.start_tails for at, n in self.tail_places)):
+            return list(misspelled_terms(self.long_trie, word))
+        return []
 
 
 class Scorer:
     """Scores texts with a lexicon; ``harmless`` words are never taken for
-    misspelled terms."""
+    misspelled terms, and ``misspelled`` has the shares of weight of those."""
 
-    def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset()):
-        self.terms, self.weights = terms, Known(Matcher(terms, harmless))
+    def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset(),
+                 misspelled: dict[str, float] | None = None):
+        self.terms, self.weights = terms, Known(Matcher(terms, harmless, misspelled))
 
     def score(self, text: str) -> float:
         """0 to 1: the chance that some stretch of the text is abusive."""
@@ -230,10 +247,31 @@ def _uses(candidates: frozenset[str]):
     return run
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000,
-                  clean: int = 2_000) -> tuple[dict[str, float], frozenset[str]]:
-    """The lexicon and the words that only look like misspelled terms, from at
-    most ``toxic`` and ``clean`` labelled documents, taken by a hash of the id.
+def weigh_misspellings(terms: dict[str, float], alike: list[tuple[str, list[str], int, int]],
+                       ) -> tuple[frozenset[str], dict[str, float]]:
+    """The harmless words, and the share of each term's weight that a
+    misspelling of it has, from (word, terms it resembles, toxic documents,
+    clean documents).
+
+    Words of clean documents are harmless, so only a word new to them can count
+    as a misspelling.  One that a single clean document has would be new if
+    that document were not in the sample: it shows how often chance resembles
+    the term.
+    """
+    uses = {t: [0, 0] for t in terms}
+    for _, resembled, toxic, clean in alike:
+        for t in resembled:
+            uses[t][0] += toxic if clean == 0 else 0
+            uses[t][1] += clean == 1
+    return (frozenset(word for word, _, _, clean in alike if clean),
+            {t: (toxic + 0.5) / (toxic + clean + 0.55) for t, (toxic, clean) in uses.items()})
+
+
+def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean: int = 2_000,
+                  ) -> tuple[dict[str, float], frozenset[str], dict[str, float]]:
+    """The lexicon, the words that only look like misspelled terms and the
+    shares of weight of misspellings, from at most ``toxic`` and ``clean``
+    labelled documents, taken by a hash of the id.
     Labels that are null or contradict each other are left out."""
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
@@ -243,7 +281,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000,
               .where(F.col("place") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean))
               .select("doc_id", "toxic")).toPandas()
     if not chosen.toxic.any():
-        return {}, frozenset()
+        return {}, frozenset(), {}
     sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
     texts = (docs.select("doc_id", text_column(docs).alias("text"))
              .join(F.broadcast(sample), "doc_id").select("text", "toxic")).persist()  # at most toxic + clean
@@ -260,19 +298,22 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000,
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
         for b in batches:
-            found = [t for t in b.column("term").to_pylist() if matcher.misspelled(t)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["term"])
-
-    harmless = counted.where(F.col("clean") > 0).select("term").mapInArrow(alike, "term string")
-    found = frozenset(r.term for r in harmless.collect())
+            found = [[] if look_up(matcher.trie, t) else matcher.resembled(t) for t in b.column("term").to_pylist()]
+            b = pa.RecordBatch.from_arrays([b.column("term"), pa.array(found, pa.list_(pa.string())),
+                                            b.column("toxic"), b.column("clean")],
+                                           ["term", "resembled", "toxic", "clean"])
+            yield b.filter(pa.array(map(bool, found), pa.bool_()))
+
+    words = counted.where(~F.col("term").endswith("*")).select("term", "toxic", "clean")
+    found = words.mapInArrow(alike, "term string, resembled array<string>, toxic long, clean long").collect()
     counted.unpersist()
     texts.unpersist()
-    return terms, found
+    return terms, *weigh_misspellings(terms, [tuple(r) for r in found])
 
 
-def _score(terms: dict[str, float], harmless: frozenset[str]):
+def _score(terms: dict[str, float], harmless: frozenset[str], misspelled: dict[str, float]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(terms, harmless)
+        scorer = Scorer(terms, harmless, misspelled)
         for batch in sliced(batches, "__text"):
             scores = [scorer.score(t) for t in batch.column("__text").to_pylist()]
             rest = [c for c in batch.schema.names if c != "__text"]
@@ -294,10 +335,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, score:
     require(labels, "doc_id", "toxic")
     ship_package(docs.sparkSession)
     known = labels.where(~F.coalesce(held_out, F.lit(True)))
-    terms, harmless = learn_lexicon(docs, known)
+    lexicon = learn_lexicon(docs, known)
     rows = docs.drop(score).withColumn("__text", text_column(docs))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "__text")
-    return (rows.mapInArrow(_score(terms, harmless), f"{fields}, __score double")
+    return (rows.mapInArrow(_score(*lexicon), f"{fields}, __score double")
             .withColumnRenamed("__score", score))
 
 

@@ -31,6 +31,47 @@ def test_automaton_equals_brute_force():
         assert matcher(word) == (exact or 0.95 * tx.MISSPELLED * near), word
 
 
+def test_misspelled_beginnings_equal_brute_force():
+    terms = {"krelmon*": 0.9, "gloober": 0.95, "blorf*": 0.8}
+    rnd, matcher = random.Random(3), tx.Matcher(terms, frozenset({"krelmix"}), {"krelmon*": 0.9})
+    assert matcher("krelmix") == 0
+    for _ in range(3000):
+        word = list(rnd.choice(["krelmonabe", "krelmon", "blorfing", "gloober", "table"]))
+        for _ in range(rnd.randrange(3)):
+            at = rnd.randrange(len(word) + 1)
+            word[at:at + rnd.randrange(2)] = rnd.choice(["", "x", "o"])
+        word = "".join(word)
+        starts = [word[:n] for n in range(len(word) + 1)]
+        near = [0.9 * 0.9 * any(distance("krelmon", x) == 1 for x in starts),
+                0.8 * tx.MISSPELLED * any(distance("blorf", x) == 1 for x in starts),
+                0.95 * tx.MISSPELLED * (distance("gloober", word) == 1)]
+        exact = max(0.9 * word.startswith("krelmon"), 0.8 * word.startswith("blorf"), 0.95 * (word == "gloober"))
+        assert matcher(word) == (exact or max(near)), word
+
+
+def test_misspellings_weigh_less_where_chance_resembles_the_term():
+    alike = [("glober", ["gloober"], 9, 40), ("krelmin", ["krelmon*"], 0, 1), ("krelmun", ["krelmon*"], 2, 1)]
+    harmless, shares = tx.weigh_misspellings({"gloober": 0.95, "krelmon*": 0.9}, alike)
+    assert harmless == {"glober", "krelmin", "krelmun"}
+    assert shares["krelmon*"] < 0.25 and 0.95 * shares["gloober"] > tx.LIMIT
+
+
+def test_one_misspelled_term_is_enough(spark):
+    rnd = random.Random(9)
+    rows, labels = [], []
+    for i in range(900):
+        words = ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(30)]
+        if i % 9 == 0:
+            words[3:3] = rnd.choice([["gloober"], ["krelmon" + "".join(rnd.choices("abcdef", k=3)) for _ in range(3)]])
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 9 == 0)))
+    rows += [(1000, "plain gloobxr words"), (1001, "plain krxlmonfad words"), (1002, "plain words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = tx.score_toxicity(docs, known, F.lit(False)).where("doc_id >= 1000").collect()
+    assert {r.doc_id: r.score >= tx.LIMIT for r in got} == {1000: True, 1001: True, 1002: False}
+
+
 def test_context_separates_quotation_from_abuse():
     score = tx.Scorer(TERMS, frozenset({"glober"})).score
     filler = "plain words " * 60

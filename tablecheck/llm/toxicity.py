@@ -35,8 +35,6 @@ MISSPELLED = 0.5
 IN_QUOTES = 0.25
 #: Score from which a document counts as toxic.
 LIMIT = 0.7
-#: Terms that a lexicon holds at most, the strongest ones first.
-MOST_TERMS = 5_000
 
 _WORD = re.compile(r"\w(?:[\w*@$!]*\w)?")
 _MARK = re.compile(r"[\"“”„«»]")
@@ -222,7 +220,7 @@ def choose_terms(counted: list[tuple[str, int, int]], share: float, tried: int)
         plain = term.removesuffix("*")
         beginnings = [plain[:n] for n in range(1, len(plain) + 1)]
         weight = reliable(toxic - covered[plain], clean)
-        if weight and not any(x + "*" in terms for x in beginnings) and len(terms) < MOST_TERMS:
+        if weight and not any(x + "*" in terms for x in beginnings):
             terms[term] = weight
             for x in beginnings:
                 covered[x] += toxic
@@ -272,7 +270,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean:
     """The lexicon, the words that only look like misspelled terms and the
     shares of weight of misspellings, from at most ``toxic`` and ``clean``
     labelled documents, taken by a hash of the id.
-    Labels that are null or contradict each other are left out."""
+    Labels that are null or contradict each other are left out, and equal texts
+    with the same label count once."""
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
               .groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"),
@@ -284,16 +283,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean:
         return {}, frozenset(), {}
     sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
     texts = (docs.select("doc_id", text_column(docs).alias("text"))
-             .join(F.broadcast(sample), "doc_id").select("text", "toxic")).persist()  # at most toxic + clean
+             .join(F.broadcast(sample), "doc_id").select("text", "toxic")
+             .distinct()).persist()  # at most toxic + clean
     counted = (texts.mapInArrow(_beginnings, "term string, toxic long, clean long")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                ).persist()
     tried = counted.count()
-    strong = (counted.where("toxic >= 3 and toxic >= 9 * clean").orderBy(F.desc("toxic"), "term")
-              .limit(MOST_TERMS).collect())
+    strong = counted.where("toxic >= 3 and toxic >= 9 * clean").select("term").collect()
     used = (texts.mapInArrow(_uses(frozenset(r.term for r in strong)), "term string, around string, toxic int")
             .distinct().groupBy("term").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))))
-    terms = choose_terms([tuple(r) for r in used.collect()], float(chosen.toxic.mean()), tried)
+    share = texts.agg(F.avg("toxic")).first()[0]
+    terms = choose_terms([tuple(r) for r in used.collect()], share, tried)
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)

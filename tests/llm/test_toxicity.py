@@ -72,6 +72,20 @@ def test_one_misspelled_term_is_enough(spark):
     assert {r.doc_id: r.score >= tx.LIMIT for r in got} == {1000: True, 1001: True, 1002: False}
 
 
+def test_copies_do_not_crowd_out_terms(spark):
+    rnd = random.Random(10)
+
+    def text(n):
+        return " ".join("".join(rnd.choices("abcdefgh", k=9)) for _ in range(n))
+
+    copied = text(2000)
+    texts = [copied] * 60 + [f"{text(8)} gloober {text(8)}" for _ in range(20)] + [text(16) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 80)) for i in range(len(texts))], "doc_id long, toxic int")
+    score = tx.Scorer(*tx.learn_lexicon(docs, labels)).score
+    assert score("plain gloober words") > tx.LIMIT and score(copied) == 0
+
+
 def test_context_separates_quotation_from_abuse():
     score = tx.Scorer(TERMS, frozenset({"glober"})).score
     filler = "plain words " * 60

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.bpe import Known
@@ -265,6 +265,18 @@ def weigh_misspellings(terms: dict[str, float], alike: list[tuple[str, list[str]
             {t: (toxic + 0.5) / (toxic + clean + 0.55) for t, (toxic, clean) in uses.items()})
 
 
+def choose_labelled(labels: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """At most ``toxic`` and ``clean`` documents with that label, the first by a
+    hash of the id.  Every task reduces its rows to so many before they meet."""
+    known = (labels.where("doc_id is not null and toxic in (0, 1)")
+             .groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"),
+                                    F.max("toxic").cast("int").alias("most"))
+             .where("toxic = most").select("doc_id", "toxic"))
+    first = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+             for label, n in ((1, toxic), (0, clean))]
+    return first[0].unionAll(first[1])
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean: int = 2_000,
                   ) -> tuple[dict[str, float], frozenset[str], dict[str, float]]:
     """The lexicon, the words that only look like misspelled terms and the
@@ -272,13 +284,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean:
     labelled documents, taken by a hash of the id.
     Labels that are null or contradict each other are left out, and equal texts
     with the same label count once."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where("doc_id is not null and toxic in (0, 1)")
-              .groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"),
-                                     F.max("toxic").cast("int").alias("most"))
-              .where("toxic = most").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean))
-              .select("doc_id", "toxic")).toPandas()
+    chosen = choose_labelled(labels, toxic, clean).toPandas()
     if not chosen.toxic.any():
         return {}, frozenset(), {}
     sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")

@@ -86,6 +86,19 @@ def test_copies_do_not_crowd_out_terms(spark):
     assert score("plain gloober words") > tx.LIMIT and score(copied) == 0
 
 
+def test_labelled_sample_is_cut_in_every_task(spark):
+    rows = [(i, int(i % 4 == 0)) for i in range(400)] + [(0, 0), (None, 1), (7, None), (8, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    chosen = tx.choose_labelled(labels, 10, 20)
+    order = {r.doc_id: (r.h, r.doc_id) for r in spark.range(400).select(
+        F.col("id").alias("doc_id"), F.xxhash64("id").alias("h")).collect()}
+    want = {(i, 1) for i in sorted(range(4, 400, 4), key=order.get)[:10]}
+    want |= {(i, 0) for i in sorted((i for i in range(400) if i % 4), key=order.get)[:20]}
+    assert sorted(map(tuple, chosen.collect())) == sorted(want)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_context_separates_quotation_from_abuse():
     score = tx.Scorer(TERMS, frozenset({"glober"})).score
     filler = "plain words " * 60

@@ -6,7 +6,8 @@ every component is a star around its smallest node.  The number of rounds
 grows with the logarithm of the longest path, not with its length, and no
 round holds more links than the one before.  Links are checkpointed to the
 shared folder after each round, so the plan stays small and a lost executor
-repeats at most one round.
+repeats at most one round.  A small graph is handled by few tasks, as most of the
+cost of a round with little data is one file per task and shuffle.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from pyspark.sql import functions as F
 from tablecheck.session import ensure_checkpoint_dir
 
 
-def _star(links: DataFrame) -> DataFrame:
+#: Links that a task handles at least, before the graph is spread over more.
+LINKS_PER_TASK = 10_000
+
+
+def _star(links: DataFrame, tasks: int) -> DataFrame:
     """Links (u, v) replaced by links from each v to the smallest node around u."""
     least = links.groupBy("u").agg(F.least("u", F.min("v")).alias("least"))
-    return links.join(least, "u")
+    return links.join(least, "u").coalesce(tasks)
 
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -30,14 +35,16 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
     given = given.distinct().checkpoint()
+    tasks = 1 + given.count() // LINKS_PER_TASK
+    given = given.coalesce(tasks)
     links, state = given.where("u <> v"), None
     while True:
-        both = links.union(links.select("v", "u"))
-        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        down = large.where("u <> v").distinct()
-        small = _star(down)
-        links = (small.select("u", F.col("least").alias("v"))
-                 .union(small.select("v", "least")).where("u <> v").distinct().checkpoint())
+        both = links.union(links.select("v", "u")).coalesce(tasks)
+        large = _star(both, tasks).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        down = large.where("u <> v").distinct().coalesce(tasks)
+        small = _star(down, tasks)
+        links = (small.select("u", F.col("least").alias("v")).union(small.select("v", "least"))
+                 .where("u <> v").coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if new == state:
             break

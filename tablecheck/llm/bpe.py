@@ -18,17 +18,17 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecheck.llm.tasks import require, ship_package, sliced, text_column
+from tablecheck.llm.tasks import held, require, ship_package, sliced, text_column
 
-#: Entries of each store of known words or pieces; a full one starts afresh.
-KNOWN = 1_000_000
+#: Bytes of each store of known words or pieces; a full one starts afresh.
+KNOWN = 1 << 27
 
 #: How byte-level tokenizers split text into pieces.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,16 +38,21 @@ _WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 
 class Known(dict):
-    """Results of a function of a short text, kept up to a number of entries."""
+    """Results of a function of a short text, kept up to a number of bytes."""
 
     def __init__(self, compute: Callable[[str], bytes], size: int = KNOWN):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.size, self.used = compute, size, 0
 
     def __missing__(self, key: str) -> bytes:
         value = self.compute(key)
-        if len(self) >= self.size:
+        needed = getsizeof(key) + getsizeof(value) + 100  # and its place in the table
+        if needed > self.size // 1000:
+            return value
+        if self.used + needed > self.size:
             self.clear()
+            self.used = 0
+        self.used += needed
         self[key] = value
         return value
 
@@ -135,10 +140,9 @@ class BytePairCoder:
         return b"".join(found).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=4)
 def coder(tokenizer_file: str) -> BytePairCoder:
     """The coder of a file, once per worker."""
-    return BytePairCoder(tokenizer_file)
+    return held(("coder", tokenizer_file), lambda: BytePairCoder(tokenizer_file))
 
 
 def _run(tokenizer_file: str, digest: bool):

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.tasks import list_column, require, ship_package, sliced, text_column
+from tablecheck.llm.tasks import free_name, held, require, ship_package, sliced, text_column
 from tablecheck.llm.word_hashes import mix, words_of
 from tablecheck.operators.graph import components
 from tablecheck.session import ensure_checkpoint_dir
@@ -36,11 +36,14 @@ from tablecheck.session import ensure_checkpoint_dir
 COUNTERS = 1 << 16
 #: The rarest shingle weighs so much more than one that all documents hold.
 RARITY = 0.5
-#: Weights are whole steps on a logarithmic scale.
-STEP, LEVELS = 0.2, 64
+#: Weights are whole steps on a logarithmic scale; a shingle that occurs a
+#: billion times reaches step 18.
+STEP, LEVELS = 0.2, 20
 #: Rounds that compare every document with one other before the rest of the
 #: pairs in a band are compared.
 ROUNDS = 3
+#: Rows that a task handles at least, before they are spread over more.
+ROWS_PER_TASK = 2_000
 # Shingles draw their random numbers from so many sets per sample.
 _SETS = 1 << 11
 
@@ -134,9 +137,12 @@ class Sampler:
         self.banding = banding
         self.factors = rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         r, c = (rng.gamma(2, 1, (n, 1, _SETS)) for _ in range(2))
-        steps = np.floor(STEP * np.arange(LEVELS)[:, None] / r + (beta := rng.random((n, 1, _SETS))))
-        self.steps = steps.astype(np.int32).reshape(n, -1)
-        self.draws = (np.log(c) - r * (steps - beta + 1)).astype(np.float32).reshape(n, -1)
+        beta = rng.random((n, 1, _SETS))
+        self.steps, self.draws = np.empty((n, LEVELS * _SETS), np.int32), np.empty((n, LEVELS * _SETS), np.float32)
+        for k in range(n):
+            steps = np.floor(STEP * np.arange(LEVELS)[:, None] / r[k] + beta[k])
+            self.steps[k] = steps.ravel()
+            self.draws[k] = (np.log(c[k]) - r[k] * (steps - beta[k] + 1)).ravel()
 
     def bands(self, shingles: Shingles, levels: np.ndarray) -> np.ndarray:
         """One key per text with shingles and band."""
@@ -158,7 +164,7 @@ class Sampler:
 
 def _sign(size: int, rare: np.ndarray, banding: Banding):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(banding)
+        sampler = held(("sampler", banding), lambda: Sampler(banding))
         for batch in sliced(batches):
             found = shingles_of(batch.column("text"), size)
             keys = sampler.bands(found, weight_levels(found, rare))
@@ -204,16 +210,23 @@ def similarity(a: bytes, b: bytes) -> float:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [similarity(a, b) for a, b in zip(*(batch.column(c).to_pylist() for c in ("sa", "sb")))]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())],
-                                         ["a", "b", "similarity"])
+        yield pa.RecordBatch.from_arrays([batch.column("ga"), batch.column("gb"), pa.array(found, pa.float64())],
+                                         ["ga", "gb", "similarity"])
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder, and read by no more tasks than
+    they need."""
+    rows = rows.checkpoint()
+    return rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
 
 
 def _linked(pairs: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of enough similarity."""
+    """The groups ``ga`` and ``gb`` of the pairs of enough similarity."""
     side = lambda name: described.select(F.col("content").alias(name), F.col("shingles").alias("s" + name))
-    return (pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
-            .mapInArrow(_compare, "a long, b long, similarity double")
-            .where(F.col("similarity") >= threshold).select("a", "b")).checkpoint()
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("ga", "gb", "sa", "sb")
+            .mapInArrow(_compare, "ga long, gb long, similarity double")
+            .where(F.col("similarity") >= threshold).select("ga", "gb"))
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,69 +238,74 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(_WEIGHTS[(found & np.uint64(255)).astype(np.int64)])], ["content", "shingle", "weight"])
 
 
-def _linkable(members: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
-    """The members that can have a link in their band at all.
-
-    What two documents share is at most what either shares with any other
-    member, so a document with too many shingles of its own has no link.
-    """
+def _measured(members: DataFrame, described: DataFrame) -> DataFrame:
+    """The members with the weight of all their shingles (``size``) and of those
+    that other members hold too (``common``); without any, a member has no link."""
     each = (described.join(members.select("content").distinct(), "content")
-            .mapInArrow(_spread, "content long, shingle long, weight double")).checkpoint()
-    known = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    sizes = (each.groupBy("content").agg(F.sum("weight").alias("size"))
-             .join(each.join(known, "shingle").groupBy("content").agg(F.sum("weight").alias("common")), "content"))
-    sized = members.join(sizes, "content")
-    least = sized.groupBy("key").agg(F.min("size").alias("least"))
+            .mapInArrow(_spread, "content long, shingle long, weight double"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    size = each.groupBy("content").agg(F.sum("weight").alias("size"))
+    common = each.join(shared, "shingle").groupBy("content").agg(F.sum("weight").alias("common"))
+    return members.drop("size", "common").join(size.join(common, "content"), "content")
+
+
+def _linkable(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that can have a link in their band at all: what two documents
+    share is at most what either shares with any other member."""
+    least = members.groupBy("key").agg(F.min("size").alias("least"))
     most = F.col("common") / (F.col("size") + F.greatest("least", "common") - F.col("common"))
-    return (sized.join(least, "key").where(most >= threshold - 1e-6)
-            .select("key", "content", "rank", "size", "common"))
+    return members.join(least, "key").where(most >= threshold - 1e-6).drop("least")
 
 
 def _groups(members: DataFrame, described: DataFrame, threshold: float) -> DataFrame | None:
-    """(node, component) of linked contents, from the members of each band key."""
+    """(node, component) of linked contents, from the members of each band key.
+    Each round passes on only links between the groups found before it."""
     rank = members.groupBy("content").agg(F.count(F.lit(1)).alias("rank"))
-    members = (members.join(rank, "content")
-               .select("key", "content", "rank", F.lit(1.0).alias("size"), F.lit(1.0).alias("common")))
-    links = labels = None
+    members = members.join(rank, "content").select(
+        "key", "content", F.col("content").alias("group"), "rank", F.lit(1.0).alias("size"), F.lit(1.0).alias("common"))
+    labels = later = None
     number, more = 0, True
     while True:
-        if labels is None:
-            known = members.withColumn("group", F.col("content"))
-        else:
-            known = (members.join(labels.withColumnRenamed("node", "content"), "content", "left")
-                     .select(*members.columns, F.coalesce("component", "content").alias("group")))
-        parts = known.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+        parts = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
         keys = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.count("n").alias("groups"),
                                          F.sum(F.col("n") * F.col("n")).alias("squares"), F.max_by("group", "n").alias("main"))
                 .where("groups > 1"))
-        open_ = known.join(keys, "key").checkpoint()
+        open_ = _stored(members.join(keys, "key"))
         rows, between = open_.agg(F.count(F.lit(1)), F.sum((F.col("all") - F.col("squares") / F.col("all")) / 2)).first()
         if not rows:
-            return labels
+            break
         last = not more or number == ROUNDS or between <= 2 * rows
         if last:  # every pair of different groups in a band, once
             left = open_.where(F.col("group") != F.col("main")).select(
-                "key", F.col("content").alias("a"), F.col("group").alias("g"), F.col("size").alias("sa"), F.col("common").alias("ca"))
-            right = open_.select("key", "main", F.col("content").alias("b"), F.col("group").alias("h"), "size", "common")
+                "key", F.col("content").alias("a"), F.col("group").alias("ga"), F.col("size").alias("sa"), F.col("common").alias("ca"))
+            right = open_.select("key", "main", F.col("content").alias("b"), F.col("group").alias("gb"), "size", "common")
             shared = F.least("ca", "common")
-            pairs = (left.join(right, "key").where("g <> h and (h = main or a < b)")
-                     .where(shared >= (threshold - 1e-6) * (F.col("sa") + F.col("size") - shared)))
+            pairs = (left.join(right, "key").where("ga <> gb and (gb = main or a < b)")
+                     .where(shared >= (threshold - 1e-6) * (F.col("sa") + F.col("size") - shared))
+                     .select("a", "b", "ga", "gb").distinct())
         else:  # every member with one: that in most bands, that with the least of its own, then any
             order = F.struct([F.col("rank"), F.col("common") / F.col("size")][number] if number < 2
                              else F.xxhash64("content", F.lit(number)), "content")
             one = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "content", "group")).alias("one"))
             pairs = (open_.join(one, "key").where(F.col("group") != F.col("one.group"))
-                     .groupBy(F.col("content").alias("a")).agg(F.max("one").alias("one"))
-                     .select("a", F.col("one.content").alias("b")))
-        new = _linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), described, threshold)
+                     .groupBy(F.col("content").alias("a"), F.col("group").alias("ga")).agg(F.max("one").alias("one"))
+                     .select("a", F.col("one.content").alias("b"), "ga", F.col("one.group").alias("gb")))
+        new = _stored(_linked(_stored(pairs), described, threshold))
         more = new.limit(1).count() > 0
-        if more:
-            links = new if links is None else links.union(new)
-            labels = components(links, "a", "b").checkpoint()
+        if more and labels is None:
+            labels = found = _stored(components(new, "ga", "gb"))
+        elif more:
+            later = new if later is None else later.union(new)
+            found = components(new, "ga", "gb") if not last else None
         if last:
-            return labels
-        members = _linkable(open_.select("key", "content", "rank"), described, threshold).checkpoint()
+            break
+        members = open_.select("key", "content", "group", "rank", "size", "common")
+        if more:
+            members = (members.join(found.withColumnRenamed("node", "group"), "group", "left")
+                       .withColumn("group", F.coalesce("component", "group")).drop("component"))
+        members = _linkable(_stored(members if number else _measured(members, described)), threshold)
         number += 1
+    return labels if later is None else components(labels.union(later), "node", "component")
 
 
 def _components(docs: DataFrame, size: int, threshold: float, banding: Banding) -> DataFrame:
@@ -305,11 +323,12 @@ def _components(docs: DataFrame, size: int, threshold: float, banding: Banding)
                 .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
     banded = distinct.select("content", "doc_id", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = banded.join(shared, "key").checkpoint()
+    members = _stored(banded.join(shared, "key"))
     wanted = members.select("content", "doc_id").distinct()
     described = (texts.select("doc_id", "text").join(wanted, "doc_id").select("content", "text")
                  .mapInArrow(_describe(size, rare), "content long, shingles binary")
-                 .dropDuplicates(["content"])).checkpoint()
+                 .dropDuplicates(["content"]))
+    described = _stored(described)
     labels = _groups(members.select("key", "content"), described, threshold)
     rows = signed.select("doc_id", "text_hash", "content")
     if labels is None:
@@ -349,12 +368,10 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8,
     found = _components(docs, size, threshold, banding)
     kept = (found.where("component is not null").groupBy("component")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*"))
-    kept = kept.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
-    key, text_hash = _keys(docs)
-    rows = docs.select("*", key.alias("__id"), text_hash.alias("__hash"))
+    row, key = free_name(docs, "kept_row"), ["doc_id", "text_hash"]
     some = text_column(docs).rlike(r"[^\x20\x09-\x0D]")
-    one = rows.where(some).join(kept, ["__id", "__hash"]).dropDuplicates(["__id", "__hash"])
-    return one.select(docs.columns).unionByName(docs.where(~some))
+    one = docs.where(some).select(F.struct("*").alias(row), *_keys(docs)).join(kept, key).dropDuplicates(key)
+    return one.select(f"{row}.*").unionByName(docs.where(~some))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.bpe import Known, byte_characters
-from tablecheck.llm.tasks import require, ship_package, sliced, text_column
+from tablecheck.llm.tasks import held, require, ship_package, sliced, text_column
 from tablecheck.session import ensure_checkpoint_dir
 
 #: Pieces that one task packs; every task leaves about one sequence part-filled.
@@ -85,10 +84,9 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, _BLANK.split(text)))
 
 
-@lru_cache(maxsize=4)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The encoder of a file, once per worker."""
-    return WordEncoder(tokenizer_file)
+    return held(("words", tokenizer_file), lambda: WordEncoder(tokenizer_file))
 
 
 def _cut(tokenizer_file: str, end_id: int, size: int):

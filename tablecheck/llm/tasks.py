@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 _SHIPPED: set[str] = set()
+_HELD: list = [None, None]
 
 #: Text bytes handled at a time inside a task; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
@@ -36,6 +40,23 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def held(key: tuple, build: Callable[[], T]) -> T:
+    """What ``build`` makes, once per worker and ``key``.  A worker holds one such
+    object at a time, so that those of an earlier stage don't take up memory."""
+    if _HELD[0] != key:
+        _HELD[:] = None, None
+        _HELD[:] = key, build()
+    return _HELD[1]
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require(docs: DataFrame, *columns: str) -> None:
     """Raise ``ValueError`` when a needed column is absent."""
     if missing := [c for c in columns if c not in docs.columns]:

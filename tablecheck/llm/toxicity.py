@@ -22,9 +22,10 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablecheck.llm.bpe import Known
-from tablecheck.llm.tasks import require, ship_package, sliced, text_column
+from tablecheck.llm.tasks import free_name, held, require, ship_package, sliced, text_column
 
 #: Words before and after a hit that count as its context.
 CONTEXT = 50
@@ -317,14 +318,13 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, toxic: int = 1_000, clean:
     return terms, *weigh_misspellings(terms, [tuple(r) for r in found])
 
 
-def _score(terms: dict[str, float], harmless: frozenset[str], misspelled: dict[str, float]):
+def _score(terms: dict[str, float], harmless: frozenset[str], misspelled: dict[str, float], text: str, score: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(terms, harmless, misspelled)
-        for batch in sliced(batches, "__text"):
-            scores = [scorer.score(t) for t in batch.column("__text").to_pylist()]
-            rest = [c for c in batch.schema.names if c != "__text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, rest), pa.array(scores, pa.float64())],
-                                             [*rest, "__score"])
+        key = ("scorer", frozenset(terms.items()), harmless, frozenset(misspelled.items()))
+        scorer = held(key, lambda: Scorer(terms, harmless, misspelled))
+        for batch in sliced(batches, text):
+            scores = [scorer.score(t) for t in batch.column(text).to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index(text), score, pa.array(scores, pa.float64()))
     return run
 
 
@@ -335,17 +335,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, score:
     The lexicon is learned from ``labels`` (``doc_id``, ``toxic``) of documents
     that are not ``held_out``, an expression over ``doc_id``.  Null and empty
     texts score 0, and so does every text when no toxic example is given.  A
-    column named like the score is replaced.
+    long text scores as its worst stretch does, and repeated rows score alike.
+    A column named like the score is replaced; others stay as they are.
     """
     require(docs, "doc_id", "text")
     require(labels, "doc_id", "toxic")
     ship_package(docs.sparkSession)
     known = labels.where(~F.coalesce(held_out, F.lit(True)))
     lexicon = learn_lexicon(docs, known)
-    rows = docs.drop(score).withColumn("__text", text_column(docs))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "__text")
-    return (rows.mapInArrow(_score(*lexicon), f"{fields}, __score double")
-            .withColumnRenamed("__score", score))
+    rest, text = docs.drop(score), free_name(docs, "scored_text")
+    fields = StructType([*rest.schema.fields, StructField(score, DoubleType())])
+    return docs.select(*[F.col(f"`{c}`") for c in rest.columns], text_column(docs).alias(text)).mapInArrow(
+        _score(*lexicon, text, score), fields)
 
 
 def held_out_third() -> Column:

@@ -9,11 +9,10 @@ similarity.  Documents that agree on all samples of a band are compared in
 full, and links of enough similarity join documents into groups.
 
 Documents with the same shingles count as one from the start.  In a band, the
-documents of a large group are not all compared with each other: each round
-compares every document with one other, and only with such as are not in its
-group yet.  After a few rounds, or when one joins nothing, the pairs that are
-left between different groups of a band are compared in full, without those
-that have too little in common with any other document, so no link is lost.
+documents of a large group are not all compared with each other: a round compares
+every document with one other that is not in its group yet.  What is then still
+apart from the main group of its band is held in blocks, and all documents of the
+band stream past each block, so that no link is lost and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -39,9 +38,11 @@ RARITY = 0.5
 #: Weights are whole steps on a logarithmic scale; a shingle that occurs a
 #: billion times reaches step 18.
 STEP, LEVELS = 0.2, 20
-#: Rounds that compare every document with one other before the rest of the
-#: pairs in a band are compared.
+#: Rounds that compare every document with one other before the documents still
+#: apart in a band are compared in full.
 ROUNDS = 3
+#: For that, documents held at a time, and those that stream past them in a task.
+BLOCK, STREAM = 512, 4096
 #: Rows that a task handles at least, before they are spread over more.
 ROWS_PER_TASK = 2_000
 # Shingles draw their random numbers from so many sets per sample.
@@ -229,81 +230,104 @@ def _linked(pairs: DataFrame, described: DataFrame, threshold: float) -> DataFra
             .where(F.col("similarity") >= threshold).select("ga", "gb"))
 
 
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content, found in zip(*(batch.column(c).to_pylist() for c in ("content", "shingles"))):
-            found = np.frombuffer(found, np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), content)), pa.array((found | np.uint64(255)).view(np.int64)),
-                 pa.array(_WEIGHTS[(found & np.uint64(255)).astype(np.int64)])], ["content", "shingle", "weight"])
-
-
-def _measured(members: DataFrame, described: DataFrame) -> DataFrame:
-    """The members with the weight of all their shingles (``size``) and of those
-    that other members hold too (``common``); without any, a member has no link."""
-    each = (described.join(members.select("content").distinct(), "content")
-            .mapInArrow(_spread, "content long, shingle long, weight double"))
-    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    size = each.groupBy("content").agg(F.sum("weight").alias("size"))
-    common = each.join(shared, "shingle").groupBy("content").agg(F.sum("weight").alias("common"))
-    return members.drop("size", "common").join(size.join(common, "content"), "content")
+class _Block:
+    """Documents of one unit of the full comparison, indexed by shingle."""
+
+    def __init__(self, groups: list[int], described: list[bytes]):
+        found = [np.frombuffer(d, np.uint64) for d in described]
+        document = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        found = np.concatenate(found)
+        weights = _WEIGHTS[(found & np.uint64(255)).astype(np.int64)]
+        order = np.argsort(found | np.uint64(255), kind="stable")
+        self.shingles, self.weights, self.document = (found | np.uint64(255))[order], weights[order], document[order]
+        self.sizes, self.groups = np.bincount(document, weights), np.array(groups)
+
+    def similarities(self, described: bytes) -> np.ndarray:
+        """Weighted Jaccard similarity of a document with each of the block."""
+        found = np.frombuffer(described, np.uint64)
+        weights = _WEIGHTS[(found & np.uint64(255)).astype(np.int64)]
+        first, end = (np.searchsorted(self.shingles, found | np.uint64(255), side) for side in ("left", "right"))
+        n = end - first
+        at = np.arange(n.sum()) + np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n)
+        shared = np.bincount(self.document[at], np.minimum(self.weights[at], np.repeat(weights, n)), len(self.sizes))
+        return shared / (self.sizes + weights.sum() - shared)
+
+
+def _compare_units(threshold: float):
+    """Links between groups.  The rows of a unit come one after the other,
+    those of its block first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, held, block = None, [], None
+        for batch in batches:
+            links = set()
+            for *now, streamed, group, described in zip(*(c.to_pylist() for c in batch.columns)):
+                if unit != now:
+                    unit, held, block = now, [], None
+                if not streamed:
+                    held.append((group, described))
+                elif held:
+                    block = block or _Block(*zip(*held))
+                    near = block.groups[block.similarities(described) >= threshold]
+                    links.update((group, other) for other in near.tolist() if other != group)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["ga", "gb"])
+    return run
 
 
-def _linkable(members: DataFrame, threshold: float) -> DataFrame:
-    """The members that can have a link in their band at all: what two documents
-    share is at most what either shares with any other member."""
-    least = members.groupBy("key").agg(F.min("size").alias("least"))
-    most = F.col("common") / (F.col("size") + F.greatest("least", "common") - F.col("common"))
-    return members.join(least, "key").where(most >= threshold - 1e-6).drop("least")
+def _rest(open_: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
+    """All links between different groups of a band.  The members outside a
+    band's main group are held in blocks, and all its members stream past each
+    block, a large band's in several parts."""
+    rows = open_.join(described, "content").withColumns({
+        "block": F.pmod(F.xxhash64("content"), F.col("blocks")), "part": F.pmod(F.xxhash64("content", F.lit(1)), F.col("parts"))})
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    held = rows.where(F.col("group") != F.col("main")).select(
+        "key", "block", every("parts").alias("part"), F.lit(False).alias("streamed"), "group", "shingles")
+    streamed = rows.select("key", every("blocks").alias("block"), "part", F.lit(True).alias("streamed"), "group", "shingles")
+    unit = ["key", "block", "part"]
+    return (held.unionByName(streamed).repartition(*unit).sortWithinPartitions(*unit, "streamed")
+            .mapInArrow(_compare_units(threshold), "ga long, gb long"))
 
 
 def _groups(members: DataFrame, described: DataFrame, threshold: float) -> DataFrame | None:
     """(node, component) of linked contents, from the members of each band key.
     Each round passes on only links between the groups found before it."""
     rank = members.groupBy("content").agg(F.count(F.lit(1)).alias("rank"))
-    members = members.join(rank, "content").select(
-        "key", "content", F.col("content").alias("group"), "rank", F.lit(1.0).alias("size"), F.lit(1.0).alias("common"))
+    members = members.join(rank, "content").select("key", "content", F.col("content").alias("group"), "rank")
     labels = later = None
     number, more = 0, True
     while True:
         parts = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-        keys = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.count("n").alias("groups"),
-                                         F.sum(F.col("n") * F.col("n")).alias("squares"), F.max_by("group", "n").alias("main"))
-                .where("groups > 1"))
+        left = F.sum("n") - F.max("n")
+        keys = (parts.groupBy("key").agg(F.max_by("group", "n").alias("main"), F.ceil(left / BLOCK).alias("blocks"),
+                                         F.ceil(F.sum("n") / STREAM).alias("parts"), F.count("n").alias("groups"))
+                .where("groups > 1").drop("groups"))
         open_ = _stored(members.join(keys, "key"))
-        rows, between = open_.agg(F.count(F.lit(1)), F.sum((F.col("all") - F.col("squares") / F.col("all")) / 2)).first()
+        rows, streamed = open_.agg(F.count(F.lit(1)), F.sum("blocks")).first()
         if not rows:
             break
-        last = not more or number == ROUNDS or between <= 2 * rows
-        if last:  # every pair of different groups in a band, once
-            left = open_.where(F.col("group") != F.col("main")).select(
-                "key", F.col("content").alias("a"), F.col("group").alias("ga"), F.col("size").alias("sa"), F.col("common").alias("ca"))
-            right = open_.select("key", "main", F.col("content").alias("b"), F.col("group").alias("gb"), "size", "common")
-            shared = F.least("ca", "common")
-            pairs = (left.join(right, "key").where("ga <> gb and (gb = main or a < b)")
-                     .where(shared >= (threshold - 1e-6) * (F.col("sa") + F.col("size") - shared))
-                     .select("a", "b", "ga", "gb").distinct())
-        else:  # every member with one: that in most bands, that with the least of its own, then any
-            order = F.struct([F.col("rank"), F.col("common") / F.col("size")][number] if number < 2
-                             else F.xxhash64("content", F.lit(number)), "content")
+        last = number > 0 and (not more or number == ROUNDS or streamed <= 2 * rows)
+        if last:
+            new = _rest(open_, described, threshold)
+        else:  # every member with one: first with that in most bands, then with any
+            order = F.struct(F.xxhash64("content", F.lit(number)) if number else F.col("rank"), "content")
             one = open_.groupBy("key").agg(F.max(F.struct(order.alias("order"), "content", "group")).alias("one"))
             pairs = (open_.join(one, "key").where(F.col("group") != F.col("one.group"))
                      .groupBy(F.col("content").alias("a"), F.col("group").alias("ga")).agg(F.max("one").alias("one"))
                      .select("a", F.col("one.content").alias("b"), "ga", F.col("one.group").alias("gb")))
-        new = _stored(_linked(_stored(pairs), described, threshold))
+            new = _linked(_stored(pairs), described, threshold)
+        new = _stored(new)
         more = new.limit(1).count() > 0
         if more and labels is None:
             labels = found = _stored(components(new, "ga", "gb"))
         elif more:
             later = new if later is None else later.union(new)
-            found = components(new, "ga", "gb") if not last else None
+            found = None if last else components(new, "ga", "gb")
         if last:
             break
-        members = open_.select("key", "content", "group", "rank", "size", "common")
+        members = open_.select("key", "content", "group", "rank")
         if more:
-            members = (members.join(found.withColumnRenamed("node", "group"), "group", "left")
-                       .withColumn("group", F.coalesce("component", "group")).drop("component"))
-        members = _linkable(_stored(members if number else _measured(members, described)), threshold)
+            members = _stored(members.join(found.withColumnRenamed("node", "group"), "group", "left")
+                              .withColumn("group", F.coalesce("component", "group")).drop("component"))
         number += 1
     return labels if later is None else components(labels.union(later), "node", "component")
 

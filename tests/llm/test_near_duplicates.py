@@ -84,3 +84,28 @@ def test_samples_agree_as_often_as_texts_are_similar():
     levels = nd.weight_levels(found, nd.np.ones(nd.COUNTERS))
     keys = nd.Sampler(banding).bands(found, levels)
     assert (keys[0] == keys[1]).mean() == pytest.approx(jaccard(base, other), abs=0.08)
+
+
+def test_groups_of_one_large_band_equal_all_pairs(spark, monkeypatch):
+    """Documents near the limit of similarity, so that most links are found only in full."""
+    monkeypatch.setattr(nd, "BLOCK", 20)
+    monkeypatch.setattr(nd, "STREAM", 60)
+    monkeypatch.setattr(nd, "ROUNDS", 1)
+    rng = nd.np.random.default_rng(5)
+    bases = [rng.integers(0, 2**40, 100, dtype=nd.np.uint64) << nd.np.uint64(8) for _ in range(3)]
+    described = {}
+    for i in range(240):
+        kept = bases[i % 3][rng.random(100) < rng.choice([0.8, 0.9])]
+        own = rng.integers(0, 2**40, 4, dtype=nd.np.uint64) << nd.np.uint64(8)
+        described[i] = nd.np.sort(nd.np.concatenate([kept, own]) | rng.integers(0, 2, dtype=nd.np.uint64)).tobytes()
+    group = {i: i for i in described}
+    for i in described:
+        for j in range(i):
+            if nd.similarity(described[i], described[j]) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    members = spark.createDataFrame([(k, i) for i in described for k in (1, 2)], "key long, content long")
+    rows = spark.createDataFrame([(i, bytearray(d)) for i, d in described.items()], "content long, shingles binary")
+    found = {r.node: r.component for r in nd._groups(members, rows, 0.8).collect()}
+    assert {i: found.get(i, i) for i in described} == group
+    assert len(set(group.values())) > 3

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tablecheck.llm.bpe import Known
+from tablecheck.llm.bpe import KNOWN, Known
 from tablecheck.llm.tasks import free_name, held, require, ship_package, sliced, text_column
 
 #: Words before and after a hit that count as its context.
@@ -138,7 +138,7 @@ class Scorer:
 
     def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset(),
                  misspelled: dict[str, float] | None = None):
-        self.terms, self.weights = terms, Known(Matcher(terms, harmless, misspelled))
+        self.terms, self.weights = terms, Known(Matcher(terms, harmless, misspelled), KNOWN // 2)
 
     def score(self, text: str) -> float:
         """0 to 1: the chance that some stretch of the text is abusive."""

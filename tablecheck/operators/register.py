@@ -8,8 +8,8 @@ latest snapshot with one full outer join on that key:
 * an open failure not seen any more is closed (``closed_run``);
 * a closed failure seen again is reopened (``opened_run``, ``times_opened``).
 
-Every merge writes a new snapshot under ``seq=<n>``; earlier snapshots are
-kept as the register's history and nothing is ever deleted.
+Every merge writes a new numbered snapshot, which counts once it is complete;
+earlier snapshots are kept as the register's history and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tablecheck.session import path_exists
+from tablecheck.sources.commits import commit, committed, read_committed
 
 KEY = ["dataset", "row_id", "error"]
 
@@ -51,23 +51,12 @@ def merge(register: DataFrame, failures: DataFrame, run_id: str) -> DataFrame:
 
 def latest(spark: SparkSession, register_dir: str) -> tuple[DataFrame, int]:
     """The latest snapshot and its sequence number (an empty register is -1)."""
-    if path_exists(register_dir) is False:
-        return spark.createDataFrame([], SCHEMA), -1
-    try:
-        all_ = spark.read.parquet(register_dir)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], SCHEMA), -1
-        raise
-    seq = all_.agg(F.max("seq")).first()[0]
-    return all_.where(F.col("seq") == seq).drop("seq"), seq
+    return read_committed(spark, register_dir, SCHEMA), max(committed(spark, register_dir), default=-1)
 
 
 def record_run(spark: SparkSession, register_dir: str, failures: DataFrame,
                run_id: str) -> DataFrame:
     """Merge a run into the register at ``register_dir`` and return the new snapshot."""
     prev, seq = latest(spark, register_dir)
-    new = merge(prev, failures, run_id)
-    new.withColumn("seq", F.lit(seq + 1)).write.partitionBy("seq").mode("append") \
-        .parquet(register_dir)
+    commit(merge(prev, failures, run_id), register_dir, seq + 1, whole=True)
     return latest(spark, register_dir)[0]

@@ -24,8 +24,8 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, FloatType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import (DoubleType, FloatType, LongType, NumericType, StringType,
+                               StructField, StructType)
 
 from tablecheck.rules import Rule, Suite
 
@@ -220,14 +220,14 @@ class ValidationResult:
 
     def scorecard(self, first_only: bool = False) -> DataFrame:
         """One row from one aggregation: total_rows, failed_rows and
-        distinct_errors (codes failing at least one row, or being at least one
-        row's first code with ``first_only``)."""
+        distinct_errors: codes failing at least one row (or being at least one
+        row's first code with ``first_only``) and findings about the table."""
         base, conds = self._code_conditions(first_only)
         aggs = [F.count(F.lit(1)).alias("total_rows"),
                 F.count_if(self.any_failure()).alias("failed_rows")]
+        conds += [r.fails(self.flagged.schema) for r in self.table_rules]
         aggs += [F.max(cond.cast("int")).alias(f"c{i}") for i, cond in enumerate(conds)]
-        seen = sum((F.coalesce(F.col(f"c{i}"), F.lit(0)) for i in range(len(self.codes))),
-                   F.lit(0))
+        seen = sum((F.coalesce(F.col(f"c{i}"), F.lit(0)) for i in range(len(conds))), F.lit(len(self.schema_findings)))
         return base.agg(*aggs).select("total_rows", "failed_rows",
                                               seen.cast("bigint").alias("distinct_errors"))
 
@@ -269,10 +269,9 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
     """
     findings, present = _schema_findings(df, suite.contract)
     schema = df.schema
-    # Rules read text in a column declared otherwise as the declared type, where it can be.
+    # Rules read a column of another type as the declared one, where its values can be.
     declared = {f.name: f.dataType for f in (suite.contract or StructType()).fields
-                if f.name in present and isinstance(schema[f.name].dataType, StringType)
-                and not isinstance(f.dataType, StringType)}
+                if f.name in present and schema[f.name].dataType != f.dataType}
     contract_rules = []
     for name in present:
         def is_missing(schema, name=name):
@@ -286,10 +285,16 @@ def validate(df: DataFrame, suite: Suite, nan_as_null: bool = True) -> Validatio
     types = {f.name: f.dataType for f in schema.fields}
     floats = [n for n, t in types.items()
               if nan_as_null and isinstance(t, (FloatType, DoubleType))]
-    keep = {c: f"__orig_{i}" for i, c in enumerate([*floats, *declared])}
-    view = df.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).cast(types[c].simpleString())
-                       .alias(c) if c in floats else F.col(c).try_cast(declared[c]).alias(c) if c in declared
-                       else F.col(c) for c in schema.names],
+    keep = {c: f"__orig_{i}" for i, c in enumerate(dict.fromkeys([*floats, *declared]))}
+
+    def read(c: str) -> Column:
+        out = F.nanvl(F.col(c), F.lit(None).cast("double")).cast(types[c]) if c in floats else F.col(c)
+        if c in declared:  # other kinds have a text form, which the declared type may read
+            numbers = isinstance(types[c], NumericType) and isinstance(declared[c], NumericType)
+            out = (out if numbers else out.cast("string")).try_cast(declared[c])
+        return out.alias(c)
+
+    view = df.select(*[read(c) if c in keep else F.col(c) for c in schema.names],
                      *[F.col(c).alias(a) for c, a in keep.items()])
 
     rules = list(suite.rules) + contract_rules

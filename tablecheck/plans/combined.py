@@ -107,7 +107,8 @@ def summary_labelled(spark: SparkSession, tables_dir: str,
 
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per dataset: rows, failing rows, failing share and the number
-    of codes with at least one failure (as counted in the combined summary).
+    of codes with at least one failure (as counted in the combined summary),
+    findings about the whole table included.
     Each dataset is one aggregation over its flags; payroll adds its
     per-employee account rule."""
     out = None
@@ -268,7 +269,9 @@ UNION ALL SELECT 'player_events', (SELECT count(*) FROM ({players.PLAYERS_CONTRA
 
 QUALITY_SCORECARD_SQL = f"""
 WITH t AS ({_TOTALS_SQL}),
-s AS (SELECT dataset, count(*) AS n FROM ({COMBINED_SUMMARY_SQL}) GROUP BY dataset)
+e AS (SELECT dataset, error FROM ({COMBINED_SUMMARY_SQL})
+      UNION ALL SELECT 'trial_balance', error FROM ({trial_balance.TRIAL_BALANCE_TABLE_FAILURES_SQL})),
+s AS (SELECT dataset, count(*) AS n FROM e GROUP BY dataset)
 SELECT t.dataset, t.total_rows, t.failed_rows,
        CASE WHEN t.total_rows > 0 THEN t.failed_rows / t.total_rows END AS failed_share,
        coalesce(s.n, 0) AS distinct_errors

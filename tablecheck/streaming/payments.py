@@ -2,8 +2,8 @@
 
 De-duplication needs every group seen so far: the streaming aggregation
 keeps the smallest row id per group in the state store (update mode), and
-each micro-batch appends the groups it touched to a change log.  The
-standing result is the change log folded to the smallest row id per group,
+each micro-batch writes the groups it touched to a log of changes.  The
+standing result is that log folded to the smallest row id per group,
 then prepared and checked like the one-shot job.  Payment-day counts are
 grouped by the payment's own date with no watermark: the state is one row
 per calendar day, and lines that arrive late still count in their day.
@@ -23,12 +23,11 @@ from tablecheck.operators.validation import validate
 from tablecheck.plans import vendor_payments as vp
 from tablecheck.plans.common import load
 from tablecheck.session import stream_path, work_dir
-from tablecheck.streaming.changelog import append_changes, read_changes
+from tablecheck.sources.commits import append_changes, commit, committed, read_committed
 
 GROUPS_SCHEMA = StructType([f for f in vp.SCHEMA.fields if f.name in vp.GROUP_KEY]
                            + [StructField("delay_micros", LongType()),
-                              StructField("row_id", LongType()),
-                              StructField("epoch", LongType())])
+                              StructField("row_id", LongType())])
 
 
 def _reader(spark: SparkSession, source_dir: str, glob: str, max_files: int | None):
@@ -41,10 +40,14 @@ def kept_groups(lines: DataFrame) -> DataFrame:
     return vp.with_delay(lines).groupBy(*vp.GROUP_KEY).agg(F.min("row_id").alias("row_id"))
 
 
+def fold_groups(groups: DataFrame) -> DataFrame:
+    """Kept groups, possibly repeated, each once with its smallest row id."""
+    return groups.groupBy(*vp.GROUP_KEY).agg(F.min("row_id").alias("row_id"))
+
+
 def first_errors_from_groups(groups: DataFrame) -> DataFrame:
-    """Fold kept groups (possibly repeated) and give each its first error."""
-    folded = groups.groupBy(*vp.GROUP_KEY).agg(F.min("row_id").alias("row_id"))
-    return validate(vp.derive(folded), vp.suite()).annotated(first_only=True,
+    """Fold kept groups and give each its first error."""
+    return validate(vp.derive(fold_groups(groups)), vp.suite()).annotated(first_only=True,
                                                              columns=vp.PREPARED_COLUMNS)
 
 
@@ -54,14 +57,14 @@ def start_payment_checks(spark: SparkSession, source_dir: str, state_dir: str,
     """Start de-duplicating payments into the change log under ``state_dir``."""
     lines = _reader(spark, source_dir, glob, max_files_per_trigger).parquet(source_dir)
     w = (kept_groups(lines).writeStream.outputMode("update")
-         .foreachBatch(append_changes(f"{state_dir}/groups"))
+         .foreachBatch(append_changes(f"{state_dir}/groups", fold_groups))
          .option("checkpointLocation", f"{state_dir}/checkpoint"))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def standing_first_errors(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current one-error report of the payments consumed so far."""
-    return first_errors_from_groups(read_changes(spark, f"{state_dir}/groups", GROUPS_SCHEMA))
+    return first_errors_from_groups(read_committed(spark, f"{state_dir}/groups", GROUPS_SCHEMA))
 
 
 def streaming_payment_checks(spark: SparkSession, tables_dir: str,
@@ -73,6 +76,12 @@ def streaming_payment_checks(spark: SparkSession, tables_dir: str,
 
 
 DAY_COLUMNS = ["lines", "terms_null", "requisition_null", "terms_check"]
+DAY_SCHEMA = "payment_day date, " + ", ".join(f"{c} long" for c in DAY_COLUMNS)
+
+
+def fold_days(changes: DataFrame) -> DataFrame:
+    """The latest counts per day: running counts only grow, so the largest."""
+    return changes.groupBy("payment_day").agg(*[F.max(c).alias(c) for c in DAY_COLUMNS])
 
 
 def day_counts(lines: DataFrame) -> DataFrame:
@@ -98,12 +107,10 @@ def failures_per_payment_day(spark: SparkSession, tables_dir: str,
     source = stream_path(tables_dir, "vendor_payments")
     lines = _reader(spark, source, "*.parquet", None).parquet(source)
     (day_counts(lines).writeStream.outputMode("update")
-     .foreachBatch(append_changes(f"{base}/days"))
+     .foreachBatch(append_changes(f"{base}/days", fold_days))
      .option("checkpointLocation", f"{base}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    changes = spark.read.parquet(f"{base}/days")
-    # Running counts only grow, so the largest value per day is the latest.
-    return changes.groupBy("payment_day").agg(*[F.max(c).alias(c) for c in DAY_COLUMNS])
+    return fold_days(read_committed(spark, f"{base}/days", DAY_SCHEMA))
 
 
 # Incremental batches by extraction time -------------------------------------
@@ -112,9 +119,9 @@ def merge_batch(payments: DataFrame, standing_dir: str, batch_id: int,
                 after: datetime | None, until: datetime | None) -> None:
     """Merge the lines extracted in (after, until] into the standing table.
 
-    The batch's kept groups are appended under ``batch=<id>``; the standing
-    table folds all batches to the smallest row id per group, so running a
-    batch twice changes nothing.  Pass only the batch's own files as
+    The standing table folds the kept groups of all complete batches to the
+    smallest row id per group.  Running a batch twice changes nothing, and one
+    that was cut off doesn't count until it is run again.  Pass only the batch's own files as
     ``payments`` when they are stored apart, so a batch reads what it holds.
     """
     cond = F.lit(True)
@@ -123,36 +130,12 @@ def merge_batch(payments: DataFrame, standing_dir: str, batch_id: int,
         cond = cond & (F.col("loaded_at") > F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))
     if until is not None:
         cond = cond & (F.col("loaded_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
-    (kept_groups(payments.where(cond)).withColumn("batch", F.lit(batch_id))
-     .write.mode("append").partitionBy("batch").parquet(standing_dir))
-
-
-BATCH_SCHEMA = StructType(list(GROUPS_SCHEMA.fields[:-1]) + [StructField("batch", LongType())])
-
-
-def completed_batches(spark: SparkSession, standing_dir: str) -> set[int]:
-    """Batches already merged (for resuming after a stop)."""
-    done = read_changes(spark, standing_dir, BATCH_SCHEMA).select("batch").distinct()
-    return {r.batch for r in done.collect()}
-
-
-def run_batches(payments: DataFrame, standing_dir: str, cuts: list[datetime]) -> list[int]:
-    """Merge the batches the cut points define, in order, skipping those
-    already merged.  Returns the batch ids run."""
-    spark = payments.sparkSession
-    done = completed_batches(spark, standing_dir)
-    bounds = [None, *cuts, None]
-    ran = []
-    for i in range(len(bounds) - 1):
-        if i not in done:
-            merge_batch(payments, standing_dir, i, bounds[i], bounds[i + 1])
-            ran.append(i)
-    return ran
+    commit(kept_groups(payments.where(cond)), standing_dir, batch_id)
 
 
 def standing_table(spark: SparkSession, standing_dir: str) -> DataFrame:
     """The one-error report over every batch merged so far."""
-    return first_errors_from_groups(read_changes(spark, standing_dir, BATCH_SCHEMA))
+    return first_errors_from_groups(read_committed(spark, standing_dir, GROUPS_SCHEMA))
 
 
 def incremental_payment_checks(spark: SparkSession, tables_dir: str,
@@ -164,7 +147,7 @@ def incremental_payment_checks(spark: SparkSession, tables_dir: str,
     payments = load(spark, tables_dir, "vendor_payments", vp.SCHEMA)
     base = standing_dir or work_dir(spark, "payment_batches")
     epoch, tick = datetime(1970, 1, 1), timedelta(microseconds=1)
-    done = completed_batches(spark, base)
+    done = committed(spark, base)
     after = epoch + max(done) * tick if done else None
     new = payments if after is None else payments.where(
         F.col("loaded_at") > F.lit(after.isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -18,6 +18,7 @@ from tablecheck.operators.validation import validate
 from tablecheck.plans import payroll
 from tablecheck.plans.common import load
 from tablecheck.session import stream_path, work_dir
+from tablecheck.sources.commits import append_changes, read_committed
 
 
 def facts(lines: DataFrame) -> DataFrame:
@@ -35,6 +36,14 @@ def facts(lines: DataFrame) -> DataFrame:
             .select("f.*"))
 
 
+FACTS_SCHEMA = "kind string, key string, detail string, n long"
+
+
+def fold_facts(changes: DataFrame) -> DataFrame:
+    """The latest count per fact: running counts only grow, so the largest."""
+    return changes.groupBy("kind", "key", "detail").agg(F.max("n").alias("n"))
+
+
 def start(spark: SparkSession, source_dir: str, state_dir: str, glob: str = "*.parquet",
           max_files_per_trigger: int | None = None, available_now: bool = True,
           schema=None) -> StreamingQuery:
@@ -44,18 +53,14 @@ def start(spark: SparkSession, source_dir: str, state_dir: str, glob: str = "*.p
     counts = (facts(reader.parquet(source_dir)).groupBy("kind", "key", "detail")
               .agg(F.count(F.lit(1)).alias("n")))
 
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("append") \
-            .parquet(f"{state_dir}/facts")
-
-    w = (counts.writeStream.outputMode("update").foreachBatch(append)
+    w = (counts.writeStream.outputMode("update").foreachBatch(append_changes(f"{state_dir}/facts", fold_facts))
          .option("checkpointLocation", f"{state_dir}/checkpoint"))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """(error, error_count) for the lines consumed so far."""
-    f = spark.read.parquet(f"{state_dir}/facts")
+    f = read_committed(spark, f"{state_dir}/facts", FACTS_SCHEMA)
     codes = (f.where(F.col("kind") == "code").groupBy(F.col("key").alias("error"))
              .agg(F.max("n").alias("error_count")))
     accounts = (f.where(F.col("kind") == "account").select("key", "detail").distinct()

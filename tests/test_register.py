@@ -1,5 +1,7 @@
 """The failure register across runs."""
 
+from pyspark.sql import functions as F
+
 from tablecheck.operators.register import latest, record_run
 
 
@@ -33,3 +35,13 @@ def test_open_close_reopen(spark, scratch):
 def test_empty_register_starts_empty(spark, scratch):
     df, seq = latest(spark, scratch + "/none")
     assert seq == -1 and df.count() == 0
+
+
+def test_a_snapshot_that_was_cut_off_is_ignored_and_repeated(spark, scratch):
+    reg = scratch + "/register"
+    first = state(record_run(spark, reg, failures(spark, [("t", 1, "x")]), "r1"))
+    # What a stopped run leaves: part of its rows, no marker.
+    latest(spark, reg)[0].withColumn("row_id", F.lit(9).cast("long")).write.parquet(f"{reg}/data/1-stopped")
+    assert state(latest(spark, reg)[0]) == first and latest(spark, reg)[1] == 0
+    again = state(record_run(spark, reg, failures(spark, [("t", 1, "x")]), "r2"))
+    assert again == {("t", 1, "x"): ("open", "r1", "r1", "r2", None, 1)}

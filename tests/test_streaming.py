@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablecheck.plans import payroll, sport_events, vendor_payments
+from tablecheck.sources import commits
+from tablecheck.sources.commits import committed, read_committed
 from tablecheck.streaming import payments as ps
 from tablecheck.streaming import payroll as pstream
 from tablecheck.streaming import sport_events as sstream
@@ -77,8 +80,9 @@ def test_incremental_batches_rerun_and_resume(spark, scratch):
     ps.merge_batch(pay, std, 0, bounds[0], bounds[1])
     ps.merge_batch(pay, std, 0, bounds[0], bounds[1])  # a rerun changes nothing
     ps.merge_batch(pay, std, 1, bounds[1], bounds[2])
-    assert ps.completed_batches(spark, std) == {0, 1}
-    assert ps.run_batches(pay, std, cuts) == [2, 3]  # resumes at the next batch
+    for i in (2, 3):
+        ps.merge_batch(pay, std, i, bounds[i], bounds[i + 1])
+    assert committed(spark, std) == {0, 1, 2, 3}
     got = spark_rows(ps.standing_table(spark, std))
     assert got == spark_rows(vendor_payments.vendor_payments_first_error(spark, d))
 
@@ -104,14 +108,14 @@ def test_payment_day_counts_survive_restart(spark, scratch):
         lines = (spark.readStream.schema(vendor_payments.SCHEMA).option("maxFilesPerTrigger", 1)
                  .parquet(src))
         (ps.day_counts(lines).writeStream.outputMode("update")
-         .foreachBatch(ps.append_changes(f"{state}/days"))
+         .foreachBatch(ps.append_changes(f"{state}/days", ps.fold_days))
          .option("checkpointLocation", f"{state}/checkpoint")
          .trigger(availableNow=True).start().awaitTermination())
     run()
     for f in files[2:]:
         os.link(f"{staged}/{f}", f"{src}/{f}")
     run()
-    changes = spark.read.parquet(f"{state}/days")
+    changes = read_committed(spark, f"{state}/days", ps.DAY_SCHEMA)
     got = spark_rows(changes.groupBy("payment_day").agg(*[F.max(c).alias(c)
                                                           for c in ps.DAY_COLUMNS]))
     assert got == spark_rows(ps.day_counts(raw))
@@ -142,3 +146,31 @@ def test_incremental_runs_keep_lines_extracted_later(spark, scratch):
         got = ps.incremental_payment_checks(spark, f"{scratch}/b", f"{scratch}/standing", batches)
         assert rows(got) == rows(vendor_payments.vendor_payments_first_error(spark, f"{scratch}/b"))
     assert ps.incremental_payment_checks(spark, f"{scratch}/c").count() == 0
+
+
+def test_a_batch_that_was_cut_off_is_run_again(spark, scratch, monkeypatch):
+    d, std = data_dir(), f"{scratch}/standing"
+    done = []
+
+    def stop_in_third(rows, path, number, whole=False):
+        if len(done) == 2:
+            rows.limit(20).write.parquet(f"{path}/data/{number}-stopped")
+            raise InterruptedError
+        commits.commit(rows, path, number, whole)
+        done.append(number)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(ps, "commit", stop_in_third)
+        ps.incremental_payment_checks(spark, d, std)
+    assert committed(spark, std) == set(done)
+    got = spark_rows(ps.incremental_payment_checks(spark, d, std))
+    assert got == spark_rows(vendor_payments.vendor_payments_first_error(spark, d))
+
+
+def test_many_small_writes_are_gathered(spark, scratch, monkeypatch):
+    monkeypatch.setattr(commits, "GATHER_AFTER", 3)
+    write = commits.append_changes(scratch, lambda rows: rows.groupBy("k").agg(F.max("n").alias("n")))
+    for i in [0, 1, 2, 2, 3, 4]:
+        write(spark.createDataFrame([(i % 2, i)], "k long, n long"), i)
+    got = read_committed(spark, scratch, "k long, n long")
+    assert sorted(map(tuple, got.collect())) == [(0, 2), (0, 4), (1, 3)] and len(commits._current(spark, scratch)) == 2

@@ -1,23 +1,31 @@
 """Run tablecheck jobs from the command line.
 
     python -m tablecheck TABLES_DIR [--job combined_summary] [--report-dir DIR] [--output DIR]
+                         [--complete MODULE:FUNCTION]
 
 TABLES_DIR holds one Parquet folder or file per table (sport_events.parquet,
 players.parquet, trial_balance.parquet, payroll.parquet,
-vendor_payments.parquet, rule_catalog.parquet).  The job's result is shown,
-or written as Parquet to --output.
+vendor_payments.parquet, rule_catalog.parquet); for assessment_from_exports it
+holds a folder of workbooks and CSV files per table.  The job's result is shown,
+or written as Parquet to --output.  Jobs that ask a language model need
+--complete, a function that takes a chat request and returns the answer's text.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 
-from tablecheck.plans import (combined, payroll, players, profiles, sport_events, trial_balance,
-                              vendor_payments)
+from tablecheck.plans import (combined, consistency, insights, payroll, players, profiles, quarantine,
+                              sport_events, trial_balance, vendor_payments)
 from tablecheck.session import builder
+from tablecheck.streaming import payments as payment_streams
+from tablecheck.streaming import payroll as payroll_stream
+from tablecheck.streaming import sport_events as sport_event_stream
 
-MODULES = [combined, sport_events, trial_balance, payroll, vendor_payments, players, profiles]
+MODULES = [combined, sport_events, trial_balance, payroll, vendor_payments, players, profiles, consistency,
+           quarantine, insights, payment_streams, payroll_stream, sport_event_stream]
 
 
 def jobs() -> dict:
@@ -39,11 +47,17 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--job", default="combined_summary", choices=sorted(known))
     ap.add_argument("--report-dir", default=None)
     ap.add_argument("--output", default=None)
+    ap.add_argument("--complete", default=None, metavar="MODULE:FUNCTION")
     args = ap.parse_args(argv)
-    spark = builder().getOrCreate()
     fn = known[args.job]
-    kwargs = {"report_dir": args.report_dir} if "report_dir" in inspect.signature(fn).parameters \
-        else {}
+    takes = inspect.signature(fn).parameters
+    kwargs = {"report_dir": args.report_dir} if "report_dir" in takes else {}
+    if "complete" in takes:
+        if not args.complete:
+            ap.error(f"{args.job} needs --complete")
+        module, _, name = args.complete.partition(":")
+        kwargs["complete"] = getattr(importlib.import_module(module), name)
+    spark = builder().getOrCreate()
     result = fn(spark, args.tables_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

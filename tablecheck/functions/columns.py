@@ -6,6 +6,8 @@ it stays inside whole-stage code generation and never calls Python per row.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from functools import reduce
 from operator import add
 
@@ -31,6 +33,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_TEXT_PATTERN = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$")
 
+# Dates people write: year-month-day with '-' or '/', or day/month/year.
+_YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})\z"
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+
+# Every Unicode decimal digit outside ASCII, and the ASCII digit of its value.
+_DIGITS = [chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+_VALUES = "".join(str(unicodedata.decimal(c)) for c in _DIGITS)
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -89,6 +99,17 @@ def timestamp_text(c: Column | str) -> Column:
     return F.when(F.regexp_like(t, F.lit(TIMESTAMP_TEXT_PATTERN)), t.try_cast("timestamp_ntz"))
 
 
+def date_text(c: Column | str) -> Column:
+    """A date read from text: year-month-day, separated by '-' or '/', or
+    day/month/year, with a four-digit year and any Unicode decimal digits.  A
+    trailing midnight (' 00:00:00') is ignored; impossible dates and all other
+    texts give null."""
+    t = F.regexp_replace(F.translate(as_text(c), "".join(_DIGITS), _VALUES), r" 00:00:00\z", "")
+    parts = (F.when(F.regexp_like(t, F.lit(_YEAR_FIRST)), F.regexp_replace(t, _YEAR_FIRST, "$1-$3-$4"))
+             .when(F.regexp_like(t, F.lit(_DAY_FIRST)), F.regexp_replace(t, _DAY_FIRST, "$3-$2-$1")))
+    return parts.try_cast("date")
+
+
 def iso_date_shape(c: Column | str) -> Column:
     """True when the text has the year-month-day shape; null stays null."""
     return F.regexp_like(as_text(c), F.lit(ISO_DATE_PATTERN))

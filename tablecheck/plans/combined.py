@@ -25,7 +25,8 @@ from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans import payroll, players, sport_events, trial_balance, vendor_payments
 from tablecheck.plans.common import combine_rows, load, report_path, with_dataset
 from tablecheck.rules import Rule, Suite
-from tablecheck.session import work_dir
+from tablecheck.session import table_path, work_dir
+from tablecheck.sources.exports import read_exports
 from tablecheck.sources.tables import write_report
 
 
@@ -97,6 +98,20 @@ def combined_summary(spark: SparkSession, tables_dir: str,
     return rows
 
 
+SCHEMAS = {"sport_events": sport_events.SCHEMA, "trial_balance": trial_balance.SCHEMA, "payroll": payroll.SCHEMA,
+           "vendor_payments": vendor_payments.SCHEMA, "players": players.SCHEMA}
+
+
+def assessment_from_exports(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The combined summary straight from the exports: ``tables_dir`` holds a
+    folder of workbooks and CSV files for each of the five datasets.  They are
+    typed and written as tables first, so that the suites read columns, not files."""
+    typed = work_dir(spark, "exports")
+    for name, schema in SCHEMAS.items():
+        read_exports(spark, f"{tables_dir.rstrip('/')}/{name}", schema).write.parquet(table_path(typed, name))
+    return combined_summary(spark, typed, report_dir)
+
+
 def summary_labelled(spark: SparkSession, tables_dir: str,
                      report_dir: str | None = None) -> DataFrame:
     """The combined summary with each code's short chart label (the code

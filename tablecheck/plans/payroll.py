@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.graph import connected_components
@@ -29,6 +30,14 @@ COMPONENTS = [
     "acting_allowance", "match_fee", "basic_salary_part_timer",
 ]
 
+# The columns of an export.
+SCHEMA = StructType(
+    [StructField("row_id", LongType(), False), StructField("empl_id", LongType()), StructField("pay_period", DateType()),
+     StructField("company_description", StringType())]
+    + [StructField(c, DoubleType()) for c in ["gross_salary", *COMPONENTS]]
+    + [StructField(c, StringType()) for c in ["emirates_id", "phone_number", "email_address", "bank_bankname", "iban",
+                                              "date_of_birith", "joining_date", "national_expiry_date"]])
+
 # (column, code) of the completeness rules.
 REQUIRED = [("emirates_id", "emirates_id_null"), ("phone_number", "phone_number_null"),
             ("email_address", "email_address_null"), ("bank_bankname", "bank_name_null"),
@@ -375,3 +384,43 @@ SELECT empl_id, count(*) AS lines,
   max(abs({_NN.format(c='gross_salary')} - ({_CALC}))) AS max_abs_difference
 FROM payroll GROUP BY empl_id
 """
+
+
+def employee_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per employee: each column's latest value by pay period (then
+    row id), whichever line holds it, and the columns that ``varying`` lines
+    disagree on.  Null and empty text are no value; accounts are compared
+    without spaces and dates as dates, however they are written."""
+    df = load(spark, tables_dir, "payroll").where(F.col("empl_id").isNotNull())
+    values = {c: F.col(c) for c in ["company_description", *(c for c, _ in REQUIRED)]}
+    values["iban"] = F.replace("iban", F.lit(" "), F.lit(""))
+    values = {c: F.nullif(v, F.lit("")) for c, v in values.items()} | {c: fn.date_text(c) for c, _ in DATES}
+    rows = df.select("empl_id", F.struct("pay_period", "row_id").alias("at"), *[v.alias(c) for c, v in values.items()])
+    per = rows.groupBy("empl_id").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("at"))).alias(c) for c in values],
+        *[(F.min(c) != F.max(c)).alias(f"varies_{c}") for c in values])
+    varying = F.array_compact(F.array(*[F.when(F.col(f"varies_{c}"), F.lit(c)) for c in sorted(values)]))
+    return per.select("empl_id", *values, varying.alias("varying"))
+
+
+def _date_sql(c: str) -> str:
+    """Reads a date as ``date_text`` does; of other digits it knows the Arabic-Indic ones."""
+    t = f"regexp_replace(translate({c}, '٠١٢٣٤٥٦٧٨٩', '0123456789'), ' 00:00:00$', '')"
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}(-[0-9]{{1,2}}-|/[0-9]{{1,2}}/)[0-9]{{1,2}}') "
+            f"THEN TRY_CAST(replace({t}, '/', '-') AS DATE) "
+            f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN "
+            f"TRY_CAST(concat_ws('-', split_part({t}, '/', 3), split_part({t}, '/', 2), split_part({t}, '/', 1)) AS DATE) END")
+
+
+_MASTER = ({c: f"nullif({c}, '')" for c in ["company_description", *(c for c, _ in REQUIRED)]}
+           | {"iban": "nullif(replace(iban, ' ', ''), '')"} | {c: _date_sql(c) for c, _ in DATES})
+
+EMPLOYEE_MASTER_SQL = f"""
+WITH v AS (SELECT row_id, empl_id, pay_period, {', '.join(f'{v} AS {c}' for c, v in _MASTER.items())}
+           FROM payroll WHERE empl_id IS NOT NULL)
+SELECT empl_id,
+  {', '.join(f"(list({c} ORDER BY pay_period DESC, row_id DESC) FILTER (WHERE {c} IS NOT NULL))[1] AS {c}" for c in _MASTER)},
+  list_filter([{', '.join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in sorted(_MASTER))}],
+              lambda x: x IS NOT NULL) AS varying
+FROM v GROUP BY empl_id
+"""

@@ -32,6 +32,11 @@ CONTRACT = StructType([
     StructField("ending_balance", DoubleType()),
 ])
 
+# The columns of an export.
+SCHEMA = StructType([
+    StructField("row_id", LongType(), False), CONTRACT["company_code"], StructField("fiscal_year", LongType()),
+    StructField("gl_account", StringType()), StructField("account_name", StringType()), *CONTRACT.fields[1:]])
+
 CONTROL = "Other System/Control Accounts"
 
 # (code, account type, amount column, sign that is not allowed)
@@ -272,3 +277,31 @@ SELECT row_id,
     + {_NN.format(c='debit_balance')} + {_NN.format(c='credit_balance')})) <= 0.005, false) AS rolls_forward
 FROM trial_balance
 """
+
+
+def trial_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and year, lines, debits, credits and their difference of each
+    account type and in all, and whether the year balances (in the total row).
+    Missing companies and types are groups of their own; missing amounts count 0."""
+    df = load(spark, tables_dir, "trial_balance")
+    amount = lambda c: F.coalesce(fn.nan_to_null(c), F.lit(0.0))
+    company, year, kind = (F.col(c) for c in ("company_code", "fiscal_year", "account_type"))
+    sums = df.groupingSets([[company, year, kind], [company, year]], company, year, kind).agg(
+        (F.grouping("account_type") == 1).alias("is_total"), F.count(F.lit(1)).alias("lines"),
+        F.sum(amount("debit_balance")).alias("debits"), F.sum(amount("credit_balance")).alias("credits"))
+    difference = F.round(F.col("debits") + F.col("credits"), 2)
+    return sums.select("company_code", "fiscal_year", "account_type", "is_total", "lines", "debits", "credits",
+                       difference.alias("difference"), F.when(F.col("is_total"), difference == 0).alias("balanced"))
+
+
+TRIAL_BALANCE_TOTALS_SQL = f"""
+WITH s AS (
+  SELECT company_code, fiscal_year, account_type, grouping(account_type) = 1 AS is_total, count(*) AS lines,
+         sum(coalesce({_NN.format(c='debit_balance')}, 0)) AS debits,
+         sum(coalesce({_NN.format(c='credit_balance')}, 0)) AS credits
+  FROM trial_balance
+  GROUP BY GROUPING SETS ((company_code, fiscal_year, account_type), (company_code, fiscal_year)))
+SELECT *, round(debits + credits, 2) AS difference,
+       CASE WHEN is_total THEN round(debits + credits, 2) = 0 END AS balanced
+FROM s
+"""

@@ -12,12 +12,13 @@ as the source states it; ``flag_when`` offers 'different' and 'late').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.prepare import distinct_rows, duplicate_members
+from tablecheck.operators.similar import folded, similar_texts
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
 from tablecheck.rules import Suite, not_null, payment_terms
@@ -42,12 +43,12 @@ def with_delay(payments: DataFrame) -> DataFrame:
                                fn.micros_between("invoice_date", "payment_date"))
 
 
-def derive(groups: DataFrame, term_width: int = 2) -> DataFrame:
-    """Delay and term in days for de-duplicated groups."""
+def derive(groups: DataFrame, term_width: int = 2, extra: tuple[str, ...] = ("group_rows",)) -> DataFrame:
+    """Delay and term in days for de-duplicated groups, and the ``extra`` columns they have."""
     return groups.select(*PREPARED_COLUMNS[:-2],
                          fn.floor_days("delay_micros").alias("delay_days"),
                          fn.term_days("payt", term_width).alias("term_days"),
-                         *[c for c in ("group_rows",) if c in groups.columns])
+                         *[c for c in extra if c in groups.columns])
 
 
 def prepare(payments: DataFrame, term_width: int = 2) -> DataFrame:
@@ -280,3 +281,59 @@ SELECT name_1, count(*) AS paid_lines,
          AS max_lag_days
 FROM vendor_payments WHERE payment_date IS NOT NULL GROUP BY name_1
 """
+
+
+def vendor_name_matches(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of vendor names that differ only in case, white space or up to
+    ``max_edits`` typing errors, with the rows holding each, to merge vendors.
+    Names are compared in folded form (see ``folded``)."""
+    names = (load(spark, tables_dir, "vendor_payments").where("name_1 is not null")
+             .groupBy("name_1").agg(F.count(F.lit(1)).alias("rows")).withColumn("form", folded(F.col("name_1"))))
+    forms = names.select("form").distinct()
+    near = similar_texts(forms, "form", max_edits)
+    same = forms.select(F.col("form").alias("a"), F.col("form").alias("b"), F.lit(0).alias("edits"))
+    side = lambda form, n: names.select(F.col("form").alias(form), F.struct("name_1", "rows").alias(n))
+    pairs = near.union(same).join(side("a", "x"), "a").join(side("b", "y"), "b")
+    first, second = F.least("x", "y"), F.greatest("x", "y")
+    return (pairs.where((F.col("edits") > 0) | (F.col("x.name_1") < F.col("y.name_1")))
+            .select(first["name_1"].alias("name_a"), second["name_1"].alias("name_b"), "edits",
+                    first["rows"].alias("rows_a"), second["rows"].alias("rows_b")))
+
+
+VENDOR_NAME_MATCHES_SQL = """
+WITH n AS (SELECT name_1, count(*) AS rows, trim(regexp_replace(lower(name_1), '\\s+', ' ', 'g')) AS form
+           FROM vendor_payments WHERE name_1 IS NOT NULL GROUP BY name_1)
+SELECT a.name_1 AS name_a, b.name_1 AS name_b, CAST(levenshtein(a.form, b.form) AS INTEGER) AS edits,
+       a.rows AS rows_a, b.rows AS rows_b
+FROM n a JOIN n b ON a.name_1 < b.name_1 AND levenshtein(a.form, b.form) <= 2
+"""
+
+
+def vendor_double_payments(spark: SparkSession, tables_dir: str, gap_hours: int = 48) -> DataFrame:
+    """Invoices paid again soon: runs of two or more distinct payment times of
+    one invoice (order and invoice time), each at most ``gap_hours`` after the
+    one before.  Lines extracted again add to ``lines`` only."""
+    invoice = ["purchase_order", "invoice_date"]
+    times = (load(spark, tables_dir, "vendor_payments").where("payment_date is not null")
+             .groupBy(*invoice, "payment_date").agg(F.count(F.lit(1)).alias("lines")))
+    order = Window.partitionBy(*invoice).orderBy("payment_date")
+    since = fn.micros_between(F.lag("payment_date").over(order), "payment_date")
+    runs = (times.withColumn("starts", (since > gap_hours * 3_600_000_000).cast("int"))
+            .withColumn("run", F.sum(F.coalesce("starts", F.lit(0))).over(order)))
+    return (runs.groupBy(*invoice, "run")
+            .agg(F.min("payment_date").alias("first_payment"), F.max("payment_date").alias("last_payment"),
+                 F.count(F.lit(1)).alias("payments"), F.sum("lines").alias("lines"))
+            .where("payments >= 2").drop("run"))
+
+
+VENDOR_DOUBLE_PAYMENTS_SQL = """
+WITH t AS (SELECT purchase_order, invoice_date, payment_date, count(*) AS lines FROM vendor_payments
+           WHERE payment_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, coalesce(payment_date - lag(payment_date) OVER w > INTERVAL 48 HOURS, false) AS starts
+      FROM t WINDOW w AS (PARTITION BY purchase_order, invoice_date ORDER BY payment_date)),
+r AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY purchase_order, invoice_date ORDER BY payment_date) AS run
+      FROM s)
+SELECT purchase_order, invoice_date, min(payment_date) AS first_payment, max(payment_date) AS last_payment,
+       count(*) AS payments, CAST(sum(lines) AS BIGINT) AS lines
+FROM r GROUP BY purchase_order, invoice_date, run HAVING count(*) >= 2
+"""

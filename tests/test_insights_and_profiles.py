@@ -61,3 +61,20 @@ def test_insight_requests_cover_every_dataset(spark):
     got = {r.dataset for r in insights.insight_requests(spark, data_dir()).collect()}
     assert got == {"sport_events", "trial_balance", "payroll", "vendor_payments", "players",
                    "player_events"}
+
+
+def test_a_restart_repeats_no_finished_call(spark, scratch):
+    summary = spark.createDataFrame([("a", o, "x", 3) for o in ["p", "q", None, "bad"]],
+                                    "dataset string, owner string, error string, error_count bigint")
+    requests = requests_from(summary, ("dataset", "owner"))
+
+    def first(req):
+        if "Owner: bad" in req["messages"][-1]["content"]:
+            raise TimeoutError("model did not answer")
+        return "first"
+    got = {r.owner: r for r in interpret(requests, first, scratch, calls_per_write=1).collect()}
+    assert [got[o].insight for o in ("p", "q", None, "bad")] == ["first"] * 3 + [None]
+    assert got["bad"].call_error and got["p"].summary_text == "x: 3"
+    got = {r.owner: r for r in interpret(requests, lambda req: "second", scratch).collect()}
+    assert {o: r.insight for o, r in got.items()} == {"p": "first", "q": "first", None: "first", "bad": "second"}
+    assert not any(r.call_error for r in got.values())

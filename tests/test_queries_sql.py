@@ -3,7 +3,7 @@ tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from tablecheck.plans import (combined, insights, payroll, players, profiles, sport_events,
+from tablecheck.plans import (combined, consistency, insights, payroll, players, profiles, sport_events,
                               trial_balance, vendor_payments)
 from tablecheck.streaming import payments as payment_streams
 from tablecheck.streaming import payroll as payroll_stream
@@ -91,6 +91,11 @@ CASES = [
     (trial_balance.trial_balance_balance_roll, trial_balance.TRIAL_BALANCE_BALANCE_ROLL_SQL),
     (trial_balance.trial_balance_account_type_variants,
      trial_balance.TRIAL_BALANCE_ACCOUNT_TYPE_VARIANTS_SQL),
+    (trial_balance.trial_balance_totals, trial_balance.TRIAL_BALANCE_TOTALS_SQL),
+    (vendor_payments.vendor_name_matches, vendor_payments.VENDOR_NAME_MATCHES_SQL),
+    (vendor_payments.vendor_double_payments, vendor_payments.VENDOR_DOUBLE_PAYMENTS_SQL),
+    (payroll.employee_master, payroll.EMPLOYEE_MASTER_SQL),
+    (consistency.entity_consistency, consistency.ENTITY_CONSISTENCY_SQL),
 ]
 
 

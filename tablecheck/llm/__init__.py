@@ -1,5 +1,5 @@
 """Preparing text corpora for language-model training.
 
-One module per operation, each a function from DataFrame to DataFrame;
-``jobs`` applies them to a folder of tables.
+One module per operation: functions from DataFrame to DataFrame, and one that
+applies them to a folder of tables.
 """

@@ -46,7 +46,8 @@ class Capacity:
     tokens: int = 2048
     documents: int = 2048
     attention: int = 2048 * 2048
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    # Documents and attention only decide between equal remainders of tokens.
+    weights: tuple[float, float, float] = (1.0, 1e-8, 1e-8)
     by: str = "norm"
 
 

@@ -124,7 +124,8 @@ def measure(docs: DataFrame, names: Sequence[str] = tuple(MEASURES)) -> DataFram
     """``docs`` with the named measures of its text; columns that have such a
     name are replaced.  A null text has no words."""
     text = text_column(docs)
-    rows = docs.drop(*names).withColumn("__words", words(text))
+    # As a generated column the words are split once per row, also where a filter uses them.
+    rows = docs.drop(*names).select("*", F.explode(F.array(words(text))).alias("__words"))
     return rows.select("*", *[MEASURES[n](text, F.col("__words")).alias(n) for n in names]).drop("__words")
 
 

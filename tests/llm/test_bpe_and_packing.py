@@ -69,3 +69,8 @@ def test_every_capacity_holds(by):
         assert own.sum() <= 100 and len(own) <= 4 and (own**2).sum() <= capacity.attention
     with pytest.raises(ValueError):
         packing.best_fit(np.array([101]), capacity)
+
+
+def test_a_piece_goes_where_it_fits_exactly():
+    sequence, _ = packing.best_fit(np.array([1998, 1000, 999, 49]), packing.Capacity())
+    assert sequence[3] == sequence[1] == sequence[2] != sequence[0]

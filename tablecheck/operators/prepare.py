@@ -33,19 +33,16 @@ def distinct_rows(df: DataFrame, cols: Sequence[str], row_id: str = "row_id",
     return df.groupBy(*cols).agg(*aggs)
 
 
-def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id",
-                      hot_rows: int | None = 100_000) -> DataFrame:
+def duplicate_members(df: DataFrame, cols: Sequence[str], row_id: str = "row_id") -> DataFrame:
     """One row per row that is not the kept one of its group of identical
     ``cols``: the kept (smallest) row id, the group's size and the dropped
     row id.  Groups are reduced by a partial aggregation and joined back to
-    the rows; groups of at least ``hot_rows`` copies are split across tasks
-    (see ``lookup``), so no group is gathered in one place."""
+    the rows (see ``lookup``), so no group is gathered in one place."""
     kept = (df.groupBy(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)])
             .agg(F.min(row_id).alias("__kept"), F.count(F.lit(1)).alias("group_rows"))
             .where(F.col("group_rows") >= 2))
     rows = df.select(*cols, row_id)
-    joined = lookup(rows, kept, list(cols), [f"__k{i}" for i in range(len(cols))], "inner",
-                    hot_rows=hot_rows)
+    joined = lookup(rows, kept, list(cols), [f"__k{i}" for i in range(len(cols))], "inner")
     return (joined.where(F.col(row_id) != F.col("__kept"))
             .select(F.col("__kept").alias(row_id), "group_rows",
                     F.col(row_id).alias("dropped_row_id")))
@@ -63,25 +60,15 @@ def _null_safe(left_cols: list, right_cols: list):
 
 
 def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
-           right_on: str | Sequence[str], how: str = "left", cardinality: str = "m:m",
-           hot_rows: int | None = None, max_buckets: int = 4096,
-           max_hot_keys: int = 10_000) -> DataFrame:
+           right_on: str | Sequence[str], how: str = "left", cardinality: str = "m:m") -> DataFrame:
     """Equi-join on one or more key columns where nulls match each other (as
     in pandas).
 
     Spark plans ``<=>`` as an ordinary hash key, so the join shuffles or
-    broadcasts as any equi-join.  ``cardinality`` ('1:1', '1:m', 'm:1' or
+    broadcasts as any equi-join, and adaptive execution splits the rows of a key
+    that holds many over several tasks.  ``cardinality`` ('1:1', '1:m', 'm:1' or
     'm:m') states which sides must hold each key at most once; a side that
     breaks it raises ``ValueError`` before the join runs.
-
-    With ``hot_rows``, keys holding at least that many left rows (null keys
-    included) are split: a key's left rows are spread over about one bucket
-    per ``hot_rows`` rows (at most ``max_buckets``) and its right rows copied
-    into every bucket, so one key's work is shared by many tasks in
-    proportion to its size and every left row still meets all its matches.
-    The hot keys are found with one partial aggregation; at most
-    ``max_hot_keys`` of them (the largest) are broadcast, and other keys join
-    unsalted, so the result is exact either way.
     """
     lk, rk = _keys(left_on), _keys(right_on)
     if cardinality not in ("1:1", "1:m", "m:1", "m:m"):
@@ -90,32 +77,7 @@ def lookup(left: DataFrame, right: DataFrame, left_on: str | Sequence[str],
         unique = cardinality[0 if side == "left" else 2] == "1"
         if unique and df.groupBy(*key).count().where(F.col("count") > 1).limit(1).count():
             raise ValueError(f"{side} side repeats values of {key}, breaking {cardinality}")
-    if hot_rows is None:
-        return left.join(right, _null_safe([left[c] for c in lk], [right[c] for c in rk]), how)
-    if how not in ("left", "inner"):
-        raise ValueError("hot-key splitting supports left and inner joins")
-
-    hk = [f"__hot_key{i}" for i in range(len(lk))]
-    buckets = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(hot_rows)) + 1)
-    hot = (left.groupBy(*[F.col(c).alias(h) for c, h in zip(lk, hk)])
-           .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_rows)
-           .orderBy(F.desc("__n")).limit(max_hot_keys)
-           .select(*hk, buckets.cast("int").alias("__buckets")))
-    lh = left.join(F.broadcast(hot), _null_safe([F.col(c) for c in lk], [F.col(h) for h in hk]),
-                   "left")
-    rh = right.join(F.broadcast(hot), _null_safe([F.col(c) for c in rk], [F.col(h) for h in hk]),
-                    "left")
-    is_hot = F.col("__buckets").isNotNull()
-    lsalt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                                  F.col("__buckets"))).otherwise(F.lit(0))
-    rsalt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.col("__buckets") - 1))
-                      .otherwise(F.array(F.lit(0))))
-    ls = lh.select(*left.columns, lsalt.cast("int").alias("__salt")).alias("__l")
-    rs = rh.select(*right.columns, rsalt.alias("__salt")).alias("__r")
-    cond = (_null_safe([F.col(f"__l.{c}") for c in lk], [F.col(f"__r.{c}") for c in rk])
-            & (F.col("__l.__salt") == F.col("__r.__salt")))
-    return ls.join(rs, cond, how).select(*[F.col(f"__l.{c}") for c in left.columns],
-                                         *[F.col(f"__r.{c}") for c in right.columns])
+    return left.join(right, _null_safe([left[c] for c in lk], [right[c] for c in rk]), how)
 
 
 def key_counts(df: DataFrame, key: str, name: str = "row_count") -> DataFrame:
@@ -170,12 +132,11 @@ def with_row_id(df: DataFrame, key: str | None = None, name: str = "row_id") ->
                      F.col("_metadata.row_index").alias("source_row"), *df.columns)
 
 
-def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("row_id",),
-                     row_id: str = "row_id", hot_rows: int | None = 100_000) -> DataFrame:
+def exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("row_id",), row_id: str = "row_id") -> DataFrame:
     """Rows equal to an earlier row in every column but ``ignore`` (nulls
     equal): one row per repeat with the kept (smallest) row id, the group's
     size and the repeat's row id."""
-    return duplicate_members(df, [c for c in df.columns if c not in ignore], row_id, hot_rows)
+    return duplicate_members(df, [c for c in df.columns if c not in ignore], row_id)
 
 
 def max_distinct(df: DataFrame, key: str, col: str, limit: int = 1,

@@ -148,20 +148,21 @@ FAILURE_DATASETS = ["sport_events", "trial_balance", "payroll", "vendor_payments
 
 def error_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of codes failing on the same row, per dataset, with the rows
-    failing both.  Only rows failing two or more codes emit pairs, at most one
-    per pair of the suite's codes; the count per pair is aggregated partially
-    in every task."""
+    failing both.  Rows are counted per set of codes first, so only distinct
+    sets form pairs."""
     checks = row_checks(spark, tables_dir, FAILURE_DATASETS)
     out = None
     for name in FAILURE_DATASETS:
         res = checks[name]
-        codes = F.array_sort(F.array_compact(res.error_codes()))
+        sets = (res.flagged.where(res.error_count() >= 2)
+                .groupBy(F.array_sort(F.array_compact(res.error_codes())).alias("codes"))
+                .agg(F.count(F.lit(1)).alias("n")))
+        codes = F.col("codes")
         pairs = F.flatten(F.transform(codes, lambda a, i: F.transform(
             F.slice(codes, i + 2, F.lit(max(len(res.codes), 1))),
             lambda b: F.struct(a.alias("error_a"), b.alias("error_b")))))
-        rows = (res.flagged.where(res.error_count() >= 2)
-                .select(F.explode(pairs).alias("p"))
-                .groupBy("p.error_a", "p.error_b").agg(F.count(F.lit(1)).alias("row_count")))
+        rows = (sets.select(F.explode(pairs).alias("p"), "n")
+                .groupBy("p.error_a", "p.error_b").agg(F.sum("n").alias("row_count")))
         rows = with_dataset(rows, name)
         out = rows if out is None else out.unionByName(rows)
     return out

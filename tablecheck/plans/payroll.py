@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from tablecheck.functions import columns as fn
 from tablecheck.operators.graph import connected_components
-from tablecheck.operators.prepare import distinct_per_key, exact_duplicates, lookup
+from tablecheck.operators.prepare import distinct_per_key, exact_duplicates
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import combine_rows, load, report_path, write_and_count
 from tablecheck.rules import Suite, matches, not_null, reconciles, value
@@ -55,11 +55,6 @@ REPORT_COLUMNS = ["row_id", "empl_id", "company_description", "gross_salary",
 
 ACCOUNT_CODE = "multiple_accounts"
 
-# An account paid to at least this many employees is split across tasks when
-# its employees are gathered (see ``lookup``).
-HOT_ACCOUNT_ROWS = 200_000
-
-
 def calculated_gross():
     """The 22 components added left to right; NaN counts as missing."""
     return lambda s: fn.row_total([value(c)(s) for c in COMPONENTS])
@@ -183,16 +178,12 @@ def payroll_failures_by_employee(spark: SparkSession, tables_dir: str) -> DataFr
 
 def shared_accounts(payroll: DataFrame) -> DataFrame:
     """Accounts that receive pay for two or more employees, with those
-    employees.  Employees per account are counted first (partially, per
-    task); lists are built only for the shared accounts."""
+    employees.  Lines are reduced to one row per pair in every task first."""
     pairs = (payroll.where(F.col("iban").isNotNull() & F.col("empl_id").isNotNull())
              .select("iban", "empl_id").distinct())
-    shared = (pairs.groupBy("iban").agg(F.count(F.lit(1)).alias("employee_count"))
-              .where(F.col("employee_count") >= 2))
-    shared = shared.withColumnRenamed("iban", "shared_iban")
-    members = lookup(pairs, shared, "iban", "shared_iban", "inner", hot_rows=HOT_ACCOUNT_ROWS)
-    return members.groupBy("iban", "employee_count").agg(
-        F.array_sort(F.collect_list("empl_id")).alias("empl_ids"))
+    return pairs.groupBy("iban").agg(
+        F.count(F.lit(1)).alias("employee_count"),
+        F.array_sort(F.collect_list("empl_id")).alias("empl_ids")).where(F.col("employee_count") >= 2)
 
 
 def shared_iban_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecheck.functions import columns as fn
-from tablecheck.operators.prepare import distinct_rows, duplicate_members
+from tablecheck.operators.prepare import distinct_rows
 from tablecheck.operators.similar import folded, similar_texts
 from tablecheck.operators.validation import ValidationResult, validate
 from tablecheck.plans.common import load, report_path, write_and_count
@@ -120,12 +120,12 @@ def vendor_payments_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_payments_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of two or more identical lines: the kept row id, the group's size
-    and the dropped row ids.  Repeats are found in long form first (see
-    ``duplicate_members``), so lists are only built for groups that repeat."""
+    and the dropped row ids, ascending."""
     lines = with_delay(load(spark, tables_dir, "vendor_payments"))
-    members = duplicate_members(lines, GROUP_KEY)
-    return members.groupBy("row_id", "group_rows").agg(
-        F.array_sort(F.collect_list("dropped_row_id")).alias("dropped_row_ids"))
+    groups = lines.groupBy(*GROUP_KEY).agg(F.array_sort(F.collect_list("row_id")).alias("ids"))
+    return groups.where(F.size("ids") >= 2).select(
+        F.col("ids")[0].alias("row_id"), F.size("ids").cast("long").alias("group_rows"),
+        F.slice("ids", F.lit(2), F.size("ids")).alias("dropped_row_ids"))
 
 
 def vendor_term_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:

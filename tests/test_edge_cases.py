@@ -318,26 +318,22 @@ def test_column_contract_ddl():
         ("company_code", "bigint"), ("account_type", "string")]
 
 
-def test_hot_keys_are_split_without_changing_the_join(spark):
-    rows = [(i, None if i % 7 == 0 else ("HOT" if i % 3 else f"K{i % 5}")) for i in range(300)]
-    left = spark.createDataFrame(rows, "l bigint, k string")
-    right = spark.createDataFrame([(j, None if j % 11 == 0 else ("HOT" if j % 2 else f"K{j % 4}"))
-                                   for j in range(40)], "r bigint, k2 string")
-    plain = sorted(lookup(left, right, "k", "k2").collect())
-    split = lookup(left, right, "k", "k2", hot_rows=20, max_buckets=5)
-    assert sorted(split.collect()) == plain
-    assert sorted(lookup(left, right, "k", "k2", "inner", hot_rows=20).collect()) == \
-        sorted(r for r in plain if r.r is not None)
-
-
-def test_player_pairs_same_with_hot_categories_split(spark):
-    from tests.helpers import data_dir
-    d = data_dir("odd")
-    pl = spark.read.schema(players.SCHEMA).parquet(f"{d}/players.parquet")
-    ev = spark.read.schema(sport_events.SCHEMA).parquet(f"{d}/sport_events.parquet")
-    a = sorted(players.pair(pl, ev, hot_rows=None).collect())
-    b = sorted(players.pair(pl, ev, hot_rows=3).collect())
-    assert a == b and len(a) > 0
+def test_a_key_with_most_rows_is_split_over_tasks(spark):
+    small = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.skewJoin.skewedPartitionFactor": "1",
+             "adaptive.advisoryPartitionSizeInBytes": "1k", "autoBroadcastJoinThreshold": "-1",
+             "adaptive.autoBroadcastJoinThreshold": "-1"}
+    left = spark.range(20_000, numPartitions=8).selectExpr("id as l", "if(id % 4 = 0, cast(id as string), null) as k")
+    right = spark.createDataFrame([(1, None), (2, None), (3, "4")], "r bigint, k2 string")
+    before = {c: spark.conf.get(f"spark.sql.{c}", None) for c in small}
+    try:
+        for c, v in small.items():
+            spark.conf.set(f"spark.sql.{c}", v)
+        joined = lookup(left, right, "k", "k2")
+        assert len(joined.collect()) == 5_000 + 2 * 15_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for c, v in before.items():
+            spark.conf.unset(f"spark.sql.{c}") if v is None else spark.conf.set(f"spark.sql.{c}", v)
 
 
 def test_duplicate_long_and_grouped_forms(spark):
@@ -347,8 +343,6 @@ def test_duplicate_long_and_grouped_forms(spark):
     want = [(1, 3, 2), (1, 3, 3), (4, 2, 6)]
     assert sorted(tuple(r) for r in exact_duplicates(df).collect()) == want
     assert sorted(tuple(r) for r in duplicate_members(df, ["x", "y"]).collect()) == want
-    # Hot groups split across tasks give the same rows.
-    assert sorted(tuple(r) for r in exact_duplicates(df, hot_rows=2).collect()) == want
 
 
 def test_command_line_lists_every_job():

@@ -101,14 +101,13 @@ def test_payment_preparation_matches_brute_force(spark, rows):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.sampled_from([None, "a", "b", "c"]), max_size=30),
-       st.lists(st.sampled_from([None, "a", "b", "d"]), max_size=12),
-       st.sampled_from([None, 1, 3]))
-def test_null_safe_join_matches_nested_loops(spark, lkeys, rkeys, hot):
+       st.lists(st.sampled_from([None, "a", "b", "d"]), max_size=12))
+def test_null_safe_join_matches_nested_loops(spark, lkeys, rkeys):
     from tablecheck.operators.prepare import lookup
     left = spark.createDataFrame(list(enumerate(lkeys)), "l bigint, k string")
     right = spark.createDataFrame(list(enumerate(rkeys)), "r bigint, k2 string")
     got = sorted((r.l, r.r if r.r is not None else -1)
-                 for r in lookup(left, right, "k", "k2", hot_rows=hot, max_buckets=4).collect())
+                 for r in lookup(left, right, "k", "k2").collect())
     want = []
     for i, a in enumerate(lkeys):
         matches = [j for j, b in enumerate(rkeys) if a == b]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecheck.llm.tasks import held, require, ship_package, sliced, text_column
 
 #: Bytes of each store of known words or pieces; a full one starts afresh.
-KNOWN = 1 << 27
+KNOWN = 200 << 20
 
 #: How byte-level tokenizers split text into pieces.
 SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -138,7 +138,7 @@ class Scorer:
 
     def __init__(self, terms: dict[str, float], harmless: frozenset[str] = frozenset(),
                  misspelled: dict[str, float] | None = None):
-        self.terms, self.weights = terms, Known(Matcher(terms, harmless, misspelled), KNOWN // 2)
+        self.terms, self.weights = terms, Known(Matcher(terms, harmless, misspelled), KNOWN // 3)
 
     def score(self, text: str) -> float:
         """0 to 1: the chance that some stretch of the text is abusive."""

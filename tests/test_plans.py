@@ -56,11 +56,12 @@ def test_dedup_is_one_shuffle(spark):
     assert p.count("Exchange hashpartitioning") == 1
 
 
-def test_pairing_broadcasts_only_a_capped_hot_key_list(spark):
+def test_pairing_broadcasts_nothing_beyond_the_size_limit(spark):
     from tablecheck.plans import players
-    p = plan(players.players_event_pairs(spark, data_dir()))
-    lines = p.splitlines()
-    for i, line in enumerate(lines):
-        if "BroadcastExchange" in line and "ReusedExchange" not in line:
-            below = "\n".join(lines[i + 1:i + 3])
-            assert "TakeOrderedAndProject" in below, below
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every table is beyond it
+    try:
+        p = plan(players.players_event_pairs(spark, data_dir()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Broadcast" not in p and p.count("SortMergeJoin") == 1

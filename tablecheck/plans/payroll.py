@@ -394,7 +394,7 @@ def employee_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select("empl_id", *values, varying.alias("varying"))
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     """Reads a date as ``date_text`` does; of other digits it knows the Arabic-Indic ones."""
     t = f"regexp_replace(translate({c}, '٠١٢٣٤٥٦٧٨٩', '0123456789'), ' 00:00:00$', '')"
     return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}(-[0-9]{{1,2}}-|/[0-9]{{1,2}}/)[0-9]{{1,2}}') "
@@ -404,7 +404,7 @@ def _date_sql(c: str) -> str:
 
 
 _MASTER = ({c: f"nullif({c}, '')" for c in ["company_description", *(c for c, _ in REQUIRED)]}
-           | {"iban": "nullif(replace(iban, ' ', ''), '')"} | {c: _date_sql(c) for c, _ in DATES})
+           | {"iban": "nullif(replace(iban, ' ', ''), '')"} | {c: date_sql(c) for c, _ in DATES})
 
 EMPLOYEE_MASTER_SQL = f"""
 WITH v AS (SELECT row_id, empl_id, pay_period, {', '.join(f'{v} AS {c}' for c, v in _MASTER.items())}

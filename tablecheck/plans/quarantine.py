@@ -15,14 +15,14 @@ from tablecheck.plans.common import load, report_path, with_dataset
 QUARANTINED = "quarantined"
 
 
-def kept_payments(payments: DataFrame) -> tuple[ValidationResult, list[str]]:
+def kept_payments(payments: DataFrame, columns: list[str] | None = None) -> tuple[ValidationResult, list[str]]:
     """The checks of vendor payments on the line that each group of repeated
-    lines keeps, with all of that line's own columns."""
-    lines = vendor_payments.with_delay(payments)
+    lines keeps, with that line's own ``columns`` (all unless named)."""
+    columns, lines = columns or payments.columns, vendor_payments.with_delay(payments)
     kept = (lines.groupBy(*vendor_payments.GROUP_KEY)
-            .agg(F.min(F.struct("row_id", F.struct(*payments.columns).alias("line"))).alias("kept")))
+            .agg(F.min(F.struct("row_id", F.struct(*columns).alias("line"))).alias("kept")))
     prepared = vendor_payments.derive(kept.withColumn("row_id", F.col("kept.row_id")), extra=("kept",))
-    return validate(prepared, vendor_payments.suite()), [f"kept.line.{c}" for c in payments.columns]
+    return validate(prepared, vendor_payments.suite()), [f"kept.line.{c}" for c in columns]
 
 
 def split_rows(res: ValidationResult, columns: list[str], path: str) -> None:

@@ -17,15 +17,15 @@ import argparse
 import importlib
 import inspect
 
-from tablecheck.plans import (combined, consistency, insights, payroll, players, profiles, quarantine,
-                              sport_events, trial_balance, vendor_payments)
+from tablecheck.plans import (audit, combined, consistency, contracts, history, hotspots, insights, payroll, players,
+                              profiles, quarantine, repairs, sport_events, trial_balance, vendor_payments)
 from tablecheck.session import builder
 from tablecheck.streaming import payments as payment_streams
 from tablecheck.streaming import payroll as payroll_stream
 from tablecheck.streaming import sport_events as sport_event_stream
 
 MODULES = [combined, sport_events, trial_balance, payroll, vendor_payments, players, profiles, consistency,
-           quarantine, insights, payment_streams, payroll_stream, sport_event_stream]
+           quarantine, repairs, audit, history, hotspots, contracts, insights, payment_streams, payroll_stream, sport_event_stream]
 
 
 def jobs() -> dict:

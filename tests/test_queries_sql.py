@@ -3,8 +3,8 @@ tables and on the odd ones (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from tablecheck.plans import (combined, consistency, insights, payroll, players, profiles, sport_events,
-                              trial_balance, vendor_payments)
+from tablecheck.plans import (audit, combined, consistency, contracts, history, hotspots, insights, payroll, players,
+                              profiles, repairs, sport_events, trial_balance, vendor_payments)
 from tablecheck.streaming import payments as payment_streams
 from tablecheck.streaming import payroll as payroll_stream
 from tablecheck.streaming import sport_events as sport_event_stream
@@ -96,6 +96,11 @@ CASES = [
     (vendor_payments.vendor_double_payments, vendor_payments.VENDOR_DOUBLE_PAYMENTS_SQL),
     (payroll.employee_master, payroll.EMPLOYEE_MASTER_SQL),
     (consistency.entity_consistency, consistency.ENTITY_CONSISTENCY_SQL),
+    (audit.trial_balance_audit_sample, audit.TRIAL_BALANCE_AUDIT_SAMPLE_SQL),
+    (repairs.payroll_repairs, repairs.PAYROLL_REPAIRS_SQL),
+    (history.quality_history, history.QUALITY_HISTORY_SQL),
+    (hotspots.failure_hotspots, hotspots.FAILURE_HOTSPOTS_SQL),
+    (contracts.inferred_contracts, contracts.INFERRED_CONTRACTS_SQL),
 ]
 
 

@@ -127,8 +127,11 @@ def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each dataset is one aggregation over its flags; payroll adds its
     per-employee account rule."""
     out = None
-    for name, res in row_checks(spark, tables_dir).items():
-        line = res.scorecard(first_only=FIRST_ONLY[name])
+    for name in CHECKS:
+        if name == "player_events":  # counted without forming every pair
+            line = players.coverage_counts(spark, tables_dir).select("*", (F.col("failed_rows") > 0).cast("long").alias("distinct_errors"))
+        else:
+            line = CHECKS[name](spark, tables_dir).scorecard(first_only=FIRST_ONLY[name])
         if name == "payroll":
             emps = (payroll.accounts_per_employee(load(spark, tables_dir, "payroll"))
                     .agg((F.count_if(F.col("iban_count") > 1) > 0).cast("bigint").alias("extra")))

@@ -84,6 +84,23 @@ def coverage(spark: SparkSession, tables_dir: str) -> ValidationResult:
     return validate(pairs(spark, tables_dir), coverage_suite())
 
 
+def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all pairs (total_rows) and those that fail (failed_rows).
+
+    Players with equal contract dates and events with equal dates are counted
+    first.  Dates repeat, so even in a category with very many players and
+    events few combinations are compared, not every pair."""
+    players = drop_sentinel(drop_sentinel(_players(spark, tables_dir), "player_event_category_id"), "player_contract_signing_date")
+    contracts = (players.groupBy("player_event_category_id", "player_contract_signing_date", "player_contract_end_date")
+                 .agg(F.count(F.lit(1)).alias("players")))
+    dates = (drop_sentinel(_events(spark, tables_dir), "event_category_id")
+             .groupBy("event_category_id", "event_start_date", "event_end_date").agg(F.count(F.lit(1)).alias("events")))
+    res = validate(lookup(contracts, dates, "player_event_category_id", "event_category_id", "left"), coverage_suite())
+    pairs = F.col("players") * F.coalesce("events", F.lit(1))
+    return res.flagged.agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("total_rows"),
+                           F.coalesce(F.sum(F.when(res.any_failure(), pairs)), F.lit(0)).alias("failed_rows"))
+
+
 def player_checks(spark: SparkSession, tables_dir: str) -> ValidationResult:
     return validate(_players(spark, tables_dir), player_suite())
 
@@ -134,7 +151,7 @@ def players_annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def players_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line over pairs and player records."""
-    pv = coverage(spark, tables_dir).verdict().select(
+    pv = coverage_counts(spark, tables_dir).select(
         F.col("total_rows").alias("total_pairs"), F.col("failed_rows").alias("failed_pairs"))
     rv = player_checks(spark, tables_dir).verdict().select(
         F.col("total_rows").alias("total_players"), F.col("failed_rows").alias("failed_players"))

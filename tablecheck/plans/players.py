@@ -12,6 +12,9 @@ fail.  Every player row is also checked for fields recorded as not provided.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -84,21 +87,37 @@ def coverage(spark: SparkSession, tables_dir: str) -> ValidationResult:
     return validate(pairs(spark, tables_dir), coverage_suite())
 
 
-def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: all pairs (total_rows) and those that fail (failed_rows).
+_CONTRACT = ["player_event_category_id", "player_contract_signing_date", "player_contract_end_date"]
+
+
+def _contract_coverage(players: DataFrame, events: DataFrame) -> DataFrame:
+    """Per distinct contract of players who can be paired: ``players`` that have
+    it, ``pairs`` and ``uncovered`` pairs of each, and whether events ``matched``.
 
     Players with equal contract dates and events with equal dates are counted
     first.  Dates repeat, so even in a category with very many players and
     events few combinations are compared, not every pair."""
-    players = drop_sentinel(drop_sentinel(_players(spark, tables_dir), "player_event_category_id"), "player_contract_signing_date")
-    contracts = (players.groupBy("player_event_category_id", "player_contract_signing_date", "player_contract_end_date")
-                 .agg(F.count(F.lit(1)).alias("players")))
-    dates = (drop_sentinel(_events(spark, tables_dir), "event_category_id")
+    contracts = players.groupBy(*_CONTRACT).agg(F.count(F.lit(1)).alias("players"))
+    dates = (drop_sentinel(events, "event_category_id")
              .groupBy("event_category_id", "event_start_date", "event_end_date").agg(F.count(F.lit(1)).alias("events")))
     res = validate(lookup(contracts, dates, "player_event_category_id", "event_category_id", "left"), coverage_suite())
-    pairs = F.col("players") * F.coalesce("events", F.lit(1))
-    return res.flagged.agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("total_rows"),
-                           F.coalesce(F.sum(F.when(res.any_failure(), pairs)), F.lit(0)).alias("failed_rows"))
+    pairs = F.coalesce("events", F.lit(1))
+    return res.flagged.groupBy(*_CONTRACT, "players").agg(
+        F.sum(pairs).alias("pairs"),
+        F.coalesce(F.sum(F.when(res.any_failure(), pairs)), F.lit(0)).alias("uncovered"),
+        (F.count("events") > 0).alias("matched"))
+
+
+def _paired_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    players = drop_sentinel(_players(spark, tables_dir), "player_event_category_id")
+    return drop_sentinel(players, "player_contract_signing_date")
+
+
+def coverage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all pairs (total_rows) and those that fail (failed_rows)."""
+    contracts = _contract_coverage(_paired_players(spark, tables_dir), _events(spark, tables_dir))
+    return contracts.agg(*[F.coalesce(F.sum(F.col("players") * F.col(c)), F.lit(0)).alias(name)
+                           for c, name in (("pairs", "total_rows"), ("uncovered", "failed_rows"))])
 
 
 def player_checks(spark: SparkSession, tables_dir: str) -> ValidationResult:
@@ -127,11 +146,10 @@ def players_contract_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def players_contract_coverage_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per paired player: pairs, uncovered pairs, and whether any event matched."""
-    res = coverage(spark, tables_dir)
-    return res.flagged.groupBy("player_row_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(res.any_failure()).alias("uncovered"),
-        (F.count("event_row_id") > 0).alias("matched"))
+    players = _paired_players(spark, tables_dir)
+    contracts = _contract_coverage(players, _events(spark, tables_dir)).withColumnsRenamed({c: f"of_{c}" for c in _CONTRACT})
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in _CONTRACT])
+    return players.join(contracts, same).select(F.col("row_id").alias("player_row_id"), "pairs", "uncovered", "matched")
 
 
 def players_pairs_annotated(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 #: Chunk sizes in bytes: none below the least, easy cuts from the even size on,
 #: and a cut after each stretch of the greatest size without any.
 LEAST, EVEN, GREATEST = 4, 12, 256
-#: Text bytes in one range of ids, about, and ranges at most.
-RANGE_BYTES, MOST_RANGES = 16 << 20, 1_000_000
+#: Text bytes in one range of ids, about, and ranges at most.  A range is read as
+#: a stream, so larger ones need no more memory; fewer keep what the driver plans small.
+RANGE_BYTES, MOST_RANGES = 16 << 20, 50_000
 # The gear hash shifts by one bit a byte, so these bits depend on 16 bytes.
 _EASY, _HARD = np.uint32(0b111 << 12), np.uint32(0b11111 << 11)
 
@@ -173,18 +174,13 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     # In the order of these two numbers; the second splits a range of equal ids.
     rows = docs.select("doc_id", text.alias("text"), F.coalesce(-F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("a"),
                        F.xxhash64(text).alias("b"))
-    size, count = rows.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
+    size, count, least = rows.agg(F.sum(F.octet_length("text")), F.count(F.lit(1)), F.min(F.struct("a", "b"))).first()
     ranges = max(1, min(-(-(size or 0) // RANGE_BYTES), MOST_RANGES))
-    sample = sorted(map(tuple, rows.select("a", "b").sample(min(1.0, 20 * ranges / max(count, 1)), seed=1).collect()))
-    cuts = sorted({sample[k * len(sample) // ranges] for k in range(1, ranges)}) if sample else []
-
-    @F.udf("int", useArrow=True)
-    def place(a: int, b: int) -> int:
-        return bisect_right(cuts, (a, b))
-
-    firsts = (rows.select("a", "b", place("a", "b").alias("range")).groupBy("range")
-              .agg(F.min(F.struct("a", "b")).alias("k")).orderBy("range").collect())  # one row per range
-    before = {(r.k.a, r.k.b): firsts[n - 1].range for n, r in enumerate(firsts)}
+    sample = sorted(map(tuple, rows.select("a", "b").sample(min(1.0, 20 * ranges / max(count, 1)), seed=1).collect())
+                    ) if ranges > 1 else []
+    # A range begins at a key that some row has, so these are the first rows of the ranges.
+    cuts = sorted({sample[k * len(sample) // ranges] for k in range(1, ranges)} - {tuple(least)}) if sample else []
+    before = {key: n for n, key in enumerate(cuts)} | ({tuple(least): len(cuts)} if least else {})
 
     @F.udf("array<int>", useArrow=True)
     def places(a: int, b: int) -> list[int]:

@@ -51,3 +51,36 @@ def test_repeated_ids_one_row_and_no_rows(spark):
     assert fp.compare_neighbours(docs.where("false")).count() == 0
     prints = fp.fingerprint_documents(docs).collect()
     assert len({r.fingerprint for r in prints}) == 2
+
+
+def plain_chunks(text):
+    """Chunks of a text, found byte by byte."""
+    def gear(end):  # the last 16 bytes up to and including ``end``
+        return sum(int(fp._GEAR[text[end - age]]) << age for age in range(min(16, end + 1))) % 2**32
+
+    easy, last = [], 0
+    for end in range(1, len(text) + 1):
+        if gear(end - 1) & int(fp._EASY) == 0 or end - last == fp.GREATEST:
+            easy.append(end)
+            last = end
+    easy = [e for e in easy if e < len(text)]
+    chunks, start = [], 0
+    while start < len(text):
+        soon = [e for e in easy if start + fp.LEAST <= e < start + fp.EVEN and gear(e - 1) & int(fp._HARD) == 0]
+        late = [e for e in easy if e >= start + fp.EVEN]
+        end = (soon or late or [len(text)])[0]
+        chunks.append(text[start:end])
+        start = end
+    return chunks
+
+
+def test_equals_chunking_byte_by_byte():
+    rnd = random.Random(11)
+    for n in (1, 3, 15, 16, 17, 200, 3000):
+        a, b = (bytes(rnd.choices(b"abcdefgh \xc3", k=n)) for _ in range(2))
+        b = a[:n // 2] + b[n // 2:]
+        ends = fp._cuts(fp.np.frombuffer(a, fp.np.uint8)).tolist()
+        assert [a[s:e] for s, e in zip([0, *ends], ends)] == plain_chunks(a)
+        first, second = set(plain_chunks(a)), set(plain_chunks(b))
+        shared = sum(map(len, first & second)) / min(sum(map(len, first)), sum(map(len, second)))
+        assert abs(fp.likeness(fp.chunk_set(a), fp.chunk_set(b)) - shared) < 1e-9

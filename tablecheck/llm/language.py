@@ -121,13 +121,24 @@ def train(texts: list[str], languages: list[str], epochs: int = 8, seed: int = 1
 
 
 def sample_labelled(docs: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` rows of each language, by a hash of id and text:
-    ``lang`` and a stretch of 512 characters from anywhere in the text.  Tasks
-    cut their own rows down before anything is shuffled."""
+    """Up to ``per_language`` rows of each language, those with the smallest
+    hashes of id and text: ``lang`` and a stretch of 512 characters from
+    anywhere in the text.
+
+    Rows are counted per language first.  Only hashes below a limit, which about
+    four times as many rows meet as are wanted, are then ranked, so what one task
+    sorts does not grow with the corpus.
+    """
+    labelled = docs.where("lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     pick = F.xxhash64("doc_id", "text")
     start = (F.pmod(pick, F.greatest(F.length("text") - 511, F.lit(1))) + 1).cast("int")
-    rows = (docs.where("lang is not null and text rlike '\\\\p{L}'")
-            .select("lang", pick.alias("pick"), F.substring("text", start, F.lit(512)).alias("text")))
+    share = pick / 2.0**64 + 0.5
+    rows = (labelled.withColumn("pick", pick)
+            # One row per language, of which the network holds a column each.
+            .join(F.broadcast(counts), "lang")
+            .where((share * F.col("rows") <= 4 * per_language + 100) & F.col("text").rlike("\\p{L}"))
+            .select("lang", "pick", F.substring("text", start, F.lit(512)).alias("text")))
     order = Window.partitionBy("lang").orderBy("pick", "text")
     return (rows.withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= per_language).select("lang", "text"))
@@ -164,7 +175,8 @@ def identify_language(docs: DataFrame, held_out: Column, per_language: int = 400
     The network learns from rows that are not ``held_out`` and have a ``lang``,
     at most ``per_language`` of each language.  A text that is null or has no
     letter is ``und`` with score 0, as is every text when there is nothing to
-    learn from.  Rows are independent; other columns are ignored.
+    learn from.  Of languages equally likely, the first in alphabetical order
+    is given.  Rows are independent; other columns are ignored.
     """
     require(docs, "doc_id", "text", "lang")
     ship_package(docs.sparkSession)

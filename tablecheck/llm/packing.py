@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.bpe import Known, byte_characters
+from tablecheck.llm.bpe import KNOWN, Known, byte_characters
 from tablecheck.llm.tasks import held, require, ship_package, sliced, text_column
 from tablecheck.session import ensure_checkpoint_dir
 
@@ -69,14 +69,17 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces, self.words = Known(self._piece), Known(self._word)
+        # Most different words occur once, so larger stores would hold little more of use.
+        self.pieces, self.words = Known(self._piece, KNOWN // 8), Known(self._word, KNOWN // 2)
 
     def _piece(self, piece: str) -> bytes:
         mapped = "".join([_CHARACTERS[b] for b in piece.encode()])
-        return np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(mapped)])
 
     def _word(self, word: str) -> bytes:
         word = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        if word.isalpha():  # one piece, which is kept as a word already
+            return self.pieces.get(word) or self._piece(word)
         return b"".join(map(self.pieces.__getitem__, _PIECES(word)))
 
     def encode(self, text: str) -> bytes:

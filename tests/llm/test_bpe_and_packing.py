@@ -74,3 +74,8 @@ def test_every_capacity_holds(by):
 def test_a_piece_goes_where_it_fits_exactly():
     sequence, _ = packing.best_fit(np.array([1998, 1000, 999, 49]), packing.Capacity())
     assert sequence[3] == sequence[1] == sequence[2] != sequence[0]
+
+
+def test_an_encoder_leaves_memory_to_the_rest_of_its_worker():
+    encoder = packing.WordEncoder(file("word_bpe_49k.json"))
+    assert encoder.words.size + encoder.pieces.size <= 128 << 20

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tablecheck.sources.identity import read_with_identity
 from tablecheck.sources.tables import (header_mapping, normalise_headers, normalised_name,
                                        read_report, write_report)
-from tablecheck.sources.workbooks import decode_workbook, read_workbooks
+from tablecheck.sources.workbooks import decode_parts, decode_workbook, read_workbooks
 
 
 def test_normalised_names():
@@ -95,6 +95,14 @@ def test_decode_workbook_cells():
     assert list(pdf["source_row"]) == [1, 2, 3, 4, 5]
 
 
+def test_a_long_sheet_is_decoded_in_parts():
+    rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>Row ID</t></is></c></row>' + "".join(
+        f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(2, 7))
+    parts = list(decode_parts("f.xlsx", _workbook(rows, []), StructType([StructField("row_id", LongType())]), 2))
+    assert [p.row_id.tolist() for p in parts] == [[2, 3], [4, 5], [6]]
+    assert [p.source_row.tolist() for p in parts] == [[1, 2], [3, 4], [5]]
+
+
 def test_read_workbooks_in_parallel(spark, scratch):
     rows = ('<row r="1"><c r="A1" t="inlineStr"><is><t>row_id</t></is></c></row>'
             '<row r="2"><c r="A2"><v>{}</v></c></row>')
